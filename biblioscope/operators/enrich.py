@@ -120,3 +120,30 @@ def assign_location(df: DataFrame, locations: DataFrame, key: str = "doi", seed:
     for c in cols:
         out = out.withColumn(c, F.col(f"_loc_{c}")).drop(f"_loc_{c}")
     return out
+
+
+# Reference SQL (DuckDB) for the lookups and draws.
+ENRICH_LOCATION_SQL = """SELECT p.seq, p.affiliation,
+ coalesce(p.institution, i.institution) AS institution, coalesce(p.country, i.country) AS country,
+ coalesce(p.city, i.city) AS city, coalesce(p.latitude, i.latitude) AS latitude,
+ coalesce(p.longitude, i.longitude) AS longitude,
+ coalesce((p.institution IS NULL AND i.institution IS NOT NULL) OR (p.country IS NULL AND i.country IS NOT NULL)
+  OR (p.city IS NULL AND i.city IS NOT NULL) OR (p.latitude IS NULL AND i.latitude IS NOT NULL)
+  OR (p.longitude IS NULL AND i.longitude IS NOT NULL), false) AS filled
+FROM publications p LEFT JOIN institutions i ON p.affiliation = i.affiliation"""
+
+
+def _u_sql(column: str) -> str:
+    return f"(('0x' || substr(md5('42:{column}:' || coalesce(doi, '')), 1, 8))::BIGINT / 4294967296.0)"
+
+
+_Q_SQL = f"""coalesce(quartile, CASE WHEN {_u_sql('quartile')} < 1/3 THEN 'Q1' WHEN {_u_sql('quartile')} < 2/3 THEN 'Q2'
+ WHEN {_u_sql('quartile')} < 5/6 THEN 'Q3' ELSE 'Q4' END)"""
+ASSIGN_WEIGHTED_QUARTILE_SQL = f"""SELECT seq, {_Q_SQL} AS quartile, quartile IS NULL AS imputed FROM publications"""
+IMPUTE_BY_TIER_SQL = f"""SELECT seq, q AS quartile,
+ coalesce(citations, CAST(CASE WHEN q = 'Q1' THEN 50 + floor({_u_sql('citations')} * 451)
+  WHEN q = 'Q2' THEN 20 + floor({_u_sql('citations')} * 81) ELSE floor({_u_sql('citations')} * 31) END AS INTEGER)) AS citations,
+ coalesce(impact_factor, CASE WHEN q = 'Q1' THEN 300 + floor({_u_sql('impact_factor')} * 701)
+  WHEN q = 'Q2' THEN 150 + floor({_u_sql('impact_factor')} * 251) ELSE 10 + floor({_u_sql('impact_factor')} * 191) END / 100.0) AS impact_factor,
+ citations IS NULL OR impact_factor IS NULL AS imputed
+FROM (SELECT *, {_Q_SQL} AS q FROM publications) p"""

@@ -26,6 +26,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biblioscope.functions import sqltext as S
 from biblioscope.operators import quality as Q
 from biblioscope.sources.tables import checkpoint_root, materialize
 
@@ -185,3 +186,11 @@ def ingest_stats(outcomes: DataFrame) -> DataFrame:
         F.count_if(o == "invalid").alias("invalid"),
         F.count(F.lit(1)).alias("total"),
     )
+
+
+# Reference SQL (DuckDB) for the store lookups.
+DROP_KNOWN_DOI_SQL = """SELECT seq, doi FROM raw_items r
+WHERE NOT (doi IS NOT NULL AND doi <> '' AND NOT starts_with(doi, 'local:')
+           AND EXISTS (SELECT 1 FROM publications p WHERE p.doi = r.doi))"""
+DROP_KNOWN_TITLE_SQL = f"""SELECT seq, title FROM (SELECT seq, {S.collapse('title')} AS title FROM raw_items) r
+WHERE title IS NULL OR NOT EXISTS (SELECT 1 FROM publications p WHERE p.title = r.title)"""

@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biblioscope.functions import sqltext as S
 from biblioscope.functions.text import (
     blank, collapse, is_int_text, md5_local_id, parse_double, parse_int,
     parse_long, strip,
@@ -143,3 +144,54 @@ def fill_local_doi(df: DataFrame) -> DataFrame:
 def analysis_year(c: Column) -> Column:
     """Integer year as the report job reads text: a trailing fraction is dropped."""
     return parse_int(F.regexp_replace(c, r"\.[0-9]*\z", ""))
+
+
+# Reference SQL (DuckDB) stating the validation and cleaning rules.
+_T, _S, _Y = "title", "source", "year"
+_YV = S.int_value("year")
+VALIDATE_REASON_SQL = f"""CASE WHEN {S.blank(_T)} THEN 'missing_title'
+ WHEN {S.blank(_S)} THEN 'missing_source'
+ WHEN length(title) < 5 THEN 'short_title'
+ WHEN {S.blank(_Y)} THEN NULL
+ WHEN NOT {S.is_int(_Y)} THEN 'bad_year'
+ WHEN {_YV} IS NULL OR {_YV} < 1950 OR {_YV} > 2030 THEN 'year_out_of_range' END"""
+VALIDATE_ITEMS_SQL = f"""SELECT seq, reason IS NULL AS valid, reason
+FROM (SELECT seq, {VALIDATE_REASON_SQL} AS reason FROM raw_items) r"""
+VALIDATE_ITEMS_STRICT_SQL = f"""SELECT seq, e IS NULL AS is_valid, e AS error_message FROM (SELECT seq,
+ CASE WHEN {S.blank(_T)} THEN 'Missing required field: title'
+ WHEN {S.blank(_Y)} THEN 'Missing required field: year'
+ WHEN {S.blank(_S)} THEN 'Missing required field: source'
+ WHEN NOT {S.is_int(_Y)} THEN 'Year must be a number, got: ' || year
+ WHEN {_YV} IS NULL OR {_YV} < 1950 OR {_YV} > 2030 THEN 'Invalid year: ' || year END AS e
+FROM raw_items) r"""
+QUALITY_FLAGS_SQL = f"""SELECT seq,
+ (NOT {S.blank('country')}) AND {S.blank('city')} AS country_without_city,
+ coalesce(len(authors) > 50, false) AS too_many_authors,
+ coalesce(length(abstract) < 50, true) AS short_abstract FROM raw_items"""
+_CLEAN_ABS = S.collapse("abstract")
+_CLEAN_AUTHORS = f"list_filter(list_transform(authors, lambda x: {S.strip('x')}), lambda x: x IS NOT NULL AND x <> '')"
+_CLEAN_QUARTILE = "CASE WHEN quartile = '' THEN '' WHEN upper(quartile) IN ('Q1','Q2','Q3','Q4') THEN upper(quartile) END"
+
+
+def _FLOAT(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({S.int_text(c)}, "
+            f"'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({S.int_text(c)} AS DOUBLE) END")
+
+
+
+CLEAN_ITEMS_SQL = f"""SELECT seq, {S.collapse('title')} AS title,
+ CASE WHEN {S.blank(_Y)} THEN NULL ELSE {S.int_value('year', 'INTEGER')} END AS year,
+ CASE WHEN length({_CLEAN_ABS}) > 5000 THEN substr({_CLEAN_ABS}, 1, 5000) || '...' ELSE {_CLEAN_ABS} END AS abstract,
+ {_CLEAN_AUTHORS} AS authors, {_CLEAN_QUARTILE} AS quartile,
+ coalesce({S.int_value('citations', 'INTEGER')}, 0) AS citations,
+ {_FLOAT('latitude')} AS latitude, {_FLOAT('longitude')} AS longitude FROM raw_items"""
+CLEAN_ITEMS_LIGHT_SQL = f"""SELECT seq, {S.strip('title')} AS title,
+ CASE WHEN {S.blank(_Y)} THEN NULL ELSE {S.int_value('year', 'INTEGER')} END AS year,
+ {_CLEAN_AUTHORS} AS authors, {_CLEAN_QUARTILE} AS quartile,
+ CASE WHEN {S.blank('citations')} THEN NULL ELSE coalesce({S.int_value('citations', 'INTEGER')}, 0) END AS citations
+FROM raw_items"""
+STAMP_PROVENANCE_SQL = """SELECT seq, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS scraped_at, 'arxiv' AS spider_name
+FROM raw_items"""
+_LOCAL = f"'local:' || CAST(('0x' || substr(md5(coalesce({S.collapse('title')}, '')), 1, 15))::BIGINT AS VARCHAR)"
+FILL_LOCAL_DOI_SQL = f"""SELECT seq, CASE WHEN {S.blank('doi')} THEN {_LOCAL} ELSE doi END AS doi FROM raw_items"""

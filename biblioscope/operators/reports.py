@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biblioscope.functions.sqltext import BASE as _B
+
 ANALYSIS_COLUMNS = [
     "seq", "title", "year", "citations", "country", "city", "keyword",
     "source", "quartile", "authors",
@@ -174,3 +176,41 @@ WRITTEN_REPORTS = {
     "top_authors": top_authors,
     "top_laboratories": top_laboratories,
 }
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating each report.
+ANALYSIS_BASE_SQL = f"""SELECT seq, title, year, citations, country, city, keyword, source, quartile, authors
+FROM {_B} b"""
+GLOBAL_STATS_SQL = f"""SELECT count(*) AS total, avg(citations) AS avg_citations, min(year) AS min_year,
+max(year) AS max_year FROM {_B} b"""
+PUBLICATIONS_BY_YEAR_SQL = f"""SELECT year, count(*) AS count, avg(citations) AS avg_citations
+FROM {_B} b GROUP BY year ORDER BY year"""
+PUBLICATIONS_BY_COUNTRY_SQL = f"""SELECT country, count(*) AS count FROM {_B} b GROUP BY country
+ORDER BY count DESC, country LIMIT 10"""
+PUBLICATIONS_BY_KEYWORD_SQL = f"""SELECT keyword, count(*) AS count FROM {_B} b GROUP BY keyword
+ORDER BY count DESC, keyword NULLS LAST"""
+PUBLICATIONS_BY_CITY_SQL = f"""SELECT city, country, count(*) AS count FROM {_B} b GROUP BY city, country
+ORDER BY count DESC, city NULLS LAST, country LIMIT 10"""
+TOP_KEYWORDS_SQL = f"""SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split(lower(title), ' ')) AS word FROM {_B} b) w
+WHERE regexp_full_match(word, '[a-z]{{4,}}') GROUP BY word ORDER BY count DESC, word LIMIT 50"""
+COUNTRY_KEYWORD_MATRIX_SQL = f"""SELECT country, keyword, count(*) AS count FROM {_B} b
+GROUP BY country, keyword ORDER BY count DESC, country, keyword NULLS LAST LIMIT 20"""
+TEMPORAL_EVOLUTION_SQL = f"""SELECT year, keyword, count(*) AS count FROM {_B} b GROUP BY year, keyword
+ORDER BY year, keyword NULLS LAST"""
+QUARTILES_DISTRIBUTION_SQL = f"""SELECT quartile, count(*) AS count FROM {_B} b GROUP BY quartile
+ORDER BY quartile NULLS LAST"""
+TOP_AUTHORS_SQL = f"""SELECT author, count(*) AS publications
+FROM (SELECT unnest(authors) AS author FROM {_B} b) m GROUP BY author
+ORDER BY publications DESC, author NULLS LAST LIMIT 20"""
+TOP_LABORATORIES_SQL = f"""SELECT city || ' Research Center' AS laboratory, publications FROM (
+SELECT city, country, count(*) AS publications FROM {_B} b GROUP BY city, country
+ORDER BY publications DESC, city NULLS LAST, country LIMIT 20) g
+ORDER BY publications DESC, city NULLS LAST, country"""
+ROW_COUNTS_SQL = """SELECT count(*) AS loaded,
+count(*) FILTER (WHERE year IS NOT NULL AND country IS NOT NULL) AS analysed FROM publications"""
+INSPECT_STORE_SQL = """SELECT count(*) AS documents, min(seq) AS first_seq, arg_min(title, seq) AS first_title,
+arg_min(doi, seq) AS first_doi FROM publications"""
+GLOBAL_EXPORT_SQL = f"""SELECT title, year, country, city, keyword, source, authors, abstract, doi, url
+FROM {_B} b"""
+EXPORT_SLIM_SQL = f"""SELECT title, year, country, city, keyword, source FROM {_B} b"""

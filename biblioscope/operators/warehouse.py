@@ -214,3 +214,36 @@ def star_summary(tables: dict[str, DataFrame], by: list[str] | None = None) -> D
         F.avg("impact_factor").alias("avg_impact_factor"),
     )
     return agg.orderBy(*[F.col(b).asc_nulls_last() for b in by])
+
+
+# Reference SQL (DuckDB) for the warehouse tables.
+WAREHOUSE_DEFAULTS_SQL = """SELECT row_number() OVER (ORDER BY seq) AS id_pub, seq,
+ coalesce(title, 'Sans titre') AS title, year, coalesce(country, 'Inconnu') AS country,
+ coalesce(city, 'Inconnu') AS city, coalesce(keyword, 'Non spécifié') AS keyword,
+ coalesce(source, 'Autre') AS source, coalesce(latitude, 0.0) AS latitude, coalesce(longitude, 0.0) AS longitude,
+ coalesce(authors, []::VARCHAR[]) AS authors, quartile, citations, impact_factor
+FROM publications WHERE year IS NOT NULL AND country IS NOT NULL"""
+_W = f"({WAREHOUSE_DEFAULTS_SQL}) w"
+DIM_TIME_SQL = f"SELECT min(id_pub) AS id_temps, year AS annee FROM {_W} GROUP BY year"
+DIM_GEOGRAPHY_SQL = f"""SELECT min(id_pub) AS id_geo, country AS pays, city AS ville,
+ arg_min(latitude, id_pub) AS latitude, arg_min(longitude, id_pub) AS longitude FROM {_W} GROUP BY country, city"""
+DIM_SUBJECT_SQL = f"SELECT min(id_pub) AS id_sujet, keyword AS mot_cle FROM {_W} GROUP BY keyword"
+DIM_SOURCE_SQL = f"SELECT min(id_pub) AS id_source, source AS nom_source FROM {_W} GROUP BY source"
+_MENTIONS = f"""(SELECT id_pub, nom_auteur, row_number() OVER (ORDER BY id_pub, pos) AS mention_no
+ FROM (SELECT id_pub, unnest(authors) AS nom_auteur, unnest(range(len(authors))) AS pos FROM {_W}) e
+ WHERE nom_auteur IS NOT NULL AND nom_auteur <> '' AND nom_auteur <> 'Unknown') m"""
+DIM_AUTHOR_SQL = f"SELECT min(mention_no) AS id_auteur, nom_auteur FROM {_MENTIONS} GROUP BY nom_auteur"
+FACT_PUBLICATIONS_SQL = f"""SELECT w.id_pub, w.title AS titre, t.id_temps, g.id_geo, s.id_sujet, o.id_source,
+ 1 AS nb_publications FROM {_W}
+ JOIN ({DIM_TIME_SQL}) t ON w.year = t.annee
+ JOIN ({DIM_GEOGRAPHY_SQL}) g ON w.country = g.pays AND w.city = g.ville
+ JOIN ({DIM_SUBJECT_SQL}) s ON w.keyword = s.mot_cle
+ JOIN ({DIM_SOURCE_SQL}) o ON w.source = o.nom_source"""
+FACT_PUBLICATIONS_QUALITY_SQL = f"""SELECT f.*, w.quartile, w.citations AS nb_citations, w.impact_factor
+FROM ({FACT_PUBLICATIONS_SQL}) f JOIN {_W} ON f.id_pub = w.id_pub"""
+BRIDGE_PUBLICATION_AUTHOR_SQL = f"""SELECT DISTINCT m.id_pub, a.id_auteur FROM {_MENTIONS}
+ JOIN ({DIM_AUTHOR_SQL}) a ON m.nom_auteur = a.nom_auteur"""
+STAR_SUMMARY_SQL = f"""SELECT t.annee, CAST(sum(f.nb_publications) AS BIGINT) AS publications,
+ CAST(sum(f.nb_citations) AS BIGINT) AS citations, avg(f.impact_factor) AS avg_impact_factor
+FROM ({FACT_PUBLICATIONS_QUALITY_SQL}) f JOIN ({DIM_TIME_SQL}) t ON f.id_temps = t.id_temps
+GROUP BY t.annee ORDER BY t.annee"""
