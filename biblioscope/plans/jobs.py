@@ -123,6 +123,20 @@ def crawl_to_store(pages: DataFrame, store_dir: str, institutions: DataFrame, ba
     return result
 
 
+# ---------------------------------------------------------------- exports
+
+def read_exports(lines: DataFrame, items_out: str, rejects_out: str) -> DataFrame:
+    """Parse export lines; write parsed items and, apart, the rejected lines.
+
+    Rejects keep their file, line number and original text so they can be
+    inspected or replayed.  Returns the parsed rows (read back).
+    """
+    parsed = materialize(io.parse_export_lines(lines, keep_line=True), "export-lines")
+    parsed.filter(F.col("status") == "reject").select("file", "line_no", "line").write.parquet(rejects_out)
+    parsed.filter(F.col("status") == "ok").drop("line", "status").write.parquet(items_out)
+    return parsed.drop("line")
+
+
 # ---------------------------------------------------------------- warehouse
 
 def load_warehouse(store: DataFrame, target: str, with_quality: bool = True,
@@ -202,6 +216,10 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--institutions", required=True)
     c.add_argument("--batch-id", type=int, required=True)
     c.add_argument("--outcomes", required=True)
+    x = sub.add_parser("exports", help="parse store export lines, setting rejects apart")
+    x.add_argument("--lines", required=True, help="JSON-lines export files")
+    x.add_argument("--items", required=True)
+    x.add_argument("--rejects", required=True)
     w = sub.add_parser("warehouse", help="full refresh of the star schema")
     w.add_argument("--store", required=True)
     w.add_argument("--target", required=True)
@@ -227,6 +245,9 @@ def main(argv: list[str] | None = None) -> None:
         out = crawl_to_store(pages, a.store, inst, a.batch_id)
         out.write.parquet(f"{a.outcomes}/batch_id={a.batch_id}")
         print(json.dumps(ingest.ingest_stats(out).first().asDict()))
+    elif a.job == "exports":
+        out = read_exports(io.export_lines(spark, a.lines), a.items, a.rejects)
+        print(json.dumps({r.status: r["count"] for r in out.groupBy("status").count().collect()}))
     elif a.job == "warehouse":
         props = None
         if a.jdbc_url:

@@ -72,10 +72,10 @@ def _loose_text(v: Column, path: str, zero_is_null: bool = False) -> Column:
     return out
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
+def parse_export_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """One row per export line: status 'ok' with loosely typed fields, or 'reject'."""
     v = F.try_parse_json(F.col("line"))
-    parsed = lines.select("file", "line_no", v.alias("v"))
+    parsed = lines.select("file", "line_no", v.alias("v"), *(["line"] if keep_line else []))
     ok = F.col("v").isNotNull() & _vtype(F.col("v")).startswith("OBJECT")
     vv = F.col("v")
     authors_v = _field(vv, "$.authors")
@@ -101,19 +101,26 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         "file", "line_no",
         F.when(ok, F.lit("ok")).otherwise(F.lit("reject")).alias("status"),
         *[F.when(ok, c).alias(k) for k, c in fields.items()],
+        *(["line"] if keep_line else []),
     )
 
 
+def export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of JSON-lines export files as (file, line_no, line).
+
+    Each file is read whole by one task (``wholetext``) and split into
+    numbered lines, so line numbers are exact; export files are written in
+    bounded chunks, which keeps each task's input bounded.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file"), F.col("value").alias("text"))
+    lines = files.select("file", F.posexplode(F.split(F.regexp_replace("text", r"\n\z", ""), "\n")).alias("i", "line"))
+    return lines.select("file", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def read_item_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Export lines from text files (one document per line) with file and line number."""
-    text = spark.read.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
-    from pyspark.sql import Window
-    # line numbers need the file's order; text files are read one split per
-    # file part, so number within file by monotonically increasing id
-    w = Window.partitionBy("file").orderBy("_mid")
-    numbered = text.withColumn("_mid", F.monotonically_increasing_id()) \
-        .withColumn("line_no", F.row_number().over(w).cast("bigint")).drop("_mid")
-    return parse_export_lines(numbered)
+    """Parsed export lines from JSON-lines files (see ``parse_export_lines``)."""
+    return parse_export_lines(export_lines(spark, path))
 
 
 # ---------------------------------------------------------------- store writes

@@ -115,3 +115,23 @@ def test_run_reports_files(spark, sf001):
     assert [d["year"] for d in by_year] == [r.year for r in catalog.publications_by_year(spark, sf001).collect()]
     labs = json.loads(spark.read.text(f"{out}/top_laboratories.json", wholetext=True).first().value)
     assert len(labs) == rows["top_laboratories"] and set(labs[0]) == {"laboratory", "publications"}
+
+
+def test_export_lines_job(spark, tmp_path):
+    # made-up export lines, including a truncated line, an array line and an empty line
+    lines = ['{"_id": {"$oid": "a1"}, "title": "T", "authors": "X, Y", "year": 2021.0, "citations": "3",'
+             ' "scraped_at": {"$date": "2025-01-02T03:04:05.678Z"}}',
+             '{"_id": {"$oid": "a2"}, "year": 0, "latitude": -33.2900, "authors": ["A", "B"]',
+             '[{"_id": {"$oid": "a3"}}]', '', '{"year": "2019.0", "longitude": "20.5"}']
+    src = tmp_path / "exports.jsonl"
+    src.write_text("\n".join(lines) + "\n")
+    from biblioscope.sources.tables import scratch_dir
+    out = scratch_dir(spark, "test-exports")
+    parsed = jobs.read_exports(io.export_lines(spark, str(src)), f"{out}/items", f"{out}/rejects")
+    rows = {r.line_no: r for r in parsed.collect()}
+    assert [rows[i].status for i in range(1, 6)] == ["ok", "reject", "reject", "reject", "ok"]
+    assert rows[1].authors == ["X, Y"] and rows[1].year == "2021" and rows[1].citations == "3"
+    assert str(rows[1].scraped_at) == "2025-01-02 03:04:05.678000"
+    assert rows[5].year == "2019.0" and rows[5].longitude == "20.5" and rows[5].title is None
+    rejects = spark.read.parquet(f"{out}/rejects").orderBy("line_no").collect()
+    assert [r.line_no for r in rejects] == [2, 3, 4]
