@@ -22,11 +22,17 @@ from pyspark.sql import functions as F
 
 # The Unicode white-space class, as a Java regex character class.
 WS = r"[\t-\r\x{1C}-\x{1F}\x{85}\p{Z}]"
+# The same set as characters, derived by rule from the character database.
+WS_CHARS = "".join(chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace())
 
 
 def strip(c: Column) -> Column:
-    """Remove Unicode white space at both ends (``str.strip``)."""
-    return F.regexp_replace(c, rf"\A{WS}+|{WS}+\z", "")
+    """Remove Unicode white space at both ends (``str.strip``).
+
+    ``trim`` with an explicit character set only looks at the two ends, so it
+    costs nothing on long texts, unlike an anchored regular expression.
+    """
+    return F.trim(c, F.lit(WS_CHARS))
 
 
 def collapse(c: Column) -> Column:
