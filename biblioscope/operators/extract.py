@@ -120,15 +120,31 @@ def entry_valid(e: Column) -> Column:
     return f["title"].isNotNull() & ~f["skipped"]
 
 
+def parse_pages(pages: DataFrame, max_offset: int | None = None) -> DataFrame:
+    """Parse each page once: page columns, ``entries`` (raw entry structs), valid and skipped counts.
+
+    The counts are computed on the entry array of each page, so they need no
+    shuffle.  The result is written once to the checkpoint folder: the crawl
+    scope and the items both read it, and the HTML is never parsed twice.
+    With ``max_offset``, pages past it are filtered out before parsing.
+    """
+    from biblioscope.sources.tables import materialize
+    if max_offset is not None:
+        pages = pages.filter(F.col("offset") <= max_offset)
+    cols = [c for c in ("page_id", "keyword", "offset", "fetched_at") if c in pages.columns]
+    parsed = pages.select(*cols, F.coalesce(_listing_entries("html"), F.array().cast(T.ArrayType(ENTRY))).alias("entries"))
+    valid = F.size(F.filter("entries", entry_valid)).cast("int")
+    parsed = parsed.select(*cols, "entries", valid.alias("valid"),
+                           (F.size("entries") - valid).cast("int").alias("skipped"))
+    return materialize(parsed, "parsed-pages")
+
+
 def page_yield(pages: DataFrame, max_offset: int = MAX_OFFSET) -> DataFrame:
     """page_id, keyword, offset, valid, skipped, in_scope for every page.
 
     Every page is parsed, so valid and skipped are reported for all of them.
     """
-    entries = split_listing_outer(pages.select("page_id", "keyword", "offset", "html"))
-    per_page = (entries.groupBy("page_id", "keyword", "offset")
-                .agg(F.count_if(F.col("e").isNotNull() & entry_valid(F.col("e"))).cast("int").alias("valid"),
-                     F.count_if(F.col("e").isNotNull() & ~entry_valid(F.col("e"))).cast("int").alias("skipped")))
+    per_page = parse_pages(pages.select("page_id", "keyword", "offset", "html")).drop("entries")
     return with_scope(per_page, max_offset)
 
 
@@ -158,32 +174,27 @@ def stamp_listing_source(df: DataFrame) -> DataFrame:
     })
 
 
-def parsed_entries(pages: DataFrame, max_offset: int = MAX_OFFSET) -> DataFrame:
-    """Entries of pages within the offset range, with derived fields and per-page valid count.
-
-    Pages beyond ``max_offset`` are never parsed.  The per-page count is a
-    window over ``page_id`` (one page's entries), which needs no extra pass.
-    """
-    from pyspark.sql import Window
-    cols = ["page_id", "keyword", "offset", "html"] + (["fetched_at"] if "fetched_at" in pages.columns else [])
-    entries = split_listing_outer(pages.filter(F.col("offset") <= max_offset).select(*cols))
+def valid_items(parsed: DataFrame) -> DataFrame:
+    """One row per valid entry of parsed pages, with all derived fields."""
+    keep = [c for c in parsed.columns if c not in ("entries", "valid", "skipped")]
+    entries = parsed.select(*keep, F.posexplode("entries").alias("pos", "e"))
     fields = entry_fields(F.col("e"))
-    valid = F.col("e").isNotNull() & fields["title"].isNotNull() & ~fields["skipped"]
-    out = entries.select(*[c for c in entries.columns if c != "e"],
-                         *[v.alias(k) for k, v in fields.items()], valid.alias("valid_entry"))
-    w = Window.partitionBy("page_id")
-    return out.withColumn("valid", F.sum(F.col("valid_entry").cast("int")).over(w).cast("int"))
+    out = entries.select(*keep, (F.col("pos") + 1).cast("int").alias("position"),
+                         *[v.alias(k) for k, v in fields.items()])
+    return out.filter(F.col("title").isNotNull() & ~F.col("skipped"))
 
 
 def extract_listings(pages: DataFrame, max_offset: int = MAX_OFFSET) -> DataFrame:
-    """One publication item per valid entry of an in-scope page."""
-    ents = parsed_entries(pages, max_offset)
-    stop = (ents.filter(F.col("valid") == 0).groupBy("keyword")
-            .agg(F.min("offset").alias("stop_offset")))
-    scoped = (ents.filter("valid_entry").join(stop, "keyword", "left")
-              .filter(F.col("stop_offset").isNull() | (F.col("offset") <= F.col("stop_offset"))))
+    """One publication item per valid entry of an in-scope page.
+
+    Pages past ``max_offset`` are dropped before parsing; the scope rule then
+    needs only the per-page counts, so items are exploded from in-scope pages.
+    """
+    parsed = parse_pages(pages, max_offset)
+    scoped = with_scope(parsed.drop("entries"), max_offset).filter("in_scope").select("page_id")
+    items = valid_items(parsed.join(scoped, "page_id", "left_semi"))
     extra = ["fetched_at"] if "fetched_at" in pages.columns else []
-    return stamp_listing_source(scoped).select(*ITEM_COLUMNS, *extra)
+    return stamp_listing_source(items).select(*ITEM_COLUMNS, *extra)
 
 
 def discover_links(pages: DataFrame, contains: str = "document") -> DataFrame:

@@ -111,15 +111,16 @@ def bridge_publication_author(mentions: DataFrame, authors: DataFrame) -> DataFr
 def build_star(store: DataFrame, with_quality: bool = True) -> dict[str, DataFrame]:
     """The 5 tables of the first schema, or the 7 of the second."""
     rows = warehouse_rows(store)
+    # dimensions are written once: facts, bridge and checks all read them
     dims = {
-        "d_temps": dim_time(rows),
-        "d_geographie": dim_geography(rows),
-        "d_sujet": dim_subject(rows),
-        "d_source": dim_source(rows),
+        "d_temps": materialize(dim_time(rows), "warehouse-dim"),
+        "d_geographie": materialize(dim_geography(rows), "warehouse-dim"),
+        "d_sujet": materialize(dim_subject(rows), "warehouse-dim"),
+        "d_source": materialize(dim_source(rows), "warehouse-dim"),
     }
     if with_quality:
         mentions = materialize(author_mentions(rows), "warehouse-mentions")
-        dims["d_auteurs"] = dim_author(mentions)
+        dims["d_auteurs"] = materialize(dim_author(mentions), "warehouse-dim")
     tables = dict(dims)
     tables["f_publications"] = fact_publications(rows, dims, quality=with_quality)
     if with_quality:

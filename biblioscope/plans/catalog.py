@@ -285,12 +285,17 @@ def extract_detail(spark, root):
 
 
 def crawl_coverage_by_term(spark, root):
-    """Pages, in-scope pages, extracted items and stored rows per search term."""
+    """Pages, in-scope pages, extracted items and stored rows per search term.
+
+    Pages are parsed once; yields, scope and items all come from that parse.
+    """
     terms = read_table(spark, root, "search_terms").select("term_id", "term")
-    pages = _listing(spark, root)
-    yields = extract.page_yield(pages).groupBy("keyword").agg(
+    parsed = extract.parse_pages(_listing(spark, root).select("page_id", "keyword", "offset", "html"))
+    scoped = extract.with_scope(parsed.drop("entries"))
+    yields = scoped.groupBy("keyword").agg(
         F.count(F.lit(1)).alias("pages"), F.count_if("in_scope").alias("in_scope_pages"))
-    items = extract.extract_listings(pages).groupBy("keyword").agg(F.count(F.lit(1)).alias("items"))
+    in_scope = parsed.join(scoped.filter("in_scope").select("page_id"), "page_id", "left_semi")
+    items = extract.valid_items(in_scope).groupBy("keyword").agg(F.count(F.lit(1)).alias("items"))
     stored = _pubs(spark, root).groupBy("keyword").agg(F.count(F.lit(1)).alias("stored"))
     out = terms
     for t in (yields, items, stored):

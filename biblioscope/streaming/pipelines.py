@@ -31,10 +31,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblioscope import schema
-from biblioscope.operators import extract, ingest, reports
+from biblioscope.operators import extract, reports
 from biblioscope.plans import jobs
 from biblioscope.sources import io
-from biblioscope.sources.tables import hadoop_fs, path_exists, write_marker
+from biblioscope.sources.tables import hadoop_fs, path_exists
 
 
 def _committed_batches(spark: SparkSession, root: str) -> list[str]:
@@ -111,20 +111,15 @@ def stream_extract_listings(spark: SparkSession, source: str, checkpoint: str, o
     def each(batch: DataFrame, epoch_id: int) -> None:
         if path_exists(spark, f"{out}/entries/batch_id={epoch_id}/{io.COMMITTED}"):
             return
-        parsed = io_materialize(extract.parsed_entries(batch))
-        yields = parsed.groupBy("page_id", "keyword", "offset").agg(F.max("valid").alias("valid"))
-        items = extract.stamp_listing_source(parsed.filter("valid_entry")).select(*extract.ITEM_COLUMNS, "offset")
+        parsed = extract.parse_pages(batch, extract.MAX_OFFSET)
+        yields = parsed.select("page_id", "keyword", "offset", "valid")
+        items = extract.stamp_listing_source(extract.valid_items(parsed)).select(*extract.ITEM_COLUMNS, "offset")
         _write_once(yields, f"{out}/pages", epoch_id)
         _write_once(items, f"{out}/entries", epoch_id)
 
     return _run(pages.writeStream.foreachBatch(each), checkpoint, once)
 
 
-def io_materialize(df: DataFrame) -> DataFrame:
-    from biblioscope.sources.tables import materialize
-    return materialize(df, "stream-pages")
-
-
 def listing_items(spark: SparkSession, out: str) -> DataFrame:
     """Items of every page seen so far that is in scope given every page seen so far."""
     page_paths = _committed_batches(spark, f"{out}/pages")

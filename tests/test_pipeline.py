@@ -135,3 +135,27 @@ def test_export_lines_job(spark, tmp_path):
     assert rows[5].year == "2019.0" and rows[5].longitude == "20.5" and rows[5].title is None
     rejects = spark.read.parquet(f"{out}/rejects").orderBy("line_no").collect()
     assert [r.line_no for r in rejects] == [2, 3, 4]
+
+
+def test_title_prefix_flags_brute_force(spark, sf001):
+    got = {r.seq: r.flagged for r in catalog.flag_title_prefix_matches(spark, sf001).collect()}
+    from biblioscope.operators import quality
+    rows = (read_table(spark, sf001, "raw_items").select("seq", quality.clean_title(F.col("title")).alias("t"))
+            .orderBy("seq").collect())
+    earlier = []
+    for r in rows:
+        t = r.t.lower() if r.t is not None else None
+        want = bool(t) and any(e.startswith(t[:30]) for e in earlier)
+        assert got[r.seq] == want, r.seq
+        if t is not None:
+            earlier.append(t)
+
+
+def test_crawl_coverage_matches_parts(spark, sf001):
+    cov = catalog.crawl_coverage_by_term(spark, sf001).collect()
+    assert sum(r.items for r in cov) <= catalog.extract_listings(spark, sf001).count()
+    pages = read_table(spark, sf001, "listing_pages")
+    terms = {r.term for r in read_table(spark, sf001, "search_terms").collect()}
+    assert sum(r.pages for r in cov) == pages.filter(F.col("keyword").isin(*terms)).count()
+    by_kw = {r.keyword: r["count"] for r in catalog.extract_listings(spark, sf001).groupBy("keyword").count().collect()}
+    assert {r.term: r.items for r in cov if r.items} == {k: v for k, v in by_kw.items() if k in terms}
