@@ -202,6 +202,16 @@ def write_json_array(df: DataFrame, path: str, order: list[Column]) -> None:
     fs.delete(p, True)  # the temporary folder made just above
 
 
+def read_records_json(spark: SparkSession, path: str, declared) -> DataFrame:
+    """Read a UTF-8 JSON array of records with a declared schema.
+
+    A missing file stops the load with an error instead of giving no rows.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    return spark.read.schema(declared).option("multiLine", True).json(path)
+
+
 def export_json_lines(df: DataFrame, path: str) -> None:
     """Write a whole table as JSON lines, in parallel, with nulls written explicitly."""
     df.write.option("ignoreNullFields", "false").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") \

@@ -159,3 +159,15 @@ def test_crawl_coverage_matches_parts(spark, sf001):
     assert sum(r.pages for r in cov) == pages.filter(F.col("keyword").isin(*terms)).count()
     by_kw = {r.keyword: r["count"] for r in catalog.extract_listings(spark, sf001).groupBy("keyword").count().collect()}
     assert {r.term: r.items for r in cov if r.items} == {k: v for k, v in by_kw.items() if k in terms}
+
+
+def test_json_array_round_trip(spark, sf001):
+    out = scratch_dir(spark, "test-array")
+    report = catalog.top_authors(spark, sf001)
+    io.write_json_array(report, f"{out}/top_authors.json", [F.col("publications").desc(),
+                                                             F.col("author").asc_nulls_last()])
+    back = io.read_records_json(spark, f"{out}/top_authors.json", report.schema)
+    assert back.collect() == report.collect()
+    import pytest
+    with pytest.raises(FileNotFoundError):
+        io.read_records_json(spark, f"{out}/missing.json", report.schema)
