@@ -36,43 +36,52 @@ def real_doi_key(doi: Column) -> Column:
     return F.when(~Q.blank(doi) & ~doi.startswith("local:"), doi)
 
 
+def _round(undecided: DataFrame) -> DataFrame:
+    """One round: flag every undecided item that has the lowest seq for both its keys."""
+    dmin = (undecided.filter(F.col("dkey").isNotNull()).groupBy("dkey")
+            .agg(F.min("seq").alias("seq")).select("seq", F.lit(True).alias("d_first")))
+    tmin = (undecided.filter(F.col("tkey").isNotNull()).groupBy("tkey")
+            .agg(F.min("seq").alias("seq")).select("seq", F.lit(True).alias("t_first")))
+    won = ((F.col("dkey").isNull() | F.col("d_first").isNotNull())
+           & (F.col("tkey").isNull() | F.col("t_first").isNotNull()))
+    return (undecided.join(dmin, "seq", "left").join(tmin, "seq", "left")
+            .select("seq", "dkey", "tkey", won.alias("won")))
+
+
+def _rest(state: DataFrame) -> DataFrame:
+    """Undecided items of a round that share no key with an item it accepted."""
+    new = state.filter("won")
+    return (state.filter(~F.col("won"))
+            .join(new.filter(F.col("dkey").isNotNull()).select("dkey"), "dkey", "left_anti")
+            .join(new.filter(F.col("tkey").isNotNull()).select("tkey"), "tkey", "left_anti")
+            .select("seq", "dkey", "tkey"))
+
+
 def first_wins(items: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Greedy first-wins selection over two keys.
 
     ``items`` has ``seq`` (unique), ``dkey`` and ``tkey`` (nullable keys).
-    Returns ``seq, kept`` for every input row.  Each round is one
-    checkpointed state: the still-undecided items with a ``won`` flag.
+    Returns ``seq, kept`` for every input row.  Each round's state (the
+    still-undecided items with a ``won`` flag) is written to the checkpoint
+    folder, so the plan of a round never includes earlier rounds.
     """
     spark = items.sparkSession
     checkpoint_root(spark)
-    base = items.select("seq", "dkey", "tkey")
+    # the keys are computed once: every round and the final flags read them
+    base = materialize(items.select("seq", "dkey", "tkey"), "first-wins-keys")
     undecided = base.filter(F.col("dkey").isNotNull() | F.col("tkey").isNotNull())
     winners: list[DataFrame] = []
     for _ in range(max_rounds):
-        dmin = (undecided.filter(F.col("dkey").isNotNull()).groupBy("dkey")
-                .agg(F.min("seq").alias("seq")).select("seq", F.lit(True).alias("d_first")))
-        tmin = (undecided.filter(F.col("tkey").isNotNull()).groupBy("tkey")
-                .agg(F.min("seq").alias("seq")).select("seq", F.lit(True).alias("t_first")))
-        won = ((F.col("dkey").isNull() | F.col("d_first").isNotNull())
-               & (F.col("tkey").isNull() | F.col("t_first").isNotNull()))
-        state = (undecided.join(dmin, "seq", "left").join(tmin, "seq", "left")
-                 .select("seq", "dkey", "tkey", won.alias("won")))
-        state = materialize(state, "first-wins")
-        new = state.filter("won")
-        winners.append(new.select("seq"))
+        state = materialize(_round(undecided), "first-wins")
+        winners.append(state.filter("won").select("seq"))
         if state.filter(~F.col("won")).isEmpty():
             break
-        undecided = (state.filter(~F.col("won"))
-                     .join(new.filter(F.col("dkey").isNotNull()).select("dkey"), "dkey", "left_anti")
-                     .join(new.filter(F.col("tkey").isNotNull()).select("tkey"), "tkey", "left_anti")
-                     .select("seq", "dkey", "tkey"))
+        undecided = _rest(state)
     else:
         raise RuntimeError(f"first-wins dedup did not settle in {max_rounds} rounds")
-    kept = None
-    for w in winners:
-        kept = w if kept is None else kept.unionByName(w)
-    if kept is None:
-        kept = base.limit(0).select("seq")
+    kept = winners[0]
+    for w in winners[1:]:
+        kept = kept.unionByName(w)
     flag = kept.select("seq", F.lit(True).alias("_won"))
     keyless = F.col("dkey").isNull() & F.col("tkey").isNull()
     return (base.join(flag, "seq", "left")
