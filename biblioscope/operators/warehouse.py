@@ -108,8 +108,14 @@ def bridge_publication_author(mentions: DataFrame, authors: DataFrame) -> DataFr
     return pairs.join(authors, "nom_auteur").select("id_pub", "id_auteur")
 
 
-def build_star(store: DataFrame, with_quality: bool = True) -> dict[str, DataFrame]:
-    """The 5 tables of the first schema, or the 7 of the second."""
+def build_star(store: DataFrame, with_quality: bool = True, write_facts: bool = True) -> dict[str, DataFrame]:
+    """The 5 tables of the first schema, or the 7 of the second.
+
+    Dimensions are always written once to the checkpoint folder.  With
+    ``write_facts`` the fact and bridge tables are too, for callers that read
+    them several times; a loader that writes them to their target anyway
+    passes ``False``.
+    """
     rows = warehouse_rows(store)
     # dimensions are written once: facts, bridge and checks all read them
     dims = {
@@ -125,6 +131,10 @@ def build_star(store: DataFrame, with_quality: bool = True) -> dict[str, DataFra
     tables["f_publications"] = fact_publications(rows, dims, quality=with_quality)
     if with_quality:
         tables["f_publications_auteurs"] = bridge_publication_author(mentions, dims["d_auteurs"])
+    if write_facts:
+        for name in ("f_publications", "f_publications_auteurs"):
+            if name in tables:
+                tables[name] = materialize(tables[name], "warehouse-fact")
     return tables
 
 

@@ -143,41 +143,46 @@ def load_warehouse(store: DataFrame, target: str, with_quality: bool = True,
                    jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """Full refresh of the star schema; returns table, rows, violations.
 
-    Tables are built, checked with ``check_star`` and written dimensions
-    first.  For files, every run writes a new version folder under ``target``
-    and publishes it by writing ``_SUCCESS`` last, so readers switch to the
-    new version all at once or not at all.  For JDBC, the caller's URL and
-    credentials are used and each table is overwritten in the same order;
-    a relational target cannot be swapped atomically from Spark.
+    Tables are written dimensions first, then ``check_star`` runs on what
+    was written, and only then is the load published.  For files, every run
+    writes a new version folder under ``target`` and publishes it by writing
+    ``_SUCCESS`` last, so readers switch to the new version all at once or not
+    at all.  For JDBC, the caller's URL and credentials are used and each
+    table is overwritten in the same order; a relational target cannot be
+    swapped atomically from Spark, so the checks run on the built tables
+    before anything is written.
     """
     spark = store.sparkSession
-    tables = warehouse.build_star(store, with_quality=with_quality)
-    checks = materialize(warehouse.check_star(tables), "warehouse-checks")
+    tables = warehouse.build_star(store, with_quality=with_quality, write_facts=bool(jdbc_url))
     order = ["d_temps", "d_geographie", "d_sujet", "d_source", "d_auteurs",
              "f_publications", "f_publications_auteurs"]
-    version = f"{target.rstrip('/')}/version={_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    stamp = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    version = f"{target.rstrip('/')}/version={stamp}"
     written = {}
-    for name in order:
-        if name not in tables:
-            continue
-        if jdbc_url:
-            tables[name].write.mode("overwrite").jdbc(jdbc_url, name, properties=jdbc_properties or {})
-            written[name] = spark.read.jdbc(jdbc_url, name, properties=jdbc_properties or {})
-        else:
-            tables[name].write.parquet(f"{version}/{name}")
-            written[name] = spark.read.parquet(f"{version}/{name}")
-    if not jdbc_url:
+    if jdbc_url:
+        checks = materialize(warehouse.check_star(tables), "warehouse-checks")
+        for name in order:
+            if name in tables:
+                tables[name].write.mode("overwrite").jdbc(jdbc_url, name, properties=jdbc_properties or {})
+                written[name] = spark.read.jdbc(jdbc_url, name, properties=jdbc_properties or {})
+    else:
+        for name in order:
+            if name in tables:
+                tables[name].write.parquet(f"{version}/{name}")
+                written[name] = spark.read.parquet(f"{version}/{name}")
+        checks = materialize(warehouse.check_star(written), "warehouse-checks")
         write_marker(spark, f"{version}/{io.COMMITTED}")
+    totals = checks.groupBy("table").agg(F.sum("violations").cast("bigint").alias("violations"))
     parts = []
     for name in order:
         if name in written:
-            v = checks.filter(F.col("table") == name).agg(F.coalesce(F.sum("violations"), F.lit(0)).cast("bigint"))
             parts.append(written[name].agg(F.count(F.lit(1)).alias("rows"))
-                         .select(F.lit(name).alias("table"), "rows", v.scalar().alias("violations")))
+                         .select(F.lit(name).alias("table"), "rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.join(totals, "table", "left").select(
+        "table", "rows", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
 
 
 def latest_warehouse(spark: SparkSession, target: str) -> str | None:
