@@ -53,23 +53,28 @@ def run_reports(store: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, D
     written in parallel.  A ``_SUCCESS`` marker in ``out_dir`` is written last.
     Returns (files summary, global_stats, row_counts).
     """
+    spark = store.sparkSession
     needed = sorted(set(reports.ANALYSIS_COLUMNS) | {"abstract", "doi", "url"})
     scan = store.select(*needed)
-    counts = reports.row_counts(scan)
     base = reports.analysis_base(scan, needed).persist(StorageLevel.MEMORY_AND_DISK)
-    summary = []
-    for name, fn in reports.WRITTEN_REPORTS.items():
-        result = fn(base)
-        io.write_json_array(result, f"{out_dir}/{name}.json", _order_cols(BOUNDED_ORDER[name]))
-        summary.append(result.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
-    exported = reports.global_export(base)
-    io.export_json_lines(exported, f"{out_dir}/global_data.json")
-    summary.append(exported.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("global_data").alias("report"), "rows"))
-    write_marker(store.sparkSession, f"{out_dir}/{io.COMMITTED}")
-    out = summary[0]
-    for s in summary[1:]:
-        out = out.unionByName(s)
-    return out, reports.global_stats(base), counts
+    try:
+        summary_rows = []
+        for name, fn in reports.WRITTEN_REPORTS.items():
+            n = io.write_json_array(fn(base), f"{out_dir}/{name}.json", _order_cols(BOUNDED_ORDER[name]))
+            summary_rows.append((name, n))
+        io.export_json_lines(reports.global_export(base), f"{out_dir}/global_data.json")
+        analysed = base.count()
+        summary_rows.append(("global_data", analysed))
+        # one-row results are taken before the cache is released
+        stats_row = reports.global_stats(base).first()
+        loaded = scan.count()
+    finally:
+        base.unpersist()
+    write_marker(spark, f"{out_dir}/{io.COMMITTED}")
+    summary_df = spark.createDataFrame(summary_rows, "report string, rows bigint")
+    stats_df = spark.createDataFrame([stats_row], "total bigint, avg_citations double, min_year int, max_year int")
+    counts_df = spark.createDataFrame([(loaded, analysed)], "loaded bigint, analysed bigint")
+    return summary_df, stats_df, counts_df
 
 
 # ---------------------------------------------------------------- ingest

@@ -106,16 +106,23 @@ def parse_export_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
 
 
 def export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of JSON-lines export files as (file, line_no, line).
+    """Lines of JSON-lines export files as (file, line_no, line), read in parallel.
 
-    Each file is read whole by one task (``wholetext``) and split into
-    numbered lines, so line numbers are exact; export files are written in
-    bounded chunks, which keeps each task's input bounded.
+    Files are split as usual, so a large file is read by many tasks.  Line
+    numbers stay exact: each split counts its lines, the counts of the
+    earlier splits of the same file are summed (one row per split), and a
+    line's number is that offset plus its position within the split.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file"), F.col("value").alias("text"))
-    lines = files.select("file", F.posexplode(F.split(F.regexp_replace("text", r"\n\z", ""), "\n")).alias("i", "line"))
-    return lines.select("file", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+    from pyspark.sql import Window
+    text = spark.read.text(path).select(
+        F.input_file_name().alias("file"), F.input_file_block_start().alias("_blk"),
+        F.monotonically_increasing_id().alias("_mid"), F.col("value").alias("line"))
+    splits = text.groupBy("file", "_blk").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy("file").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (text.join(splits, ["file", "_blk"])
+            .select("file", (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+                    "line"))
 
 
 def read_item_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -181,25 +188,30 @@ def json_objects(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
 
 
-def write_json_array(df: DataFrame, path: str, order: list[Column]) -> None:
-    """Write a bounded, ordered result as one JSON array file at ``path``.
+def write_json_array(df: DataFrame, path: str, order: list[Column]) -> int:
+    """Write a bounded, ordered result as one JSON array file at ``path``; return its row count.
 
     For bounded results only (reports with a limit or one row per group of a
-    small domain): the rows are gathered into one array by Spark and written by
-    a single task, then the part file is moved into place.
+    small domain): the rows are gathered into one document by Spark, computed
+    once and materialized, written by a single task, and the part file is
+    moved into place.
     """
     from pyspark.sql import Window
     spark = df.sparkSession
     # a window without partitions is fine here: the result is bounded
     objs = df.select(F.row_number().over(Window.orderBy(*order)).alias("_o"), json_objects(df).alias("_j"))
     doc = objs.agg(F.sort_array(F.collect_list(F.struct("_o", "_j"))).alias("a")).select(
-        F.concat(F.lit("["), F.array_join(F.transform("a", lambda x: x["_j"]), ",\n"), F.lit("]")).alias("value"))
+        F.concat(F.lit("["), F.array_join(F.transform("a", lambda x: x["_j"]), ",\n"), F.lit("]")).alias("value"),
+        F.size("a").alias("n"))
+    from biblioscope.sources.tables import materialize
+    doc = materialize(doc, "json-array")
     tmp = path + "._parts"
-    doc.coalesce(1).write.text(tmp)
+    doc.select("value").coalesce(1).write.text(tmp)
     fs, p = hadoop_fs(spark, tmp)
     parts = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")]
     fs.rename(parts[0], spark._jvm.org.apache.hadoop.fs.Path(path))
     fs.delete(p, True)  # the temporary folder made just above
+    return int(doc.select("n").first()[0])
 
 
 def read_records_json(spark: SparkSession, path: str, declared) -> DataFrame:
