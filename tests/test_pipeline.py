@@ -171,3 +171,18 @@ def test_json_array_round_trip(spark, sf001):
     import pytest
     with pytest.raises(FileNotFoundError):
         io.read_records_json(spark, f"{out}/missing.json", report.schema)
+
+
+def test_export_line_numbers_across_splits(spark, tmp_path):
+    # made-up lines; small splits force one file to be read by many tasks
+    src = tmp_path / "many.jsonl"
+    src.write_text("".join(f'{{"n": {i}, "pad": "{"x" * (i % 7)}"}}\n' for i in range(1, 301)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        rows = io.export_lines(spark, str(src)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    import json
+    assert sorted(r.line_no for r in rows) == list(range(1, 301))
+    assert all(json.loads(r.line)["n"] == r.line_no for r in rows)
