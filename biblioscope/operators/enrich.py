@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biblioscope.functions.joins import left_lookup
 from biblioscope.functions.text import unit_draw
 from biblioscope.operators.numbering import number_rows
 
@@ -34,10 +35,11 @@ def enrich_location(df: DataFrame, locations: DataFrame, on: str = "affiliation"
 
     The lookup has one row per key, so the join never multiplies rows.  The
     planner broadcasts it when its measured size is small and otherwise
-    shuffles both sides (adaptive skew handling splits a hot affiliation).
+    shuffles both sides (adaptive skew handling splits a hot affiliation);
+    rows without an affiliation skip the join.
     """
     lookup = locations.select(F.col(on).alias("_k"), *[F.col(c).alias(f"_l_{c}") for c in LOCATION_COLUMNS])
-    joined = df.join(lookup, df[on] == lookup["_k"], "left")
+    joined = left_lookup(df, lookup, on, "_k")
     filled = F.lit(False)
     for c in LOCATION_COLUMNS:
         filled = filled | (F.col(c).isNull() & F.col(f"_l_{c}").isNotNull())

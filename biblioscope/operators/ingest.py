@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biblioscope.functions import sqltext as S
+from biblioscope.functions.joins import anti_join
 from biblioscope.operators import quality as Q
 from biblioscope.sources.tables import checkpoint_root, materialize
 
@@ -51,10 +52,10 @@ def _round(undecided: DataFrame) -> DataFrame:
 def _rest(state: DataFrame) -> DataFrame:
     """Undecided items of a round that share no key with an item it accepted."""
     new = state.filter("won")
-    return (state.filter(~F.col("won"))
-            .join(new.filter(F.col("dkey").isNotNull()).select("dkey"), "dkey", "left_anti")
-            .join(new.filter(F.col("tkey").isNotNull()).select("tkey"), "tkey", "left_anti")
-            .select("seq", "dkey", "tkey"))
+    rest = state.filter(~F.col("won"))
+    rest = anti_join(rest, new.filter(F.col("dkey").isNotNull()).select("dkey"), "dkey")
+    rest = anti_join(rest, new.filter(F.col("tkey").isNotNull()).select("tkey"), "tkey")
+    return rest.select("seq", "dkey", "tkey")
 
 
 def first_wins(items: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -105,14 +106,14 @@ def drop_known_doi(batch: DataFrame, store: DataFrame) -> DataFrame:
     """Drop items whose real DOI is already stored; local and blank DOIs stay."""
     dois, _ = store_keys(store)
     keyed = batch.withColumn("dkey", real_doi_key(F.col("doi")))
-    return keyed.join(dois, "dkey", "left_anti").drop("dkey")
+    return anti_join(keyed, dois, "dkey").drop("dkey")
 
 
 def drop_known_title(batch: DataFrame, store: DataFrame) -> DataFrame:
     """Drop items whose (cleaned) title is already stored; null titles stay."""
     _, titles = store_keys(store)
     keyed = batch.withColumn("tkey", F.col("title"))
-    return keyed.join(titles, "tkey", "left_anti").drop("tkey")
+    return anti_join(keyed, titles, "tkey").drop("tkey")
 
 
 def flag_title_prefix_matches(items: DataFrame, n: int = 30) -> DataFrame:
@@ -162,7 +163,7 @@ def label_batch(prepared: DataFrame, store: DataFrame) -> DataFrame:
     valid = prepared.filter(F.col("reason").isNull())
     keyed = valid.select("seq", real_doi_key(F.col("doi")).alias("dkey"), F.col("title").alias("tkey"))
     dois, titles = store_keys(store)
-    fresh = keyed.join(dois, "dkey", "left_anti").join(titles, "tkey", "left_anti")
+    fresh = anti_join(anti_join(keyed, dois, "dkey"), titles, "tkey")
     chosen = first_wins(fresh)
     outcome = (F.when(F.col("reason").isNotNull(), F.lit("invalid"))
                .when(F.col("kept"), F.lit("inserted"))
