@@ -164,7 +164,7 @@ def read_store(spark: SparkSession, store: str, before_batch: int | None = None)
     """
     fs, p = hadoop_fs(spark, store)
     committed = []
-    for st in fs.listStatus(p):
+    for st in (fs.listStatus(p) if fs.exists(p) else []):
         name = st.getPath().getName()
         if name.startswith("batch_id=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMITTED)):
             bid = name.split("=", 1)[1]
