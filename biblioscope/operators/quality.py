@@ -141,11 +141,6 @@ def fill_local_doi(df: DataFrame) -> DataFrame:
                          .otherwise(F.col("doi")))
 
 
-def analysis_year(c: Column) -> Column:
-    """Integer year as the report job reads text: a trailing fraction is dropped."""
-    return parse_int(F.regexp_replace(c, r"\.[0-9]*\z", ""))
-
-
 # Reference SQL (DuckDB) stating the validation and cleaning rules.
 _T, _S, _Y = "title", "source", "year"
 _YV = S.int_value("year")
@@ -173,19 +168,18 @@ _CLEAN_AUTHORS = f"list_filter(list_transform(authors, lambda x: {S.strip('x')})
 _CLEAN_QUARTILE = "CASE WHEN quartile = '' THEN '' WHEN upper(quartile) IN ('Q1','Q2','Q3','Q4') THEN upper(quartile) END"
 
 
-def _FLOAT(c: str) -> str:
+def _float_sql(c: str) -> str:
     return (f"CASE WHEN regexp_full_match({S.int_text(c)}, "
             f"'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
             f"THEN TRY_CAST({S.int_text(c)} AS DOUBLE) END")
 
 
-
 CLEAN_ITEMS_SQL = f"""SELECT seq, {S.collapse('title')} AS title,
  CASE WHEN {S.blank(_Y)} THEN NULL ELSE {S.int_value('year', 'INTEGER')} END AS year,
  CASE WHEN length({_CLEAN_ABS}) > 5000 THEN substr({_CLEAN_ABS}, 1, 5000) || '...' ELSE {_CLEAN_ABS} END AS abstract,
  {_CLEAN_AUTHORS} AS authors, {_CLEAN_QUARTILE} AS quartile,
  coalesce({S.int_value('citations', 'INTEGER')}, 0) AS citations,
- {_FLOAT('latitude')} AS latitude, {_FLOAT('longitude')} AS longitude FROM raw_items"""
+ {_float_sql('latitude')} AS latitude, {_float_sql('longitude')} AS longitude FROM raw_items"""
 CLEAN_ITEMS_LIGHT_SQL = f"""SELECT seq, {S.strip('title')} AS title,
  CASE WHEN {S.blank(_Y)} THEN NULL ELSE {S.int_value('year', 'INTEGER')} END AS year,
  {_CLEAN_AUTHORS} AS authors, {_CLEAN_QUARTILE} AS quartile,
@@ -195,3 +189,21 @@ STAMP_PROVENANCE_SQL = """SELECT seq, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS sc
 FROM raw_items"""
 _LOCAL = f"'local:' || CAST(('0x' || substr(md5(coalesce({S.collapse('title')}, '')), 1, 15))::BIGINT AS VARCHAR)"
 FILL_LOCAL_DOI_SQL = f"""SELECT seq, CASE WHEN {S.blank('doi')} THEN {_LOCAL} ELSE doi END AS doi FROM raw_items"""
+
+
+def rejects_by_reason(raw: DataFrame) -> DataFrame:
+    """Invalid raw items per reason and search keyword, most frequent first.
+
+    A crawl-quality view of the ingest's validation: which rule rejects how
+    many items of which search term.  Partial aggregation keeps a hot term
+    map-side.
+    """
+    reason = reject_reason(F.col("title"), F.col("source"), F.col("year"))
+    judged = raw.select(reason.alias("reason"), "keyword").filter(F.col("reason").isNotNull())
+    return (judged.groupBy("reason", "keyword").agg(F.count(F.lit(1)).alias("items"))
+            .orderBy(F.desc("items"), F.col("reason").asc(), F.col("keyword").asc_nulls_last()))
+
+
+REJECTS_BY_REASON_SQL = f"""SELECT reason, keyword, count(*) AS items
+FROM (SELECT {VALIDATE_REASON_SQL} AS reason, keyword FROM raw_items) r WHERE reason IS NOT NULL
+GROUP BY reason, keyword ORDER BY items DESC, reason, keyword NULLS LAST"""

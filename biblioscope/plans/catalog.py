@@ -146,6 +146,10 @@ def clean_items_light(spark, root):
     return quality.clean_items_light(_raw(spark, root))
 
 
+def rejects_by_reason(spark, root):
+    return quality.rejects_by_reason(_raw(spark, root))
+
+
 STAMP_AT = _dt.datetime(2026, 7, 1, tzinfo=_dt.timezone.utc)
 
 
