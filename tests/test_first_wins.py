@@ -62,3 +62,15 @@ def test_repartitioning_changes_nothing(spark, sf001):
     a = {r.seq: r.kept for r in dedup_first_wins(raw).collect()}
     b = {r.seq: r.kept for r in dedup_first_wins(raw.repartition(5, F.rand(3))).collect()}
     assert a == b
+
+
+def test_long_revision_chains(spark):
+    # two chains of versions, each version sharing its DOI with the next
+    # version's title; they settle by pointer jumping after the first round
+    chain = [(i, f"d{(i + 1) // 2}", f"t{i // 2}") for i in range(1, 66)]
+    other = [(1000 + i, f"e{i // 2}", f"u{(i + 1) // 2}") for i in range(1, 30)]
+    items = chain + other
+    assert run(spark, items) == sequential(items)
+    # a key shared by three items keeps the rounds going until it is settled
+    wide = [(1, "a", "x"), (2, "b", "x"), (3, "b", "y"), (4, "c", "y"), (5, "c", "z"), (6, "d", "y")]
+    assert run(spark, wide) == sequential(wide)
