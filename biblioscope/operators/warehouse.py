@@ -108,6 +108,20 @@ def bridge_publication_author(mentions: DataFrame, authors: DataFrame) -> DataFr
     return pairs.join(authors, "nom_auteur").select("id_pub", "id_auteur")
 
 
+def core_dims(rows: DataFrame) -> dict[str, DataFrame]:
+    """The four dimensions every fact row refers to, each written once.
+
+    Facts, bridge and checks all read them, and each is at most one row per
+    distinct value.
+    """
+    return {
+        "d_temps": materialize(dim_time(rows), "warehouse-dim"),
+        "d_geographie": materialize(dim_geography(rows), "warehouse-dim"),
+        "d_sujet": materialize(dim_subject(rows), "warehouse-dim"),
+        "d_source": materialize(dim_source(rows), "warehouse-dim"),
+    }
+
+
 def build_star(store: DataFrame, with_quality: bool = True, write_facts: bool = True) -> dict[str, DataFrame]:
     """The 5 tables of the first schema, or the 7 of the second.
 
@@ -117,13 +131,7 @@ def build_star(store: DataFrame, with_quality: bool = True, write_facts: bool =
     passes ``False``.
     """
     rows = warehouse_rows(store)
-    # dimensions are written once: facts, bridge and checks all read them
-    dims = {
-        "d_temps": materialize(dim_time(rows), "warehouse-dim"),
-        "d_geographie": materialize(dim_geography(rows), "warehouse-dim"),
-        "d_sujet": materialize(dim_subject(rows), "warehouse-dim"),
-        "d_source": materialize(dim_source(rows), "warehouse-dim"),
-    }
+    dims = core_dims(rows)
     if with_quality:
         mentions = materialize(author_mentions(rows), "warehouse-mentions")
         dims["d_auteurs"] = materialize(dim_author(mentions), "warehouse-dim")

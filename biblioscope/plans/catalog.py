@@ -346,15 +346,18 @@ def dim_author(spark, root):
 
 
 def fact_publications(spark, root):
-    return warehouse.build_star(_pubs(spark, root), with_quality=False)["f_publications"]
+    rows = _rows(spark, root)
+    return warehouse.fact_publications(rows, warehouse.core_dims(rows), quality=False)
 
 
 def fact_publications_quality(spark, root):
-    return warehouse.build_star(_pubs(spark, root), with_quality=True)["f_publications"]
+    rows = _rows(spark, root)
+    return warehouse.fact_publications(rows, warehouse.core_dims(rows), quality=True)
 
 
 def bridge_publication_author(spark, root):
-    return warehouse.build_star(_pubs(spark, root), with_quality=True)["f_publications_auteurs"]
+    star = warehouse.build_star(_pubs(spark, root), with_quality=True, write_facts=False)
+    return star["f_publications_auteurs"]
 
 
 def check_star(spark, root):
@@ -362,7 +365,10 @@ def check_star(spark, root):
 
 
 def star_summary(spark, root):
-    return warehouse.star_summary(warehouse.build_star(_pubs(spark, root), with_quality=True))
+    rows = _rows(spark, root)
+    tables = warehouse.core_dims(rows)
+    tables["f_publications"] = warehouse.fact_publications(rows, tables, quality=True)
+    return warehouse.star_summary(tables)
 
 
 def load_warehouse(spark, root):
