@@ -90,3 +90,41 @@ def test_ingest_against_sequential_model(spark, sf001):
         want[seq] = ("duplicate" if dup else "inserted", t, d)
     got = {r.seq: (r.outcome, r.title, r.doi) for r in catalog.ingest_batch(spark, sf001).collect()}
     assert got == want
+
+
+def test_crawl_to_store_against_sequential_model(spark, sf001):
+    """Extracted items (tested on their own) replayed one at a time in arrival
+    order against the store, with the equal-weight location draw by DOI."""
+    import hashlib
+
+    from biblioscope.functions.text import WS_CHARS
+
+    def collapse(t):
+        return " ".join(t.split()) if t is not None else None
+
+    pages = read_table(spark, sf001, "listing_pages").select("page_id", "fetched_at")
+    items = (catalog.extract_listings(spark, sf001).join(pages, "page_id")
+             .orderBy("fetched_at", "page_id", "position").collect())
+    store = read_table(spark, sf001, "publications").select("doi", "title").collect()
+    inst = sorted(read_table(spark, sf001, "institutions").collect(), key=lambda r: r.affiliation)
+    known_d = {r.doi for r in store if r.doi is not None}
+    known_t = {r.title for r in store if r.title is not None}
+    seen_d, seen_t, want = set(), set(), {}
+    for it in items:
+        title = collapse(it.title)
+        assert title.strip(WS_CHARS) == title
+        doi = it.doi or "local:" + str(int(hashlib.md5(title.encode()).hexdigest()[:15], 16))
+        dk = None if doi.startswith("local:") else doi
+        dup = (dk is not None and (dk in known_d or dk in seen_d)) or title in known_t or title in seen_t
+        loc = (None, None, None)
+        if not dup:
+            if dk is not None:
+                seen_d.add(dk)
+            seen_t.add(title)
+            k = int(hashlib.md5(f"42:location:{doi}".encode()).hexdigest()[:8], 16)
+            row = inst[k * len(inst) // 2 ** 32]
+            loc = (row.affiliation, row.country, row.city)
+        want[(it.page_id, it.position)] = ("duplicate" if dup else "inserted", title, doi) + loc
+    got = {(r.page_id, r.position): (r.outcome, r.title, r.doi, r.affiliation, r.country, r.city)
+           for r in catalog.crawl_to_store(spark, sf001).collect()}
+    assert got == want
