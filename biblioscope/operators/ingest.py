@@ -12,9 +12,10 @@ rounds: each round accepts every undecided item that has the lowest ``seq``
 for both of its keys, then drops undecided items that share a key with a new
 acceptance.  The global first undecided item always qualifies, so every
 round makes progress; in practice almost everything is decided in the
-first round and only revision chains remain.  Once the remaining items form
-chains (each with at most one earlier neighbour), pointer jumping settles
-them in about log2 of the chain length steps instead of one round per link.  Per-key minima use partial
+first round and only revision chains remain.  From the second round on,
+items that form chains (each with at most one earlier neighbour) are settled
+by pointer jumping in about log2 of the chain length steps instead of one
+round per link; only items whose chain reaches a widely shared key wait.  Per-key minima use partial
 aggregation, so a hot key (one DOI carried by a tenth of a batch) is combined
 map-side; joins on ``seq`` are evenly spread.  Each round's state is
 written to the shared checkpoint folder so the lineage stays short and a
@@ -60,52 +61,53 @@ def _rest(state: DataFrame) -> DataFrame:
     return rest.select("seq", "dkey", "tkey")
 
 
-def _as_forest(undecided: DataFrame) -> DataFrame | None:
-    """The undecided items as a forest, if every item has at most one earlier neighbour.
+def _chain_links(undecided: DataFrame) -> DataFrame:
+    """Each undecided item's single earlier neighbour, or a flag that it has no single one.
 
-    Revision chains leave this shape after a few rounds: each key is shared
-    by at most two items, and no item shares a key with two earlier ones.
-    Returns (seq, anc) with ``anc`` the earlier neighbour (null for a root),
-    or None when the shape does not hold.  Key joins are only made once every
-    key is known to carry at most two items, so they cannot be skewed.
+    Revision chains leave items whose keys are each shared by at most two
+    items and that share a key with at most one earlier item: ``anc`` is that
+    neighbour (null for the first of a chain).  Items on a key shared by three
+    or more, or with two earlier neighbours, are ``blocked``.
     """
     dstat = (undecided.filter(F.col("dkey").isNotNull()).groupBy("dkey")
-             .agg(F.min("seq").alias("dmin"), F.count(F.lit(1)).alias("n")))
+             .agg(F.min("seq").alias("dmin"), F.count(F.lit(1)).alias("dn")))
     tstat = (undecided.filter(F.col("tkey").isNotNull()).groupBy("tkey")
-             .agg(F.min("seq").alias("tmin"), F.count(F.lit(1)).alias("n")))
-    widest = dstat.select("n").unionByName(tstat.select("n")).agg(F.max("n")).first()[0]
-    if widest is not None and widest > 2:
-        return None
-    linked = (undecided.join(dstat.drop("n"), "dkey", "left").join(tstat.drop("n"), "tkey", "left")
-              .select("seq", F.when(F.col("dmin") < F.col("seq"), F.col("dmin")).alias("dpar"),
-                      F.when(F.col("tmin") < F.col("seq"), F.col("tmin")).alias("tpar")))
-    linked = materialize(linked, "first-wins-forest")
-    if not linked.filter(F.col("dpar").isNotNull() & F.col("tpar").isNotNull()).isEmpty():
-        return None
-    return linked.select("seq", F.coalesce("dpar", "tpar").alias("anc"))
-
-
-def _alternate(forest: DataFrame, max_steps: int = 64) -> DataFrame:
-    """Items of a forest kept by first-wins: those at an even depth.
+             .agg(F.min("seq").alias("tmin"), F.count(F.lit(1)).alias("tn")))
+    linked = undecided.join(dstat, "dkey", "left").join(tstat, "tkey", "left")
+    dpar = F.when((F.col("dn") == 2) & (F.col("dmin") < F.col("seq")), F.col("dmin"))
+    tpar = F.when((F.col("tn") == 2) & (F.col("tmin") < F.col("seq")), F.col("tmin"))
+    blocked = (F.coalesce(F.col("dn") > 2, F.lit(False)) | F.coalesce(F.col("tn") > 2, F.lit(False))
+               | (dpar.isNotNull() & tpar.isNotNull()))
+    return linked.select("seq", F.when(~blocked, F.coalesce(dpar, tpar)).alias("anc"),
+                         blocked.alias("blk"))
+
+
+def _settle_chains(undecided: DataFrame, max_steps: int = 64) -> DataFrame:
+    """seq, kept for every undecided item whose whole chain of earlier neighbours is a chain.
 
     With one earlier neighbour each, an item is kept exactly when its parent
-    is not, so kept items are those at even distance from their root.  Depth
-    parity is found by pointer jumping: every step joins each item with its
-    current ancestor (an equi-join on seq) and halves the remaining distance,
-    so a chain of length L needs about log2(L) steps instead of L/2 rounds.
+    is not, so kept items are those at an even distance from the first of
+    their chain.  The parity is found by pointer jumping: every step joins
+    each item with its current ancestor (an equi-join on seq) and halves the
+    remaining distance, so a chain of length L needs about log2(L) steps
+    instead of L/2 rounds.  Items that reach a blocked item stay undecided.
     """
-    state = materialize(forest.select(
-        "seq", "anc", F.when(F.col("anc").isNotNull(), 1).otherwise(0).alias("par")), "first-wins-jump")
+    links = _chain_links(undecided)
+    state = materialize(links.select(
+        "seq", "anc", F.when(F.col("anc").isNotNull(), 1).otherwise(0).alias("par"), "blk"),
+        "first-wins-chains")
     for _ in range(max_steps):
-        if state.filter(F.col("anc").isNotNull()).isEmpty():
-            return state.filter(F.col("par") == 0).select("seq")
-        up = state.select(F.col("seq").alias("_s"), F.col("anc").alias("_anc"), F.col("par").alias("_par"))
+        active = F.col("anc").isNotNull() & ~F.col("blk")
+        if state.filter(active).isEmpty():
+            return state.filter(~F.col("blk")).select("seq", (F.col("par") == 0).alias("kept"))
+        up = state.select(F.col("seq").alias("_s"), F.col("anc").alias("_anc"),
+                          F.col("par").alias("_par"), F.col("blk").alias("_blk"))
         jumped = state.join(up, F.col("anc") == F.col("_s"), "left").select(
             "seq",
-            F.when(F.col("anc").isNotNull(), F.col("_anc")).alias("anc"),
-            F.when(F.col("anc").isNotNull(), (F.col("par") + F.col("_par")) % 2)
-            .otherwise(F.col("par")).alias("par"))
-        state = materialize(jumped, "first-wins-jump")
+            F.when(active, F.col("_anc")).alias("anc"),
+            F.when(active, (F.col("par") + F.col("_par")) % 2).otherwise(F.col("par")).alias("par"),
+            (F.col("blk") | (active & F.col("_blk"))).alias("blk"))
+        state = materialize(jumped, "first-wins-chains")
     raise RuntimeError(f"pointer jumping did not finish in {max_steps} steps")
 
 
@@ -115,9 +117,9 @@ def first_wins(items: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     ``items`` has ``seq`` (unique), ``dkey`` and ``tkey`` (nullable keys).
     Returns ``seq, kept`` for every input row.  Each round's state (the
     still-undecided items with a ``won`` flag) is written to the checkpoint
-    folder, so the plan of a round never includes earlier rounds.  As soon
-    as the undecided items form chains (see ``_as_forest``), the rest is
-    settled by pointer jumping in a logarithmic number of steps.
+    folder, so the plan of a round never includes earlier rounds.  From the
+    second round on, the items that have become chains are settled at once
+    by pointer jumping (``_settle_chains``); the rest go on to the next round.
     """
     spark = items.sparkSession
     checkpoint_root(spark)
@@ -125,16 +127,23 @@ def first_wins(items: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     base = materialize(items.select("seq", "dkey", "tkey"), "first-wins-keys")
     undecided = base.filter(F.col("dkey").isNotNull() | F.col("tkey").isNotNull())
     winners: list[DataFrame] = []
-    for _ in range(max_rounds):
+    for rnd in range(1, max_rounds + 1):
         state = materialize(_round(undecided), "first-wins")
         winners.append(state.filter("won").select("seq"))
         if state.filter(~F.col("won")).isEmpty():
             break
         undecided = _rest(state)
-        forest = _as_forest(undecided)
-        if forest is not None:
-            winners.append(_alternate(forest))
-            break
+        if rnd >= 2:
+            undecided = materialize(undecided, "first-wins-undecided")
+            settled = _settle_chains(undecided)
+            kept = undecided.join(settled.filter("kept").select("seq"), "seq", "left_semi")
+            winners.append(kept.select("seq"))
+            rest = undecided.join(settled.select("seq"), "seq", "left_anti")
+            rest = anti_join(rest, kept.filter(F.col("dkey").isNotNull()).select("dkey"), "dkey")
+            rest = anti_join(rest, kept.filter(F.col("tkey").isNotNull()).select("tkey"), "tkey")
+            undecided = materialize(rest.select("seq", "dkey", "tkey"), "first-wins-rest")
+            if undecided.isEmpty():
+                break
     else:
         raise RuntimeError(f"first-wins dedup did not settle in {max_rounds} rounds")
     kept = winners[0]

@@ -71,6 +71,19 @@ def test_long_revision_chains(spark):
     other = [(1000 + i, f"e{i // 2}", f"u{(i + 1) // 2}") for i in range(1, 30)]
     items = chain + other
     assert run(spark, items) == sequential(items)
-    # a key shared by three items keeps the rounds going until it is settled
+    # a key shared by three items blocks only the chain that reaches it
     wide = [(1, "a", "x"), (2, "b", "x"), (3, "b", "y"), (4, "c", "y"), (5, "c", "z"), (6, "d", "y")]
     assert run(spark, wide) == sequential(wide)
+    blocked = chain[:41] + other + [(5000, "d3", "zz"), (5001, None, "t20"), (5002, "e9", None)]
+    assert run(spark, blocked) == sequential(blocked)
+
+
+chain_keys = st.one_of(st.none(), st.integers(0, 12).map(str))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(chain_keys, chain_keys), min_size=3, max_size=30))
+def test_chain_like_inputs(spark, pairs):
+    items = [(i + 1, None if d is None else "d" + d, None if t is None else "t" + t)
+             for i, (d, t) in enumerate(pairs)]
+    assert run(spark, items) == sequential(items)
