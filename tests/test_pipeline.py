@@ -58,6 +58,8 @@ def test_warehouse_invariants(spark, sf001):
 
 
 def test_surrogate_keys_have_gaps(spark):
+    # three made-up store rows: a repeated year, a city with two coordinates,
+    # a repeated author and 'Unknown'
     store = spark.createDataFrame(
         [(1, "a", 2020, "X", "c1", ["A", "A", "Unknown"], 1.0, 1.0),
          (2, "b", 2020, "X", "c1", [], 2.0, 2.0),

@@ -1,4 +1,4 @@
-"""Boundary cases of validation and cleaning."""
+"""Boundary cases of validation and cleaning, on made-up raw items."""
 
 from biblioscope import schema
 from biblioscope.operators import quality as Q
