@@ -39,6 +39,13 @@ class Node:
         """Direct text nodes, in order."""
         return [c for c in self.children if isinstance(c, str)]
 
+    def all_text(self) -> str:
+        """All text inside the element, child elements included, in order."""
+        out = []
+        for c in self.children:
+            out.append(c if isinstance(c, str) else c.all_text())
+        return "".join(out)
+
     def iter(self):
         """Descendant elements in document order (self excluded)."""
         stack = [c for c in reversed(self.children) if isinstance(c, Node)]
@@ -122,8 +129,16 @@ def _first(nodes, pred):
     return None
 
 
-def listing_entries(html: str | None) -> list[dict]:
-    """Raw fields of every ``li.arxiv-result`` entry, in document order."""
+def listing_entries(html: str | None, all_text: bool = False) -> list[dict]:
+    """Raw fields of every ``li.arxiv-result`` entry, in document order.
+
+    By default an element's text is its direct text nodes, as the crawler
+    read them, so inline markup cuts a title short.  With ``all_text`` each
+    element contributes its whole text instead, child elements included.
+    """
+    def texts(n: Node) -> list[str]:
+        return [n.all_text()] if all_text else n.texts()
+
     root = parse(html)
     out = []
     for li in root.iter():
@@ -140,9 +155,9 @@ def listing_entries(html: str | None) -> list[dict]:
                 for a in p.iter():
                     if a.tag == "a" and id(a) not in seen:
                         seen.add(id(a))
-                        names.extend(a.texts())
-        title_nodes = title_p.texts() if title_p is not None else []
-        date_nodes = date_p.texts() if date_p is not None else []
+                        names.extend(texts(a))
+        title_nodes = texts(title_p) if title_p is not None else []
+        date_nodes = texts(date_p) if date_p is not None else []
         out.append({
             "href": link.attrs.get("href") if link is not None else None,
             "author_links": len(seen),
@@ -150,9 +165,9 @@ def listing_entries(html: str | None) -> list[dict]:
             "date_node": date_nodes[0] if date_nodes else None,
             "names": names,
             "full_nodes": [t for n in desc if n.tag == "span" and "abstract-full" in n.classes
-                           for t in n.texts()],
+                           for t in texts(n)],
             "short_nodes": [t for n in desc if n.tag == "span" and "abstract-short" in n.classes
-                            for t in n.texts()],
+                            for t in texts(n)],
         })
     return out
 

@@ -47,6 +47,18 @@ def _listing_entries(html: pd.Series) -> pd.Series:
     return html.map(H.listing_entries)
 
 
+@F.pandas_udf(T.ArrayType(ENTRY))
+def _listing_entries_all_text(html: pd.Series) -> pd.Series:
+    return html.map(lambda h: H.listing_entries(h, all_text=True))
+
+
+def _entries_udf(text: str):
+    """``text='direct'`` reads direct text nodes (the crawler's rule); ``'all'`` whole element text."""
+    if text not in ("direct", "all"):
+        raise ValueError("text must be 'direct' or 'all'")
+    return _listing_entries if text == "direct" else _listing_entries_all_text
+
+
 @F.pandas_udf(DETAIL)
 def _detail_fields(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([H.detail_fields(h) for h in html], columns=[f.name for f in DETAIL.fields])
@@ -69,17 +81,10 @@ def build_search_plan(terms: DataFrame, step: int = 50, max_offset: int = MAX_OF
                              F.col("offset").cast("string")).alias("url")))
 
 
-def split_listing(pages: DataFrame) -> DataFrame:
+def split_listing(pages: DataFrame, text: str = "direct") -> DataFrame:
     """One row per result entry: page columns, ``position`` from 1 and ``e``, the raw entry."""
     keep = [c for c in pages.columns if c != "html"]
-    return pages.select(*keep, F.posexplode(_listing_entries("html")).alias("pos", "e")) \
-        .withColumn("position", (F.col("pos") + 1).cast("int")).drop("pos")
-
-
-def split_listing_outer(pages: DataFrame) -> DataFrame:
-    """As ``split_listing`` but an entry-less page keeps one row with null ``e``."""
-    keep = [c for c in pages.columns if c != "html"]
-    return pages.select(*keep, F.posexplode_outer(_listing_entries("html")).alias("pos", "e")) \
+    return pages.select(*keep, F.posexplode(_entries_udf(text)("html")).alias("pos", "e")) \
         .withColumn("position", (F.col("pos") + 1).cast("int")).drop("pos")
 
 
@@ -120,7 +125,7 @@ def entry_valid(e: Column) -> Column:
     return f["title"].isNotNull() & ~f["skipped"]
 
 
-def parse_pages(pages: DataFrame, max_offset: int | None = None) -> DataFrame:
+def parse_pages(pages: DataFrame, max_offset: int | None = None, text: str = "direct") -> DataFrame:
     """Parse each page once: page columns, ``entries`` (raw entry structs), valid and skipped counts.
 
     The counts are computed on the entry array of each page, so they need no
@@ -132,7 +137,8 @@ def parse_pages(pages: DataFrame, max_offset: int | None = None) -> DataFrame:
     if max_offset is not None:
         pages = pages.filter(F.col("offset") <= max_offset)
     cols = [c for c in ("page_id", "keyword", "offset", "fetched_at") if c in pages.columns]
-    parsed = pages.select(*cols, F.coalesce(_listing_entries("html"), F.array().cast(T.ArrayType(ENTRY))).alias("entries"))
+    entries = F.coalesce(_entries_udf(text)("html"), F.array().cast(T.ArrayType(ENTRY)))
+    parsed = pages.select(*cols, entries.alias("entries"))
     valid = F.size(F.filter("entries", entry_valid)).cast("int")
     parsed = parsed.select(*cols, "entries", valid.alias("valid"),
                            (F.size("entries") - valid).cast("int").alias("skipped"))
@@ -184,13 +190,15 @@ def valid_items(parsed: DataFrame) -> DataFrame:
     return out.filter(F.col("title").isNotNull() & ~F.col("skipped"))
 
 
-def extract_listings(pages: DataFrame, max_offset: int = MAX_OFFSET) -> DataFrame:
+def extract_listings(pages: DataFrame, max_offset: int = MAX_OFFSET, text: str = "direct") -> DataFrame:
     """One publication item per valid entry of an in-scope page.
 
     Pages past ``max_offset`` are dropped before parsing; the scope rule then
     needs only the per-page counts, so items are exploded from in-scope pages.
+    ``text='all'`` reads whole element text, so inline markup no longer cuts
+    titles, drops abstract words or hides a date.
     """
-    parsed = parse_pages(pages, max_offset)
+    parsed = parse_pages(pages, max_offset, text)
     scoped = with_scope(parsed.drop("entries"), max_offset).filter("in_scope").select("page_id")
     items = valid_items(parsed.join(scoped, "page_id", "left_semi"))
     extra = ["fetched_at"] if "fetched_at" in pages.columns else []

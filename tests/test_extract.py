@@ -108,3 +108,13 @@ def test_search_plan(spark):
     urls = {(r.term_id, r.offset): r.url for r in plan}
     assert urls[(1, 0)] == "https://arxiv.org/search/?query=Big+Data+&searchtype=all&source=header&start=0"
     assert urls[(2, 350)].startswith("https://arxiv.org/search/?query=C%2B%2B+%26+%C3%A9%2A%7E&")
+
+
+def test_whole_text_option(spark):
+    html = page(entry(title="A <span>B</span> C", date="<span>3 Jan</span> <b>2023</b>",
+                      abstract='<span class="abstract-full">Full <em>text</em> here</span>'))
+    df = pages_df(spark, [(1, "u", html, "k", 0, None)])
+    direct = X.extract_listings(df).first()
+    whole = X.extract_listings(df, text="all").first()
+    assert (direct.title, direct.year, direct.abstract) == ("A", 2024, "Full   here")
+    assert (whole.title, whole.year, whole.abstract) == ("A B C", 2023, "Full text here")
