@@ -1,0 +1,38 @@
+import os
+
+import pytest
+
+import corpus_pipeline
+from biblioscope.llm import queries
+
+
+@pytest.fixture(scope="module")
+def tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+def test_stages_narrow_the_documents_down(spark, tables):
+    docs = queries.documents(spark, tables)
+    ids = {r.doc_id for r in docs.select("doc_id").collect()}
+    for name, stage in corpus_pipeline.STAGES:
+        result = corpus_pipeline.materialize(stage(spark, docs, tables), "test-stage")
+        kept = {r.doc_id for r in result.select("doc_id").collect()}
+        assert kept and kept <= ids, name
+        if stage is not corpus_pipeline.encoded:
+            assert result.columns == docs.columns
+        docs, ids = result, kept
+    assert docs.filter("n_tokens = 0").count() == 0
+
+
+@pytest.mark.parametrize("query", [
+    queries.fingerprints, queries.without_line_copies, queries.languages, queries.similar_documents,
+    queries.shards, queries.toxicity_scores, queries.mixture, queries.tokens,
+])
+def test_one_row_for_every_document(spark, tables, query):
+    got = [r.doc_id for r in query(spark, tables).select("doc_id").collect()]
+    assert sorted(got) == sorted(r.doc_id for r in queries.documents(spark, tables).select("doc_id").collect())
+
+
+def test_every_query_vector_has_five_matches(spark, tables):
+    got = queries.nearest_vectors(spark, tables).groupBy("query_id").count().collect()
+    assert got and all(r["count"] == 5 for r in got)
