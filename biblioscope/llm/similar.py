@@ -31,6 +31,8 @@ THRESHOLD = 75
 GROUPINGS = 28
 #: N-grams that one comparison holds; larger groups are compared part by part.
 CELL_SHINGLES = 4_000_000
+#: Bytes of an n-gram's hash that a comparison gets, and rows that it reads at once.
+PACKED_BYTES, READ_ROWS = 5, 200
 #: Documents in a leaf, and nodes under an inner node.
 LEAF, FANOUT = 32, 8
 
@@ -78,6 +80,17 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
+def pack(shingles: np.ndarray) -> bytes:
+    """The high bytes of 64-bit hashes."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - PACKED_BYTES :].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    whole = np.zeros((len(packed) // PACKED_BYTES, 8), np.uint8)
+    whole[:, 8 - PACKED_BYTES :] = np.frombuffer(packed, np.uint8).reshape(-1, PACKED_BYTES)
+    return whole.view("<u8").ravel()
+
+
 class SignatureTree:
     """Documents of one group, ordered by set size, under nodes with joint bitmaps and size ranges.
 
@@ -163,7 +176,7 @@ def compare_cell(rows: list[dict]) -> dict[str, np.ndarray]:
     across = rows[0]["part"] != rows[0]["other_part"]
     earlier = [{g for g in row["groups"] if g < row["group"]} for row in rows]
     links, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    tree = SignatureTree([np.frombuffer(row["shingles"], np.uint64) for row in rows])
+    tree = SignatureTree([unpack(row["shingles"]) for row in rows])
     columns = {g: i for i, g in enumerate(sorted(set().union(*earlier)))}
     met = np.zeros((len(rows), len(columns)), np.float32)
     for i, groups in enumerate(earlier):
@@ -188,7 +201,7 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[dict] = []
     cell = None
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (row for low in range(0, batch.num_rows, READ_ROWS) for row in batch.slice(low, READ_ROWS).to_pylist()):
             own = (row["group"], row["part"], row["other_part"])
             if own != cell and held:
                 yield pa.record_batch(compare_cell(held))
@@ -202,7 +215,7 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def add_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_batches(batches):
         shingles, bounds = shingle_sets(texts)
-        sets = [x.tobytes() for x in np.split(shingles, bounds[1:-1])]
+        sets = [pack(x) for x in np.split(shingles, bounds[1:-1])]
         yield batch.drop_columns(["text"]).append_column("shingles", pa.array(sets, pa.binary()))
 
 
