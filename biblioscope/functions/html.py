@@ -16,6 +16,7 @@ and a truncated page keeps whatever was open when it ended.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input keygen link meta param source track wbr".split())
@@ -111,11 +112,15 @@ class _TreeBuilder(HTMLParser):
         self._text_open = False
 
 
+#: A tag that the end of a cut page leaves open.
+UNFINISHED_TAG = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
+
+
 def parse(html: str | None) -> Node:
     b = _TreeBuilder()
     if html:
         try:
-            b.feed(html)
+            b.feed(UNFINISHED_TAG.sub("", html))
             b.close()
         except Exception:  # malformed input keeps what was built so far
             pass

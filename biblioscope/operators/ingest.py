@@ -25,12 +25,13 @@ lost executor recomputes at most one round.
 from __future__ import annotations
 
 import datetime as _dt
+import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biblioscope.functions import sqltext as S
-from biblioscope.functions.joins import anti_join
+from biblioscope.functions.joins import anti_join, left_lookup
 from biblioscope.operators import quality as Q
 from biblioscope.sources.tables import checkpoint_root, materialize
 
@@ -73,7 +74,8 @@ def _chain_links(undecided: DataFrame) -> DataFrame:
              .agg(F.min("seq").alias("dmin"), F.count(F.lit(1)).alias("dn")))
     tstat = (undecided.filter(F.col("tkey").isNotNull()).groupBy("tkey")
              .agg(F.min("seq").alias("tmin"), F.count(F.lit(1)).alias("tn")))
-    linked = undecided.join(dstat, "dkey", "left").join(tstat, "tkey", "left")
+    linked = left_lookup(left_lookup(undecided, dstat.withColumnRenamed("dkey", "_dkey"), "dkey", "_dkey"),
+                         tstat.withColumnRenamed("tkey", "_tkey"), "tkey", "_tkey")
     dpar = F.when((F.col("dn") == 2) & (F.col("dmin") < F.col("seq")), F.col("dmin"))
     tpar = F.when((F.col("tn") == 2) & (F.col("tmin") < F.col("seq")), F.col("tmin"))
     blocked = (F.coalesce(F.col("dn") > 2, F.lit(False)) | F.coalesce(F.col("tn") > 2, F.lit(False))
@@ -82,7 +84,7 @@ def _chain_links(undecided: DataFrame) -> DataFrame:
                          blocked.alias("blk"))
 
 
-def _settle_chains(undecided: DataFrame, max_steps: int = 64) -> DataFrame:
+def _settle_chains(undecided: DataFrame) -> DataFrame:
     """seq, kept for every undecided item whose whole chain of earlier neighbours is a chain.
 
     With one earlier neighbour each, an item is kept exactly when its parent
@@ -96,7 +98,7 @@ def _settle_chains(undecided: DataFrame, max_steps: int = 64) -> DataFrame:
     state = materialize(links.select(
         "seq", "anc", F.when(F.col("anc").isNotNull(), 1).otherwise(0).alias("par"), "blk"),
         "first-wins-chains")
-    for _ in range(max_steps):
+    while True:
         active = F.col("anc").isNotNull() & ~F.col("blk")
         if state.filter(active).isEmpty():
             return state.filter(~F.col("blk")).select("seq", (F.col("par") == 0).alias("kept"))
@@ -108,10 +110,9 @@ def _settle_chains(undecided: DataFrame, max_steps: int = 64) -> DataFrame:
             F.when(active, (F.col("par") + F.col("_par")) % 2).otherwise(F.col("par")).alias("par"),
             (F.col("blk") | (active & F.col("_blk"))).alias("blk"))
         state = materialize(jumped, "first-wins-chains")
-    raise RuntimeError(f"pointer jumping did not finish in {max_steps} steps")
 
 
-def first_wins(items: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def first_wins(items: DataFrame) -> DataFrame:
     """Greedy first-wins selection over two keys.
 
     ``items`` has ``seq`` (unique), ``dkey`` and ``tkey`` (nullable keys).
@@ -127,7 +128,7 @@ def first_wins(items: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     base = materialize(items.select("seq", "dkey", "tkey"), "first-wins-keys")
     undecided = base.filter(F.col("dkey").isNotNull() | F.col("tkey").isNotNull())
     winners: list[DataFrame] = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in itertools.count(1):  # every round decides at least one item
         state = materialize(_round(undecided), "first-wins")
         winners.append(state.filter("won").select("seq"))
         if state.filter(~F.col("won")).isEmpty():
@@ -144,8 +145,6 @@ def first_wins(items: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             undecided = materialize(rest.select("seq", "dkey", "tkey"), "first-wins-rest")
             if undecided.isEmpty():
                 break
-    else:
-        raise RuntimeError(f"first-wins dedup did not settle in {max_rounds} rounds")
     kept = winners[0]
     for w in winners[1:]:
         kept = kept.unionByName(w)
@@ -162,9 +161,13 @@ def dedup_first_wins(raw: DataFrame) -> DataFrame:
 
 
 def store_keys(store: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct DOI and title keys of the store (only the key columns are read)."""
-    dois = store.select(F.col("doi").alias("dkey")).filter(F.col("dkey").isNotNull()).distinct()
-    titles = store.select(F.col("title").alias("tkey")).filter(F.col("tkey").isNotNull()).distinct()
+    """DOI and title keys of the store (only the key columns are read).
+
+    They aren't made distinct: an anti join doesn't need it, and an aggregate
+    before the join would keep Spark from splitting a hot key's partition.
+    """
+    dois = store.select(F.col("doi").alias("dkey")).filter(F.col("dkey").isNotNull())
+    titles = store.select(F.col("title").alias("tkey")).filter(F.col("tkey").isNotNull())
     return dois, titles
 
 

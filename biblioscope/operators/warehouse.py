@@ -10,9 +10,13 @@ not-null, reference and length rules a relational target would enforce.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biblioscope.functions.joins import left_lookup
 from biblioscope.operators.numbering import number_rows
 from biblioscope.operators.reports import analysis_base
 from biblioscope.sources.tables import materialize
@@ -195,22 +199,21 @@ def check_star(tables: dict[str, DataFrame]) -> DataFrame:
     for t, refs in FOREIGN_KEYS.items():
         if t not in tables or any(d not in tables for _, d in refs):
             continue
-        total = None
+        facts = tables[t]
         for col, dim in refs:
-            pk = PRIMARY_KEYS[dim][0]
-            keys = tables[dim].select(F.col(pk).alias(col)).filter(F.col(col).isNotNull()).distinct()
-            missing = tables[t].filter(F.col(col).isNotNull()).select(col).join(keys, col, "left_anti")
-            c = missing.agg(F.count(F.lit(1)).alias("n"))
-            total = c if total is None else total.unionByName(c)
-        add(t, "foreign_key", total.agg(F.sum("n").cast("bigint").alias("violations")))
+            known = tables[dim].select(F.col(PRIMARY_KEYS[dim][0]).alias(f"_{col}"))
+            known = known.filter(F.col(f"_{col}").isNotNull()).distinct()
+            facts = left_lookup(facts, known, col, f"_{col}")
+        bad = reduce(or_, (F.col(col).isNotNull() & F.col(f"_{col}").isNull() for col, _ in refs))
+        add(t, "foreign_key", facts.agg(F.count_if(bad).cast("bigint").alias("violations")))
     for t, limits in LENGTH_LIMITS.items():
         if t in tables:
-            over = F.lit(0)
+            over = F.lit(False)
             for c, lim in limits.items():
                 if c not in tables[t].columns:
                     continue
-                over = over + F.when(F.length(c) > lim, 1).otherwise(0)
-            add(t, "length", tables[t].agg(F.coalesce(F.sum(over), F.lit(0)).cast("bigint").alias("violations")))
+                over = over | F.coalesce(F.length(c) > lim, F.lit(False))
+            add(t, "length", tables[t].agg(F.count_if(over).cast("bigint").alias("violations")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -364,11 +364,16 @@ def check_star(spark, root):
     return warehouse.check_star(warehouse.build_star(_pubs(spark, root), with_quality=True))
 
 
-def star_summary(spark, root):
+def star_summary(spark, root, by=None):
     rows = _rows(spark, root)
     tables = warehouse.core_dims(rows)
     tables["f_publications"] = warehouse.fact_publications(rows, tables, quality=True)
-    return warehouse.star_summary(tables)
+    return warehouse.star_summary(tables, by)
+
+
+def star_summary_by_country_keyword(spark, root):
+    """Publications, citations and mean impact factor by country and search keyword."""
+    return star_summary(spark, root, ["pays", "mot_cle"])
 
 
 def load_warehouse(spark, root):
@@ -390,8 +395,9 @@ def pages_to_warehouse(spark, root):
 
 
 def read_item_exports(spark, root):
-    lines = read_table(spark, root, "item_exports")
-    return io.parse_export_lines(lines)
+    """Parsed export lines; the items and the rejected lines are written apart."""
+    out = scratch_dir(spark, "exports")
+    return jobs.read_exports(read_table(spark, root, "item_exports"), f"{out}/items", f"{out}/rejects")
 
 
 # ---------------------------------------------------------------- approximate

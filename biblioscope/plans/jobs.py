@@ -20,57 +20,46 @@ from pyspark.sql import functions as F
 from biblioscope import schema
 from biblioscope.operators import enrich, extract, ingest, reports, warehouse
 from biblioscope.sources import io
+from biblioscope.sources.commits import content_digest, find_commit
 from biblioscope.sources.tables import hadoop_fs, materialize, write_marker
 
 
 # ---------------------------------------------------------------- reports
 
-BOUNDED_ORDER = {
-    "publications_by_year": ["year"],
-    "publications_by_country": ["count", "country"],
-    "publications_by_keyword": ["count", "keyword"],
-    "publications_by_city": ["count", "city", "country"],
-    "top_keywords": ["count", "word"],
-    "country_keyword_matrix": ["count", "country", "keyword"],
-    "temporal_evolution": ["year", "keyword"],
-    "quartiles_distribution": ["quartile"],
-    "top_authors": ["publications", "author"],
-    "top_laboratories": ["publications", "laboratory"],
-}
-DESCENDING = {"count", "publications"}
-
-
-def _order_cols(names: list[str]):
-    return [F.col(n).desc() if n in DESCENDING else F.col(n).asc_nulls_last() for n in names]
+def new_version(target: str) -> str:
+    """A folder for one run's output; names sort by time."""
+    stamp = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return f"{target.rstrip('/')}/version={stamp}"
 
 
 def run_reports(store: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Compute every dashboard report from one scan of the store and write them.
+    """Compute every dashboard report from one run over the store and write them.
 
-    The analysis base is persisted once and every report reads it.  Bounded
+    Each run writes a new version folder under ``out_dir`` (see ``latest_version``).
+    The columns of the reports are persisted once, and every report reads them.  Bounded
     reports are written as one JSON array file each; the full export
     (``global_data.json``) is unbounded, so it is a folder of JSON-lines parts
-    written in parallel.  A ``_SUCCESS`` marker in ``out_dir`` is written last.
+    written in parallel.  A ``_SUCCESS`` marker in the version folder is written last.
     Returns (files summary, global_stats, row_counts).
     """
     spark = store.sparkSession
-    needed = sorted(set(reports.ANALYSIS_COLUMNS) | {"abstract", "doi", "url"})
-    scan = store.select(*needed)
-    base = reports.analysis_base(scan, needed).persist(StorageLevel.MEMORY_AND_DISK)
+    version = new_version(out_dir)
+    exported = sorted(set(reports.ANALYSIS_COLUMNS) | {"abstract", "doi", "url"})
+    base = reports.analysis_base(store, sorted(reports.ANALYSIS_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary_rows = []
         for name, fn in reports.WRITTEN_REPORTS.items():
-            n = io.write_json_array(fn(base), f"{out_dir}/{name}.json", _order_cols(BOUNDED_ORDER[name]))
+            n = io.write_json_array(fn(base), f"{version}/{name}.json")
             summary_rows.append((name, n))
-        io.export_json_lines(reports.global_export(base), f"{out_dir}/global_data.json")
+        io.export_json_lines(reports.global_export(reports.analysis_base(store, exported)), f"{version}/global_data.json")
         analysed = base.count()
         summary_rows.append(("global_data", analysed))
         # one-row results are taken before the cache is released
         stats_row = reports.global_stats(base).first()
-        loaded = scan.count()
+        loaded = store.count()
     finally:
         base.unpersist()
-    write_marker(spark, f"{out_dir}/{io.COMMITTED}")
+    write_marker(spark, f"{version}/{io.COMMITTED}")
     summary_df = spark.createDataFrame(summary_rows, "report string, rows bigint")
     stats_df = spark.createDataFrame([stats_row], "total bigint, avg_citations double, min_year int, max_year int")
     counts_df = spark.createDataFrame([(loaded, analysed)], "loaded bigint, analysed bigint")
@@ -79,19 +68,21 @@ def run_reports(store: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, D
 
 # ---------------------------------------------------------------- ingest
 
-def ingest_batch(raw: DataFrame, store_dir: str, batch_id: int, spider_name: str = "arxiv",
+def ingest_batch(raw: DataFrame, store_dir: str, batch_id: int | str, spider_name: str = "arxiv",
                  at: _dt.datetime | None = None) -> DataFrame:
     """Label a raw batch against the store and append its inserted items.
 
-    The store is read only up to the previous batch, so a replay of the same
-    batch id reaches the same labels, and ``append_publications`` skips a
-    batch that is already committed.  The labelled batch is written once and
+    A new batch is compared with everything committed so far, whatever its id.
+    A replay is compared with what the batch met the first time, so it reaches
+    the same labels and appends nothing.  Other content under a used id is an
+    error.  The labelled batch is written once and
     both the append and the returned outcomes read it.
     """
     spark = raw.sparkSession
-    store = io.read_store(spark, store_dir, before_batch=batch_id)
+    digest = content_digest(raw)
+    store = io.read_store(spark, store_dir, before=find_commit(spark, store_dir, batch_id, digest))
     labelled = materialize(ingest.label_batch(ingest.prepare_batch(raw), store), "ingest-labels")
-    io.append_publications(ingest.inserted_records(labelled, spider_name, at), store_dir, batch_id)
+    io.append_publications(ingest.inserted_records(labelled, spider_name, at), store_dir, batch_id, digest)
     return labelled.select("seq", "outcome", "reason", "title", "doi")
 
 
@@ -106,7 +97,8 @@ def crawl_to_store(pages: DataFrame, store_dir: str, institutions: DataFrame, ba
     row by the equal-weight hash draw on their DOI.
     """
     spark = pages.sparkSession
-    store = io.read_store(spark, store_dir, before_batch=batch_id)
+    digest = content_digest(pages)
+    store = io.read_store(spark, store_dir, before=find_commit(spark, store_dir, batch_id, digest))
     items = extract.extract_listings(pages)
     from biblioscope.operators.numbering import number_rows
     numbered = number_rows(items, ["fetched_at", "page_id", "position"], "_n")
@@ -124,7 +116,7 @@ def crawl_to_store(pages: DataFrame, store_dir: str, institutions: DataFrame, ba
     for c in loc_cols:
         result = result.withColumn(c, F.col(f"_{c}")).drop(f"_{c}")
     result = materialize(result, "crawl-labels")
-    io.append_publications(ingest.inserted_records(result, spider_name), store_dir, batch_id)
+    io.append_publications(ingest.inserted_records(result, spider_name), store_dir, batch_id, digest)
     return result
 
 
@@ -144,6 +136,13 @@ def read_exports(lines: DataFrame, items_out: str, rejects_out: str) -> DataFram
 
 # ---------------------------------------------------------------- warehouse
 
+def _refuse_broken(checks: DataFrame) -> None:
+    """Stop a load whose keys don't hold; values that are too long may pass."""
+    broken = checks.filter("violations > 0 and rule <> 'length'").collect()
+    if broken:
+        raise ValueError("warehouse not published: " + ", ".join(f"{r.table} {r.rule} {r.violations}" for r in broken))
+
+
 def load_warehouse(store: DataFrame, target: str, with_quality: bool = True,
                    jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """Full refresh of the star schema; returns table, rows, violations.
@@ -161,11 +160,11 @@ def load_warehouse(store: DataFrame, target: str, with_quality: bool = True,
     tables = warehouse.build_star(store, with_quality=with_quality, write_facts=bool(jdbc_url))
     order = ["d_temps", "d_geographie", "d_sujet", "d_source", "d_auteurs",
              "f_publications", "f_publications_auteurs"]
-    stamp = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    version = f"{target.rstrip('/')}/version={stamp}"
+    version = new_version(target)
     written = {}
     if jdbc_url:
         checks = materialize(warehouse.check_star(tables), "warehouse-checks")
+        _refuse_broken(checks)
         for name in order:
             if name in tables:
                 tables[name].write.mode("overwrite").jdbc(jdbc_url, name, properties=jdbc_properties or {})
@@ -176,6 +175,7 @@ def load_warehouse(store: DataFrame, target: str, with_quality: bool = True,
                 tables[name].write.parquet(f"{version}/{name}")
                 written[name] = spark.read.parquet(f"{version}/{name}")
         checks = materialize(warehouse.check_star(written), "warehouse-checks")
+        _refuse_broken(checks)
         write_marker(spark, f"{version}/{io.COMMITTED}")
     totals = checks.groupBy("table").agg(F.sum("violations").cast("bigint").alias("violations"))
     parts = []
@@ -190,7 +190,7 @@ def load_warehouse(store: DataFrame, target: str, with_quality: bool = True,
         "table", "rows", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
 
 
-def latest_warehouse(spark: SparkSession, target: str) -> str | None:
+def latest_version(spark: SparkSession, target: str) -> str | None:
     """The newest published version folder under ``target``."""
     fs, p = hadoop_fs(spark, target)
     best = None

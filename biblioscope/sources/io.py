@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblioscope import schema
-from biblioscope.sources.tables import hadoop_fs, path_exists, scratch_dir
+from biblioscope.sources.commits import Commit, attempt_path, commits, content_digest, write_batch
+from biblioscope.sources.tables import hadoop_fs, path_exists
 
 COMMITTED = "_SUCCESS"
 
@@ -64,7 +65,8 @@ def _loose_text(v: Column, path: str, zero_is_null: bool = False) -> Column:
     s = F.try_variant_get(x, "$", "string")
     is_num = t.startswith("BIGINT") | t.startswith("DECIMAL") | t.startswith("DOUBLE") \
         | t.startswith("INT") | t.startswith("FLOAT") | t.startswith("SMALLINT") | t.startswith("TINYINT")
-    num = F.regexp_replace(F.regexp_replace(s, r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")
+    plain = F.when(s.contains("E"), F.coalesce(F.try_variant_get(x, "$", "double").try_cast("decimal(38,18)").cast("string"), s)).otherwise(s)
+    num = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")
     num_val = F.try_variant_get(x, "$", "double")
     out = F.when(t == "STRING", s).when(is_num, num)
     if zero_is_null:
@@ -74,8 +76,10 @@ def _loose_text(v: Column, path: str, zero_is_null: bool = False) -> Column:
 
 def parse_export_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """One row per export line: status 'ok' with loosely typed fields, or 'reject'."""
-    v = F.try_parse_json(F.col("line"))
-    parsed = lines.select("file", "line_no", v.alias("v"), *(["line"] if keep_line else []))
+    # within brackets, text after the first object makes the line invalid or a second element
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
+    parsed = lines.select("file", "line_no", whole.alias("whole"), *(["line"] if keep_line else []))
+    parsed = parsed.withColumn("v", F.when(_field(F.col("whole"), "$[1]").isNull(), _field(F.col("whole"), "$[0]"))).drop("whole")
     ok = F.col("v").isNotNull() & _vtype(F.col("v")).startswith("OBJECT")
     vv = F.col("v")
     authors_v = _field(vv, "$.authors")
@@ -132,53 +136,35 @@ def read_item_exports(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- store writes
 
-def store_batch_path(store: str, batch_id: int | str) -> str:
-    return f"{store.rstrip('/')}/batch_id={batch_id}"
-
-
-def append_publications(records: DataFrame, store: str, batch_id: int | str) -> bool:
+def append_publications(records: DataFrame, store: str, batch_id: int | str, digest: str | None = None) -> bool:
     """Append one batch of records to the store; a replayed batch id adds nothing.
 
-    Each batch has its own folder, partitioned by year and sorted by keyword
-    within files, written with Spark's commit protocol.  Files appear only
-    when the job commits (with its ``_SUCCESS`` marker), so a batch whose
-    folder is committed is skipped, and a failed attempt leaves nothing that
-    readers would see.  Existing files are never rewritten.  Returns whether
-    the batch was written now.
+    Files are laid out by year and sorted by keyword; a year with many records
+    is spread over several files.  Existing files are never rewritten, and an
+    interrupted attempt leaves nothing that readers would see.  ``digest`` tells
+    a replay from other content under a used id, which is an error; by default it
+    is that of the records.  Returns whether the batch was written now.
     """
-    spark = records.sparkSession
-    target = store_batch_path(store, batch_id)
-    if path_exists(spark, f"{target}/{COMMITTED}"):
-        return False
-    (conform(records, schema.STORE)
-     .repartition("year").sortWithinPartitions("keyword")
-     .write.mode("append").partitionBy("year").parquet(target))
-    return True
+    rows = conform(records, schema.STORE)
+    laid_out = rows.hint("rebalance", "year").sortWithinPartitions("year", "keyword")
+    return write_batch(laid_out, store, batch_id, content_digest(rows) if digest is None else digest, "year")
 
 
-def read_store(spark: SparkSession, store: str, before_batch: int | None = None) -> DataFrame:
+def read_store(spark: SparkSession, store: str, before: Commit | None = None) -> DataFrame:
     """All committed batches of a store folder, with the store schema.
 
-    ``before_batch`` limits the read to earlier batches (partition pruning on
-    ``batch_id``), which lets a replayed batch compare only with its history.
+    ``before`` limits the read to batches committed earlier, which lets a
+    replayed batch compare with the history that it met the first time.
     """
-    fs, p = hadoop_fs(spark, store)
-    committed = []
-    for st in (fs.listStatus(p) if fs.exists(p) else []):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMITTED)):
-            bid = name.split("=", 1)[1]
-            if before_batch is None or int(bid) < before_batch:
-                committed.append(st.getPath().toString())
-    if not committed:
+    seen = [attempt_path(store, c) for c in commits(spark, store) if before is None or c.number < before.number]
+    if not seen:
         return spark.createDataFrame([], schema.STORE)
-    df = spark.read.schema(schema.STORE).option("basePath", store).parquet(*committed)
-    return conform(df, schema.STORE)
+    return conform(spark.read.schema(schema.STORE).option("basePath", store).parquet(*seen), schema.STORE)
 
 
 def seed_store(publications: DataFrame, store: str) -> None:
-    """Start a store folder from an existing publications table (batch 0)."""
-    append_publications(publications, store, 0)
+    """Start a store folder from an existing publications table."""
+    append_publications(publications, store, "seed")
 
 
 # ---------------------------------------------------------------- JSON sinks
@@ -188,30 +174,19 @@ def json_objects(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
 
 
-def write_json_array(df: DataFrame, path: str, order: list[Column]) -> int:
-    """Write a bounded, ordered result as one JSON array file at ``path``; return its row count.
+def write_json_array(df: DataFrame, path: str) -> int:
+    """Write a bounded, ordered result as one JSON array file at ``path``, in its own order; return its row count.
 
-    For bounded results only (reports with a limit or one row per group of a
-    small domain): the rows are gathered into one document by Spark, computed
-    once and materialized, written by a single task, and the part file is
-    moved into place.
+    For bounded results only: reports with a limit, or with one row per group
+    of a small domain.  Their rows pass through the session's own process.
     """
-    from pyspark.sql import Window
     spark = df.sparkSession
-    # a window without partitions is fine here: the result is bounded
-    objs = df.select(F.row_number().over(Window.orderBy(*order)).alias("_o"), json_objects(df).alias("_j"))
-    doc = objs.agg(F.sort_array(F.collect_list(F.struct("_o", "_j"))).alias("a")).select(
-        F.concat(F.lit("["), F.array_join(F.transform("a", lambda x: x["_j"]), ",\n"), F.lit("]")).alias("value"),
-        F.size("a").alias("n"))
-    from biblioscope.sources.tables import materialize
-    doc = materialize(doc, "json-array")
-    tmp = path + "._parts"
-    doc.select("value").coalesce(1).write.text(tmp)
-    fs, p = hadoop_fs(spark, tmp)
-    parts = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")]
-    fs.rename(parts[0], spark._jvm.org.apache.hadoop.fs.Path(path))
-    fs.delete(p, True)  # the temporary folder made just above
-    return int(doc.select("n").first()[0])
+    rows = [row[0] for row in df.select(json_objects(df)).collect()]
+    fs, target = hadoop_fs(spark, path)
+    out = fs.create(target, False)
+    out.write(bytearray("[" + ",\n".join(rows) + "]", "utf-8"))
+    out.close()
+    return len(rows)
 
 
 def read_records_json(spark: SparkSession, path: str, declared) -> DataFrame:
@@ -241,6 +216,3 @@ def inspect_store(store: DataFrame) -> DataFrame:
         "documents", F.col("f.seq").alias("first_seq"), F.col("f.title").alias("first_title"),
         F.col("f.doi").alias("first_doi"))
 
-
-def new_output_dir(spark: SparkSession, purpose: str) -> str:
-    return scratch_dir(spark, purpose)

@@ -27,37 +27,19 @@ folder is never written again, so a replayed micro-batch writes nothing twice.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblioscope import schema
 from biblioscope.operators import extract, reports
 from biblioscope.plans import jobs
-from biblioscope.sources import io
-from biblioscope.sources.tables import hadoop_fs, path_exists
+from biblioscope.sources.commits import attempt_path, commits, write_batch
 
 
 def _committed_batches(spark: SparkSession, root: str) -> list[str]:
-    if not path_exists(spark, root):
-        return []
-    fs, p = hadoop_fs(spark, root)
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(
-                spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), io.COMMITTED)):
-            out.append((int(name.split("=", 1)[1]), st.getPath().toString()))
-    return [path for _, path in sorted(out)]
-
-
-def _write_once(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
-    target = f"{root}/batch_id={batch_id}"
-    if path_exists(df.sparkSession, f"{target}/{io.COMMITTED}"):
-        return
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(target)
+    return [attempt_path(root, commit) for commit in commits(spark, root)]
 
 
 def _run(stream_writer, checkpoint: str, once: bool = True):
@@ -75,18 +57,18 @@ def ingest_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
                   max_files_per_trigger: int = 1, spider_name: str = "arxiv", once: bool = True):
     """Ingest raw items arriving as Parquet files under ``source`` into ``store``.
 
-    Micro-batch ``n`` becomes store batch ``n + 1`` (batch 0 holds the initial
-    store).  Outcomes per micro-batch go to ``outcomes/batch_id=<n+1>``.
+    A micro-batch's store id joins its number with a hash of the checkpoint
+    folder, so it never meets the id of a submitted batch or another stream.
     """
     raw = (spark.readStream.schema(schema.RAW_ITEM)
            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
+    name = f"stream-{zlib.crc32(checkpoint.encode()):08x}"
+
     def each(batch: DataFrame, epoch_id: int) -> None:
-        bid = epoch_id + 1
-        if path_exists(spark, f"{outcomes}/batch_id={bid}/{io.COMMITTED}"):
-            return
+        bid = f"{name}-{epoch_id}"
         out = jobs.ingest_batch(batch, store, bid, spider_name)
-        _write_once(out, outcomes, bid)
+        write_batch(out, outcomes, bid)
 
     return _run(raw.writeStream.foreachBatch(each), checkpoint, once)
 
@@ -109,13 +91,11 @@ def stream_extract_listings(spark: SparkSession, source: str, checkpoint: str, o
              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        if path_exists(spark, f"{out}/entries/batch_id={epoch_id}/{io.COMMITTED}"):
-            return
         parsed = extract.parse_pages(batch, extract.MAX_OFFSET)
         yields = parsed.select("page_id", "keyword", "offset", "valid")
         items = extract.stamp_listing_source(extract.valid_items(parsed)).select(*extract.ITEM_COLUMNS, "offset")
-        _write_once(yields, f"{out}/pages", epoch_id)
-        _write_once(items, f"{out}/entries", epoch_id)
+        write_batch(yields, f"{out}/pages", epoch_id)
+        write_batch(items, f"{out}/entries", epoch_id)
 
     return _run(pages.writeStream.foreachBatch(each), checkpoint, once)
 
@@ -125,7 +105,7 @@ def listing_items(spark: SparkSession, out: str) -> DataFrame:
     page_paths = _committed_batches(spark, f"{out}/pages")
     entry_paths = [p for p in _committed_batches(spark, f"{out}/entries")]
     if not page_paths or not entry_paths:
-        return spark.createDataFrame([], "page_id bigint")
+        return extract.extract_listings(spark.createDataFrame([], schema.LISTING_PAGE))
     pages = spark.read.parquet(*page_paths)
     entries = spark.read.parquet(*entry_paths)
     stop = pages.filter(F.col("valid") == 0).groupBy("keyword").agg(F.min("offset").alias("stop_offset"))
@@ -146,7 +126,7 @@ def stream_publications_by_year(spark: SparkSession, source: str, checkpoint: st
                    F.count("citations").alias("citation_n")))
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        _write_once(batch, out, epoch_id)
+        write_batch(batch, out, epoch_id)
 
     return _run(totals.writeStream.outputMode("complete").foreachBatch(each), checkpoint, once)
 

@@ -109,6 +109,10 @@ def test_export_round_trip(spark, sf001):
 def test_run_reports_files(spark, sf001):
     out = scratch_dir(spark, "test-reports")
     summary, stats, counts = jobs.run_reports(read_table(spark, sf001, "publications"), out)
+    first = jobs.latest_version(spark, out)
+    jobs.run_reports(read_table(spark, sf001, "publications"), out)
+    out = jobs.latest_version(spark, out)
+    assert out > first
     rows = {r.report: r.rows for r in summary.collect()}
     assert len(rows) == 11 and rows["global_data"] == counts.first().analysed
     import json
@@ -166,8 +170,7 @@ def test_crawl_coverage_matches_parts(spark, sf001):
 def test_json_array_round_trip(spark, sf001):
     out = scratch_dir(spark, "test-array")
     report = catalog.top_authors(spark, sf001)
-    io.write_json_array(report, f"{out}/top_authors.json", [F.col("publications").desc(),
-                                                             F.col("author").asc_nulls_last()])
+    io.write_json_array(report, f"{out}/top_authors.json")
     back = io.read_records_json(spark, f"{out}/top_authors.json", report.schema)
     assert back.collect() == report.collect()
     import pytest
