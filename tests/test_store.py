@@ -45,7 +45,7 @@ def test_leftovers_of_an_interrupted_attempt_are_not_read(spark, sf001, store):
 def test_files_are_sorted_and_a_large_year_has_several(spark, sf001, store):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     try:
-        io.append_publications(read_table(spark, sf001, "publications").withColumn("year", F.lit(2020)), store, "large")
+        io.append_publications(read_table(spark, sf001, "publications").withColumn("year", F.lit(2020)).repartition(8), store, "large")
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     files = [x.removeprefix("file:") for x in io.read_store(spark, store).inputFiles()]
