@@ -33,6 +33,8 @@ GROUPINGS = 28
 CELL_SHINGLES = 4_000_000
 #: Bytes of an n-gram's hash that a comparison gets, and rows that it reads at once.
 PACKED_BYTES, READ_ROWS = 5, 200
+#: Bits of the filter that keeps texts without candidates out of the shuffle: 16 MB, whatever the number of documents.
+FILTER_BITS = 1 << 27
 #: Documents in a leaf, and nodes under an inner node.
 LEAF, FANOUT = 32, 8
 
@@ -219,6 +221,20 @@ def add_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns(["text"]).append_column("shingles", pa.array(sets, pa.binary()))
 
 
+def drop_most_others(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`docs` without most of those whose doc_id isn't in `wanted`, and without a shuffle.
+
+    Every wanted doc_id sets one bit, by its hash, in a bitmap of fixed size that all tasks get.
+    Others whose bit is set too stay, so a join with `wanted` has to follow.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bitmaps = wanted.groupBy(F.bitmap_bucket_number(place).alias("_page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return docs.join(F.broadcast(bitmaps), (F.bitmap_bucket_number(place) == F.col("_page")) & is_set, "left_semi")
+
+
 def join_similar(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id and n_links.
 
@@ -243,7 +259,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
         .join(classes.select("doc_id", "n_shingles", "copies"), "doc_id"), "meetings")
 
     # A large group's parts are compared two by two.
-    met = known.join(meetings, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
+    met = drop_most_others(known, meetings).join(meetings, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
         add_sets, "doc_id long, meetings array<struct<group:long,parts:int>>, n_shingles long, copies long, shingles binary")
     own_part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     cells = (met.select("doc_id", "copies", "shingles", F.col("meetings.group").alias("groups"), F.explode("meetings").alias("m"))

@@ -74,3 +74,10 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 60)] + [(59, 300), (400, 400)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 100 for i in range(100, 161)}, **{i: 5 for i in [*range(5, 60), 300]}}
+
+
+def test_filter_keeps_all_wanted_and_few_others(spark):
+    docs = spark.range(-1000, 30000).selectExpr("id as doc_id", "'x' as text").union(spark.sql("select null, 'x'"))
+    wanted = {x for x in range(-1000, 30000) if x % 7 == 0}
+    got = {r.doc_id for r in similar.drop_most_others(docs, spark.createDataFrame([(x,) for x in wanted], "doc_id long")).collect()}
+    assert wanted <= got and len(got) < len(wanted) + 100
