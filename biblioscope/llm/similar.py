@@ -37,6 +37,8 @@ PACKED_BYTES, READ_ROWS = 5, 200
 FILTER_BITS = 1 << 27
 #: Documents in a leaf, and nodes under an inner node.
 LEAF, FANOUT = 32, 8
+#: Bytes of each bitmap that are compared at once.
+BLOCK_BYTES = 1 << 14
 
 _rng = np.random.Generator(np.random.PCG64(75))
 _PLACES = _rng.integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,19 +107,19 @@ class SignatureTree:
         self.order = np.argsort(sizes, kind="stable")
         self.sizes = sizes[self.order]
         tokens, which, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        column = np.cumsum(counts > 1) - 1
-        owner = np.repeat(np.arange(len(sets)), sizes)
-        place = np.empty(len(sets), np.int64)
+        column = np.cumsum(counts > 1, dtype=np.int32) - 1
+        owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+        place = np.empty(len(sets), np.int32)
         place[self.order] = np.arange(len(sets))
         shared = counts[which] > 1
-        self.width = int((counts > 1).sum())
+        width = int((counts > 1).sum())
         self.leaves = []
         row, bit = place[owner[shared]], column[which[shared]]
         by_row = np.argsort(row, kind="stable")
         row, bit = row[by_row], bit[by_row]
         for first in range(0, len(sets), LEAF):
             a, b = np.searchsorted(row, [first, first + LEAF])
-            bits = np.zeros((min(LEAF, len(sets) - first), self.width), bool)
+            bits = np.zeros((min(LEAF, len(sets) - first), width), bool)
             bits[row[a:b] - first, bit[a:b]] = True
             self.leaves.append(np.packbits(bits, axis=1))
         #: Levels of nodes from the leaves up: (joint bitmaps, smallest size, largest size).
@@ -149,22 +151,23 @@ class SignatureTree:
         overlap = min(int(np.bitwise_count(joint[a] & joint[b]).sum()), high[a], high[b])
         return (100 + THRESHOLD) * overlap >= THRESHOLD * (low[a] + low[b])
 
+    def _overlaps(self, a: int, b: int) -> np.ndarray:
+        """Common n-grams of each document in leaf a with each in leaf b."""
+        common = np.zeros((len(self.leaves[a]), len(self.leaves[b])), np.int64)
+        for low in range(0, self.leaves[a].shape[1], BLOCK_BYTES):
+            left, right = (np.unpackbits(self.leaves[x][:, low : low + BLOCK_BYTES], axis=1).astype(np.float32) for x in (a, b))
+            common += np.rint(left @ right.T).astype(np.int64)
+        return common
+
     def links(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Linked pairs, as documents x, documents y and the matrix of their links; each pair comes once."""
-        loose: dict[int, np.ndarray] = {}
         for a, b in self.leaf_pairs():
-            for leaf in (a, b):
-                if leaf not in loose:
-                    if len(loose) > 64:
-                        loose.clear()
-                    loose[leaf] = np.unpackbits(self.leaves[leaf], axis=1, count=self.width).astype(np.float32)
-            left, right = (loose[x] if x in loose else np.unpackbits(self.leaves[x], axis=1, count=self.width).astype(np.float32) for x in (a, b))
-            sizes = self.sizes[a * LEAF : a * LEAF + len(left), None] + self.sizes[b * LEAF : b * LEAF + len(right)]
-            linked = (100 + THRESHOLD) * np.rint(left @ right.T).astype(np.int64) >= THRESHOLD * sizes
+            sizes = self.sizes[a * LEAF : (a + 1) * LEAF, None] + self.sizes[b * LEAF : (b + 1) * LEAF]
+            linked = (100 + THRESHOLD) * self._overlaps(a, b) >= THRESHOLD * sizes
             if a == b:
                 linked = np.triu(linked, 1)
             if linked.any():
-                yield self.order[a * LEAF : a * LEAF + len(left)], self.order[b * LEAF : b * LEAF + len(right)], linked
+                yield self.order[a * LEAF : (a + 1) * LEAF], self.order[b * LEAF : (b + 1) * LEAF], linked
 
 
 def compare_cell(rows: list[dict]) -> dict[str, np.ndarray]:
@@ -253,7 +256,9 @@ def join_similar(docs: DataFrame) -> DataFrame:
     keyed = classes.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     members = [F.count("*").alias("members"), F.bit_xor("doc_id").alias("x"), F.bit_xor(F.xxhash64("doc_id")).alias("y"), F.sum("n_shingles").alias("held")]
     groups = keyed.groupBy("key").agg(*members).filter("members > 1").groupBy("members", "x", "y").agg(F.min("key").alias("group"), F.first("held").alias("held"))
-    groups = materialize(groups.select("group", F.ceil(F.col("held") / CELL_SHINGLES).cast("int").alias("parts")), "groups")
+    # Two parts are held at once.
+    parts = F.when(F.col("held") <= CELL_SHINGLES, 1).otherwise(F.ceil(2 * F.col("held") / CELL_SHINGLES)).cast("int")
+    groups = materialize(groups.select("group", parts.alias("parts")), "groups")
     meetings = materialize(
         keyed.join(groups, F.col("key") == F.col("group")).groupBy("doc_id").agg(F.collect_list(F.struct("group", "parts")).alias("meetings"))
         .join(classes.select("doc_id", "n_shingles", "copies"), "doc_id"), "meetings")
