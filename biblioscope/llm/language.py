@@ -26,8 +26,10 @@ ORDER = 4
 #: Expected characters per language that the models are fitted to, and those that calibrate them.
 FITTED_CHARS = 1_500_000
 CALIBRATION_CHARS = 500_000
-#: Beyond the calibration texts' own spread, how far a text may lie from its language.
-TOLERANCE = 3.0
+#: Share of a language's calibration texts that gives their spread; the odd ones above it don't count.
+SPREAD_SHARE = 0.95
+#: How far a text may lie from its language, as a multiple of that spread.
+TOLERANCE = 15.0
 #: Length from which more text doesn't narrow the expected spread.
 SETTLED_CHARS = 400
 UNDETERMINED = "und"
@@ -167,15 +169,19 @@ def fit_models(grams: dict[str, tuple[np.ndarray, np.ndarray]], order: int = ORD
 
 
 def calibrate(models: LanguageModels, truth: np.ndarray, entropies: np.ndarray, sizes: np.ndarray) -> None:
-    """Set what texts of each language look like, and how sure a lead in cross-entropy makes."""
+    """Set what texts of each language look like, and how sure a lead in cross-entropy makes.
+
+    Texts that fit another language better may be mislabelled, so they don't widen a language's limit.
+    """
     right = np.searchsorted(models.languages, truth)
     own = entropies[np.arange(len(right)), right]
     models.expected, models.limits = np.full(len(models.languages), np.inf), np.full(len(models.languages), np.inf)
-    for column in np.unique(right):
-        mine = right == column
+    fits = entropies.argmin(axis=1) == right
+    for column in np.unique(right[fits]):
+        mine = fits & (right == column)
         models.expected[column] = np.median(own[mine])
         surplus = (own[mine] - models.expected[column]) * np.sqrt(np.minimum(sizes[mine], SETTLED_CHARS))
-        models.limits[column] = max(surplus.max() * TOLERANCE, 1.0)
+        models.limits[column] = max(np.quantile(surplus, SPREAD_SHARE, method="lower") * TOLERANCE, 1.0)
     trials = 2.0 ** np.arange(-2, 8)
     losses = [-np.log(confidences(entropies, sizes, trial)[np.arange(len(right)), right] + 1e-9).mean() for trial in trials]
     models.sharpness = float(trials[int(np.argmin(losses))])

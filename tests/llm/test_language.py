@@ -67,6 +67,17 @@ def test_foreign_text_is_rejected(spark, rows):
     assert got == {1: True, 2: False}
 
 
+def test_odd_calibration_texts_do_not_widen_the_limit():
+    # Made-up cross-entropies under "aa" and "bb": 200 texts of "aa", two of "bb" labelled "aa", and one in neither language.
+    rng = np.random.default_rng(3)
+    usual = np.stack([rng.normal(1.3, 0.05, 200), rng.normal(3.2, 0.05, 200)], axis=1)
+    entropies = np.concatenate([usual, [[3.2, 1.3], [3.1, 1.3], [4.3, 4.6]]])
+    models = language.LanguageModels(["aa", "bb"], [], [], [], [], np.zeros(2))
+    language.calibrate(models, np.array(["aa"] * len(entropies)), entropies, np.full(len(entropies), 400))
+    surplus = (entropies[:, 0] - models.expected[0]) * 20
+    assert surplus[:200].max() < models.limits[0] < surplus[200:].min()
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert language.predict_languages(docs).count() == 0
