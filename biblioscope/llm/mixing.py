@@ -5,7 +5,8 @@ A source fills as many slots of the mix as its target asks for.  Every slot draw
 an output shard, so the shards' counts of each source are multinomial, and takes
 the block that a pseudorandom permutation of the source's blocks has at its
 place: no block comes twice before all have come once.  Slots and documents meet
-by block index.
+by block index.  What a document gives to the mix is a list of pieces, each with
+its shard and slot, so the shards can be put together from them.
 """
 
 from __future__ import annotations
@@ -77,33 +78,44 @@ def lay_out(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def taken_pieces(placed: DataFrame, slots: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """What the mix takes of each document: row_key, start, doc_id, pass, shard, from_word and n_words."""
+    """What the mix takes of each document: row_key, start and pieces, in the order of passes and words.
+
+    A piece has pass, from_word, n_words, slot, shard and slot_word, its place among the slot's words.
+    """
     blocks = placed.filter("size > 0").withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
     origin = F.col("block") * block_words
     low = F.greatest(F.col("start"), origin)
     high = F.least(F.col("start") + F.col("size"), origin + F.col("words"))
-    return blocks.join(slots, ["source_no", "block"]).filter(high > low).select("row_key", "start", "doc_id", "pass", "shard", (low - F.col("start")).alias("from_word"), (high - low).alias("n_words"))
+    piece = F.struct("pass", (low - F.col("start")).alias("from_word"), (high - low).alias("n_words"), "slot", "shard", (low - origin).alias("slot_word"))
+    return blocks.join(slots, ["source_no", "block"]).filter(high > low).groupBy("row_key", "start").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
 
 
 def mixed_sizes(docs: DataFrame, shards: int) -> DataFrame:
-    """Per document: doc_id, size, source_size, target and taken, the words that the mix takes, repeats counted.
+    """Per document: doc_id, size, source_no, source_size, target, taken and pieces.
 
+    `taken` is the number of words that the mix takes, repeats counted.  `pieces`
+    says where they go: the pieces with one shard, source_no, pass and slot, in the
+    order of slot_word, are one block of that shard.
     Null and empty texts have no words; rows without doc_id or source take part like others.
     """
     placed, targets = lay_out(docs)
     placed = materialize(placed, "placed-documents")
-    sums = taken_pieces(placed, draw_slots(targets, shards)).groupBy("row_key", "start").agg(F.sum("n_words").alias("taken"))
-    found = placed.filter("size > 0").join(sums, ["row_key", "start"], "left").unionByName(placed.filter("size = 0").withColumn("taken", F.lit(0).cast("long")))
-    return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    given = taken_pieces(placed, draw_slots(targets, shards))
+    found = placed.filter("size > 0").join(given, ["row_key", "start"], "left").unionByName(placed.filter("size = 0"), allowMissingColumns=True)
+    pieces = F.coalesce("pieces", F.array().cast(given.schema["pieces"].dataType))
+    taken = F.aggregate(pieces, F.lit(0).cast("long"), lambda total, piece: total + piece.n_words)
+    return found.select("doc_id", "size", "source_no", "source_size", "target", taken.alias("taken"), pieces.alias("pieces"))
 
 
 def mix_documents(docs: DataFrame, shards: int) -> DataFrame:
     """The mix as documents with the columns of `docs`: one row per document and pass, with the words taken in it.
 
+    A document's pieces are joined again, whatever their shards.
     `n_chars`, where there is one, is set to the new text's length.
     """
     placed, targets = lay_out(docs)
-    pieces = taken_pieces(placed, draw_slots(targets, shards)).groupBy("row_key", "start", "pass").agg(F.sort_array(F.collect_list(F.struct("from_word", "n_words"))).alias("pieces"))
+    given = taken_pieces(placed, draw_slots(targets, shards)).withColumn("pass", F.explode(F.array_distinct("pieces.pass")))
+    pieces = given.withColumn("pieces", F.filter("pieces", lambda piece: piece["pass"] == F.col("pass")))
     # Rows that are alike in all have one key; the nth of them takes the nth place.
     alike = Window.partitionBy("row_key")
     pieces = pieces.withColumn("copy", F.dense_rank().over(alike.orderBy("start")))

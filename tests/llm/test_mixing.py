@@ -45,6 +45,32 @@ def test_targets_and_limits(spark, rows):
     assert mixing.mixed_sizes(docs.limit(0), 4).count() == 0
 
 
+def test_shards_hold_whole_blocks_of_each_source(spark, rows):
+    long = [(2000 + i, "word " * 20_000, "a" if i % 3 else "b") for i in range(60)]
+    docs = spark.createDataFrame(rows + long, "doc_id long, text string, source string")
+    got = mixing.mixed_sizes(docs, 4).collect()
+    slots, targets = {}, {r.source_no: r.target for r in got}
+    for r in got:
+        assert r.taken == sum(p.n_words for p in r.pieces)
+        for p in r.pieces:
+            slots.setdefault((r.source_no, p["pass"], p.slot, p.shard), []).append((p.slot_word, p.n_words))
+    assert len({key[:3] for key in slots}) == len(slots)
+    for parts in slots.values():
+        end = 0
+        for place, size in sorted(parts):
+            assert place == end
+            end += size
+        assert end <= mixing.BLOCK_WORDS
+    for source_no, target in targets.items():
+        counts = [sum(key[0] == source_no and key[3] == shard for key in slots) for shard in range(4)]
+        # Multinomial counts lie within five standard deviations of an even share.
+        mean = sum(counts) / 4
+        assert abs(sum(counts) - target / mixing.BLOCK_WORDS) <= 2 * mixing.PASSES
+        assert all(abs(n - mean) <= 5 * (mean * 3 / 4) ** 0.5 + 1 for n in counts)
+    assert {key[3] for key in slots} == set(range(4))
+    assert {p.shard for r in mixing.mixed_sizes(docs, 2).collect() for p in r.pieces} == {0, 1}
+
+
 def test_mixed_texts_have_the_words_taken(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mixed = mixing.mix_documents(docs, 4)
