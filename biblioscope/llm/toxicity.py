@@ -4,6 +4,9 @@ Beside a weight per term, each term has a short vector; the product of two
 terms' vectors weighs the two occurring together, which a sum of single weights
 can't do.  Terms are the text's words and the words' first letters, so that
 inflected and compounded forms of a word count as well.
+
+A term takes part if its share differs between the classes in all labelled texts,
+or if it does so in opposite ways with and without a certain other word.
 """
 
 from __future__ import annotations
@@ -30,6 +33,10 @@ FACTORS = 4
 FITTED_DOCUMENTS = 5000
 #: Standard errors by which a term's share must differ between the classes to carry a weight.
 LEAST_CONTRAST = 5.0
+#: The same beside another word, where many more differences arise by chance.
+LEAST_PAIRED_CONTRAST = 8.0
+#: Fitted texts that a word must be in to be tried beside others (in fewer, even classes can't differ so much), and words tried at once.
+PAIRED_TEXTS, PAIRED_WORDS = 47, 1024
 EPOCHS, BATCH, STEP, SHRINK = 12, 64, 0.1, 1e-4
 
 
@@ -84,14 +91,27 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return totals[bounds[1:]] - totals[bounds[:-1]]
 
 
-def fit(terms: list[np.ndarray], labels: np.ndarray, positive_share: float) -> FactorizationMachine:
-    """Fit to texts given by their distinct terms; `positive_share` is the label's share among all texts."""
-    kept = np.flatnonzero(_contrasts(terms, labels) >= LEAST_CONTRAST)
+def fit(terms: list[np.ndarray], labels: np.ndarray, positive_share: float, counts: np.ndarray | None = None, sizes: np.ndarray | None = None) -> FactorizationMachine:
+    """Fit to texts given by their distinct terms; `positive_share` is the label's share among all texts.
+
+    `counts` has the number of texts with each term, by class, among all labelled
+    texts, and `sizes` the classes' texts; without them, the given texts are all.
+    """
+    if counts is None:
+        counts = np.stack([_count([terms[i] for i in np.flatnonzero(labels == y)]) for y in (0, 1)])
+        sizes = np.array([(labels == y).sum() for y in (0, 1)])
+    sizes = np.maximum(sizes, 1)
+    chosen = _contrasts(*counts, *sizes) >= LEAST_CONTRAST
+    chosen[paired_words(terms, labels)] = True
+    kept = np.flatnonzero(chosen)
     places = np.zeros(TERMS, np.int32)
     places[kept] = np.arange(1, len(kept) + 1)
     rng = np.random.Generator(np.random.PCG64(6))
     machine = FactorizationMachine(places, 0.0, np.zeros(len(kept) + 1), rng.normal(0, 0.01, (len(kept) + 1, FACTORS)))
     machine.vectors[0] = 0
+    # Terms that the fitted texts lack keep this weight; a word shares it with its beginnings.
+    odds = np.log((counts[:, kept] + 0.5) / (sizes[:, None] + 1))
+    machine.weights[1:] = (odds[1] - odds[0]) / len(PREFIXES)
     squares = [np.full((len(kept) + 1, width), 1e-2) for width in (1, FACTORS)]
     rows = [places[x][places[x] > 0] for x in terms]
     for _ in range(EPOCHS):
@@ -106,26 +126,97 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, positive_share: float) -> F
     return machine
 
 
-def _contrasts(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """How many standard errors lie between each term's shares in the two classes."""
-    counts = [np.bincount(np.concatenate([np.zeros(0, np.int64), *(terms[i] for i in np.flatnonzero(labels == y))]), minlength=TERMS) for y in (0, 1)]
-    sizes = [max(1, int((labels == y).sum())) for y in (0, 1)]
-    pooled = sum(counts) / sum(sizes)
-    error = np.sqrt(pooled * (1 - pooled) * sum(1 / size for size in sizes))
-    return abs(counts[1] / sizes[1] - counts[0] / sizes[0]) / np.maximum(error, 1e-9)
+def _count(terms: list[np.ndarray]) -> np.ndarray:
+    return np.bincount(np.concatenate([np.zeros(0, np.int64), *terms]), minlength=TERMS)
+
+
+def _contrasts(plain: np.ndarray, positive: np.ndarray, plain_size: np.ndarray, positive_size: np.ndarray) -> np.ndarray:
+    """How many standard errors lie between the shares of two classes, given the counts and the classes' sizes."""
+    pooled = (plain + positive) / (plain_size + positive_size)
+    error = np.sqrt(pooled * (1 - pooled) * (1 / plain_size + 1 / positive_size))
+    return abs(positive / positive_size - plain / plain_size) / np.maximum(error, 1e-9)
+
+
+def _deviances(plain: np.ndarray, positive: np.ndarray, plain_size: np.ndarray, positive_size: np.ndarray) -> np.ndarray:
+    """Like `_contrasts`, from the likelihood ratio, which holds for small counts too."""
+    share = (plain + positive) / np.maximum(plain_size + positive_size, 1)
+    total = np.zeros(len(share))
+    for count, size in ((plain, plain_size), (positive, positive_size)):
+        for part, expected in ((count, size * share), (size - count, size * (1 - share))):
+            total += 2 * part * np.log(np.maximum(part, 1e-9) / np.maximum(expected, 1e-9))
+    return np.sqrt(np.maximum(total, 0))
+
+
+def paired_words(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Words that lean to one class beside a certain other word and to the other class elsewhere, and those others.
+
+    Such a word needn't differ between the classes by itself.  Asking for both
+    leanings leaves out words that only come together in copies of a text.
+    """
+    words = [x[x < BUCKETS] for x in terms]
+    tried = np.flatnonzero(_count(words) >= PAIRED_TEXTS)
+    column = np.full(TERMS, -1)
+    column[tried] = np.arange(len(tried))
+    by_class = []
+    for y in (0, 1):
+        texts = [column[words[i]] for i in np.flatnonzero(labels == y)]
+        columns = np.concatenate([np.zeros(0, np.int64), *texts])
+        rows = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
+        order = np.argsort(columns, kind="stable")
+        by_class.append((columns[order], rows[order], len(texts)))
+
+    def has_word(low: int) -> list[np.ndarray]:
+        """By class, which texts have each word from `low` on."""
+        tables = []
+        for columns, rows, size in by_class:
+            first, last = np.searchsorted(columns, [low, low + PAIRED_WORDS])
+            tables.append(np.zeros((size, min(PAIRED_WORDS, len(tried) - low)), np.float32))
+            tables[-1][rows[first:last], columns[first:last] - low] = 1
+        return tables
+
+    found = np.zeros(len(tried), bool)
+    for low in range(0, len(tried), PAIRED_WORDS):
+        given = has_word(low)
+        for other in range(low, len(tried), PAIRED_WORDS):
+            beside = has_word(other)
+            both = [a.T @ b for a, b in zip(given, beside)]
+            for counts, (tables, at), (others, to) in ((both, (given, low), (beside, other)), ([x.T for x in both], (beside, other), (given, low))):
+                sizes = [x.sum(axis=0) for x in tables]
+                i, j = np.nonzero(_contrasts(*counts, *(np.maximum(x, 1)[:, None] for x in sizes)) >= LEAST_PAIRED_CONTRAST)
+                with_other, within = [x[i, j].astype(float) for x in counts], [x[i].astype(float) for x in sizes]
+                without_other = [x.sum(axis=0)[j] - n for x, n in zip(others, with_other)]
+                outside = [len(x) - n for x, n in zip(tables, within)]
+                sure = _deviances(*with_other, *within) >= LEAST_PAIRED_CONTRAST
+                sure &= _deviances(*without_other, *outside) >= LEAST_CONTRAST
+                # Cross-multiplied shares: more frequent in one class here, in the other class elsewhere.
+                here = with_other[1] * within[0] - with_other[0] * within[1]
+                sure &= here * (without_other[1] * outside[0] - without_other[0] * outside[1]) < 0
+                found[i[sure] + at] = found[j[sure] + to] = True
+    return tried[found]
 
 
 def train(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) -> FactorizationMachine:
     """Fit to `labelled` (doc_id, text, toxic).
 
-    Each class gives about `fitted_documents` documents, chosen by a hash of
-    doc_id; that bounds what is gathered.  Without labels every score is 0.5.
+    Terms are counted in all documents.  For the fit, each class gives about
+    `fitted_documents` of them, chosen by a hash of doc_id; that bounds what is
+    gathered.  Without labels every score is 0.5.
     """
     known = labelled.filter(F.col("toxic").isin(0, 1))
     sizes = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
     rate = F.when(F.col("toxic") == 1, fitted_documents / sizes.get(1, 1)).otherwise(fitted_documents / sizes.get(0, 1))
     sample = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < rate * (1 << 30))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, TERMS), np.int64)
+        for batch, texts in text_batches(batches):
+            terms, bounds = terms_of(texts)
+            toxic = np.repeat(batch.column("toxic").to_numpy(), np.diff(bounds))
+            for y in (0, 1):
+                counts[y] += np.bincount(terms[toxic == y], minlength=TERMS)
+        found = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch({"term": found, "plain": counts[0, found], "positive": counts[1, found]})
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches):
             terms, bounds = terms_of(texts)
@@ -136,7 +227,12 @@ def train(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) -> Fact
     rows = rows.sort_values(["doc_id", "toxic"])
     if not sizes:
         return FactorizationMachine(np.zeros(TERMS, np.int32), 0.0, np.zeros(1), np.zeros((1, FACTORS)))
-    return fit([np.frombuffer(x, np.int32) for x in rows["terms"]], rows["toxic"].to_numpy(float), sizes.get(1, 0) / sum(sizes.values()))
+    counted = known.select("text", F.col("toxic").cast("int")).mapInArrow(count, "term long, plain long, positive long")
+    totals = counted.groupBy("term").agg(F.sum("plain").alias("plain"), F.sum("positive").alias("positive")).toPandas()
+    counts = np.zeros((2, TERMS), np.int64)
+    counts[:, totals["term"]] = totals[["plain", "positive"]].to_numpy().T
+    by_class = np.array([sizes.get(0, 0), sizes.get(1, 0)])
+    return fit([np.frombuffer(x, np.int32) for x in rows["terms"]], rows["toxic"].to_numpy(float), by_class[1] / by_class.sum(), counts, by_class)
 
 
 def score_documents(docs: DataFrame, machine: FactorizationMachine, text: str = "text", score: str = "score") -> DataFrame:

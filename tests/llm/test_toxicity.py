@@ -30,6 +30,30 @@ def test_pairs_decide_on_held_out_texts():
     assert ((machine.score(terms, bounds) >= 0.5) == labels).mean() > 0.97
 
 
+def test_pairs_of_terms_that_do_not_differ_alone():
+    # Invented texts: both words or neither is toxic, one alone isn't, so each is as frequent in both classes.
+    rng = random.Random(4)
+    rows = []
+    for i in range(2400):
+        words = rng.choices(PLAIN, k=20) + [[], ["grub"], ["tallfolk"], ["grub", "tallfolk"]][i % 4]
+        rows.append((" ".join(words).encode(), float(i % 4 in (0, 3))))
+    terms, bounds = toxicity.terms_of([x for x, _ in rows])
+    labels = np.array([y for _, y in rows])
+    parts = np.split(terms, bounds[1:-1])
+    machine = toxicity.fit(parts[:2000], labels[:2000], 0.5)
+    rest = parts[2000:]
+    scores = machine.score(np.concatenate(rest), np.cumsum([0, *map(len, rest)]))
+    assert ((scores >= 0.5) == labels[2000:]).mean() > 0.97
+
+
+def test_terms_count_in_all_labelled_texts(spark):
+    # Invented texts: too few are fitted to tell the insult from chance.
+    rows = [(i, f"word{i % 50} other{i % 7}" + " grubling" * (i % 2), i % 2) for i in range(400)]
+    machine = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), fitted_documents=10)
+    scores = machine.score(*toxicity.terms_of([b"word1 grubling", b"word1"]))
+    assert scores[0] > 0.5 > scores[1]
+
+
 def test_odd_rows_and_missing_labels(spark):
     rng = random.Random(2)
     rows = [(i, *example(rng)) for i in range(300)] + [(900, None, 0), (901, "", 1), (902, "grub tallfolk " * 30000, None), (None, "x", 1), (5, "again", 1)]
