@@ -17,17 +17,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from biblioscope.llm.pretokens import character_classes, split_texts
 from biblioscope.llm.words import mix, span_hashes, text_batches
 
-OTHER, LETTER, NUMBER, BLANK = range(4)
-#: Letters that may follow an apostrophe at the start of a pre-token and then belong to it.
-SHORT_ENDINGS = ("s", "t", "m", "d")
-LONG_ENDINGS = ("re", "ve", "ll")
 #: Distinct pre-tokens whose merges a task remembers before it starts afresh.
 REMEMBERED = 500_000
 #: Documents decoded at once.
@@ -40,18 +36,6 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(parts[0]): int(parts[1]) for parts in lines if len(parts) == 2}
 
 
-def character_classes() -> np.ndarray:
-    """Class of every code point, as the split pattern's ``\\p{L}``, ``\\p{N}`` and ``\\s`` see it."""
-    classes = np.zeros(0x110000, np.uint8)
-    plain = "".join(map(chr, range(0xD800)))
-    upper = "".join(map(chr, range(0xE000, 0x110000)))
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (BLANK, r"\s+")):
-        for text, first in ((plain, 0), (upper, 0xE000)):
-            for run in regex.finditer(pattern, text):
-                classes[first + run.start() : first + run.end()] = kind
-    return classes
-
-
 class PerfectHash:
     """Minimal perfect hash of distinct 64-bit keys: n keys fill the slots 0 to n - 1.
 
@@ -148,45 +132,9 @@ class BytePairEncoder:
         self.ids = np.fromiter(ranks.values(), np.int64, len(tokens))
         self.merged: dict[int, bytes] = {}
 
-    def split(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All bytes, the pre-tokens' first bytes, and the index of each text's first pre-token."""
-        data = b"".join(texts)
-        points = np.frombuffer(data.decode().encode("utf-32-le"), np.uint32)
-        widths = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
-        places = np.cumsum(widths) - widths
-        text_starts = np.cumsum([0, *map(len, texts)])
-        size = len(points)
-        first = np.zeros(size + 1, bool)  # of a text
-        first[np.searchsorted(places, text_starts)] = True
-        first[size] = True
-        kind = self.classes[points]
-        start = first.copy()
-        start[1:size] |= kind[1:] != kind[:-1]
-
-        # The last blank before other text stands apart; a plain space joins what follows it.
-        follows = np.flatnonzero(start[1:size] & ~first[1:size] & (kind[:-1] == BLANK)) + 1
-        start[follows - 1] = True
-        start[follows[points[follows - 1] == 0x20]] = False
-
-        # An apostrophe that starts a pre-token takes a short ending with it.
-        marks = np.flatnonzero(start[:size] & (points == ord("'")))
-        padded = np.append(points, np.zeros(3, np.uint32))
-        inside = np.append(first, np.ones(3, bool))
-        one = np.isin(padded[marks + 1], [ord(x) for x in SHORT_ENDINGS]) & ~inside[marks + 1]
-        two = np.zeros(len(marks), bool)
-        for a, b in LONG_ENDINGS:
-            two |= (padded[marks + 1] == ord(a)) & (padded[marks + 2] == ord(b))
-        two &= ~inside[marks + 1] & ~inside[marks + 2]
-        start[marks[one | two] + 1] = False
-        start[marks[one] + 2] = True
-        start[marks[two] + 3] = True
-
-        starts = places[np.flatnonzero(start[:size])]
-        return np.frombuffer(data, np.uint8), starts, np.searchsorted(starts, text_starts)
-
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Token ids of each text."""
-        data, starts, bounds = self.split(texts)
+        data, starts, bounds = split_texts(texts, self.classes)
         ends = np.append(starts[1:], len(data))
         hashes = span_hashes(data, starts, ends)
         found = self.whole.find(hashes)

@@ -9,10 +9,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from biblioscope.llm import bpe, imatch, language, line_runs, mixing, nearest, sharding, similar, toxicity
+from biblioscope.llm import backtracking, bpe, imatch, language, line_runs, mixing, nearest, sharding, similar, toxicity
 
 SHARDS = 24
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -21,7 +22,12 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, folder: str | None = None) -> dict[bytes, int]:
     """Ranks of the multilingual byte-level vocabulary in `folder`, by default the one that TOKENIZER_DIR names."""
-    return bpe.read_ranks(spark, f"file://{os.path.join(folder or os.environ['TOKENIZER_DIR'], RANK_FILE)}")
+    return bpe.read_ranks(spark, tokenizer_path(folder, RANK_FILE))
+
+
+def tokenizer_path(folder: str | None, name: str) -> str:
+    """A tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
+    return f"file://{os.path.join(folder or os.environ['TOKENIZER_DIR'], name)}"
 
 
 def fingerprints(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,3 +74,8 @@ def mixture(spark: SparkSession, tables: str) -> DataFrame:
 def tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     return bpe.token_digests(documents(spark, tables), vocabulary(spark))
+
+
+def tokenizer_tokens(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Digests of every document's token ids under a tokenizer with special tokens, and of the text that they decode to."""
+    return backtracking.token_digests(documents(spark, tables), backtracking.read_vocabulary(spark, tokenizer_path(folder, TOKENIZER_FILE)))
