@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from biblioscope.llm import backtracking, bpe, imatch, language, line_runs, mixing, nearest, sharding, similar, toxicity
+from biblioscope.llm import backtracking, bpe, imatch, importance, manifest, language, line_runs, mixing, nearest, sharding, similar, toxicity
 
 SHARDS = 24
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -79,3 +79,13 @@ def tokens(spark: SparkSession, tables: str) -> DataFrame:
 def tokenizer_tokens(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Digests of every document's token ids under a tokenizer with special tokens, and of the text that they decode to."""
     return backtracking.token_digests(documents(spark, tables), backtracking.read_vocabulary(spark, tokenizer_path(folder, TOKENIZER_FILE)))
+
+
+def resembling_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the tenth that is drawn by it."""
+    return importance.resample(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"), 10)
+
+
+def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in the manifest's hash tree, checked against texts with lower-cased letters in a fifth of them."""
+    return manifest.verify_changed(documents(spark, tables))
