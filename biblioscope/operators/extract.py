@@ -37,7 +37,6 @@ DETAIL = T.StructType([
 ])
 
 ARXIV_HOST = "https://arxiv.org"
-SEARCH_URL = "https://arxiv.org/search/?query={q}&searchtype=all&source=header&start={o}"
 DEFAULT_YEAR, YEAR_LO, YEAR_HI = 2024, 2015, 2026
 MAX_OFFSET = 350
 
@@ -199,8 +198,7 @@ def extract_listings(pages: DataFrame, max_offset: int = MAX_OFFSET, text: str =
     titles, drops abstract words or hides a date.
     """
     parsed = parse_pages(pages, max_offset, text)
-    scoped = with_scope(parsed.drop("entries"), max_offset).filter("in_scope").select("page_id")
-    items = valid_items(parsed.join(scoped, "page_id", "left_semi"))
+    items = valid_items(with_scope(parsed, max_offset).filter("in_scope").drop("in_scope"))
     extra = ["fetched_at"] if "fetched_at" in pages.columns else []
     return stamp_listing_source(items).select(*ITEM_COLUMNS, *extra)
 

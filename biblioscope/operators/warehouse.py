@@ -11,9 +11,9 @@ not-null, reference and length rules a relational target would enforce.
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import add as add_up, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biblioscope.functions.joins import left_lookup
@@ -36,8 +36,8 @@ LENGTH_LIMITS = {
 }
 
 
-def warehouse_rows(store: DataFrame) -> DataFrame:
-    """Analysis rows numbered ``id_pub`` 1, 2, ... in seq order, with defaults for nulls.
+def warehouse_rows(store: DataFrame, last: int = 0) -> DataFrame:
+    """Analysis rows numbered ``id_pub`` from ``last`` + 1 on in seq order, with defaults for nulls.
 
     Written once to the checkpoint folder: every dimension and fact reads it.
     """
@@ -48,6 +48,7 @@ def warehouse_rows(store: DataFrame) -> DataFrame:
             base = base.withColumn(c, F.lit(None))
     numbered = number_rows(base, ["seq"], "id_pub")
     filled = numbered.withColumns({
+        "id_pub": F.col("id_pub") + last,
         **{c: F.coalesce(F.col(c), F.lit(v)) for c, v in DEFAULTS.items()},
         "latitude": F.coalesce(F.col("latitude"), F.lit(0.0)),
         "longitude": F.coalesce(F.col("longitude"), F.lit(0.0)),
@@ -79,12 +80,16 @@ def dim_source(rows: DataFrame) -> DataFrame:
             .select("id_source", "nom_source"))
 
 
-def author_mentions(rows: DataFrame) -> DataFrame:
-    """Named mentions numbered 1, 2, ... in (id_pub, list position) order."""
+def named(author: str) -> Column:
+    """Whether a column holds an author's name, not a gap or placeholder."""
+    return F.col(author).isNotNull() & ~F.col(author).isin("", "Unknown")
+
+
+def author_mentions(rows: DataFrame, last: int = 0) -> DataFrame:
+    """Named mentions numbered from ``last`` + 1 on in (id_pub, list position) order."""
     m = (rows.select("id_pub", F.posexplode("authors").alias("pos", "nom_auteur"))
-         .filter(F.col("nom_auteur").isNotNull() & (F.col("nom_auteur") != "")
-                 & (F.col("nom_auteur") != "Unknown")))
-    return number_rows(m, ["id_pub", "pos"], "mention_no")
+         .filter(named("nom_auteur")))
+    return number_rows(m, ["id_pub", "pos"], "mention_no").withColumn("mention_no", F.col("mention_no") + last)
 
 
 def dim_author(mentions: DataFrame) -> DataFrame:
@@ -143,6 +148,7 @@ def build_star(store: DataFrame, with_quality: bool = True, write_facts: bool =
     tables["f_publications"] = fact_publications(rows, dims, quality=with_quality)
     if with_quality:
         tables["f_publications_auteurs"] = bridge_publication_author(mentions, dims["d_auteurs"])
+        tables[COUNTERS] = last_numbers(rows, mentions)
     if write_facts:
         for name in ("f_publications", "f_publications_auteurs"):
             if name in tables:
@@ -150,6 +156,49 @@ def build_star(store: DataFrame, with_quality: bool = True, write_facts: bool =
     return tables
 
 
+#: One row beside the seven tables: the last numbers given to publications and author mentions.
+COUNTERS = "counters"
+
+
+def last_numbers(rows: DataFrame, mentions: DataFrame, publications: int = 0, named: int = 0) -> DataFrame:
+    """The last id_pub and mention_no, or those given where there are no new ones."""
+    return rows.agg(F.coalesce(F.max("id_pub"), F.lit(publications)).cast("bigint").alias("publications")).crossJoin(
+        mentions.agg(F.coalesce(F.max("mention_no"), F.lit(named)).cast("bigint").alias("mentions")))
+
+
+def continue_dimension(fresh: DataFrame, existing: DataFrame, name: str) -> DataFrame:
+    """The values of new rows, with their key in ``existing`` where they have one; ``added`` marks the others.
+
+    ``existing`` is first narrowed down to these values, so Spark can send the
+    few new ones to a large dimension instead of shuffling it.
+    """
+    key, natural = PRIMARY_KEYS[name][0], NATURAL_KEYS[name]
+    known = existing.select(*natural, F.col(key).alias("_known")).join(fresh.select(*natural), natural)
+    return (fresh.join(known, natural, "left").withColumns({key: F.coalesce("_known", key), "added": F.col("_known").isNull()})
+            .select(*fresh.columns, "added"))
+
+
+def extend_star(store_rows: DataFrame, existing: dict[str, DataFrame], publications: int, mentions: int) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """What new store rows add to the seven tables, and the same with all dimension rows that they refer to.
+
+    ``publications`` and ``mentions`` are the last numbers given so far, and new
+    ones continue from them.  A value that a dimension holds keeps its key; a new
+    value takes the number of the first new row that carries it.  So rows that
+    come after all others give the tables that a full load would give.
+    ``arrivals`` has the seq of every new publication.
+    """
+    rows = warehouse_rows(store_rows, publications)
+    named = materialize(author_mentions(rows, mentions), "warehouse-mentions")
+    fresh = {"d_temps": dim_time(rows), "d_geographie": dim_geography(rows), "d_sujet": dim_subject(rows),
+             "d_source": dim_source(rows), "d_auteurs": dim_author(named)}
+    used = {name: materialize(continue_dimension(values, existing[name], name), "warehouse-dim") for name, values in fresh.items()}
+    added = {name: values.filter("added").drop("added") for name, values in used.items()}
+    facts = {"f_publications": materialize(fact_publications(rows, used, quality=True), "warehouse-fact"),
+             "f_publications_auteurs": materialize(bridge_publication_author(named, used["d_auteurs"]), "warehouse-fact")}
+    more = {COUNTERS: last_numbers(rows, named, publications, mentions), "arrivals": rows.select("id_pub", "seq")}
+    return added | facts | more, used | facts
+
+
 PRIMARY_KEYS = {
     "d_temps": ["id_temps"], "d_geographie": ["id_geo"], "d_sujet": ["id_sujet"],
     "d_source": ["id_source"], "d_auteurs": ["id_auteur"], "f_publications": ["id_pub"],
@@ -208,12 +257,9 @@ def check_star(tables: dict[str, DataFrame]) -> DataFrame:
         add(t, "foreign_key", facts.agg(F.count_if(bad).cast("bigint").alias("violations")))
     for t, limits in LENGTH_LIMITS.items():
         if t in tables:
-            over = F.lit(False)
-            for c, lim in limits.items():
-                if c not in tables[t].columns:
-                    continue
-                over = over | F.coalesce(F.length(c) > lim, F.lit(False))
-            add(t, "length", tables[t].agg(F.count_if(over).cast("bigint").alias("violations")))
+            # every string counts, so a row can hold several
+            over = [F.count_if(F.length(c) > lim) for c, lim in limits.items() if c in tables[t].columns]
+            add(t, "length", tables[t].agg(reduce(add_up, over, F.lit(0)).cast("bigint").alias("violations")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblioscope.operators import enrich, extract, ingest, quality, reports, warehouse
-from biblioscope.operators import approx
+from biblioscope.operators import approx, coauthors
 from biblioscope.plans import jobs
 from biblioscope.sources import io
 from biblioscope.sources.tables import read_table, scratch_dir
@@ -195,7 +195,7 @@ def ingest_batch(spark, root):
 
 
 def ingest_stats(spark, root):
-    return ingest.ingest_stats(_ingested(spark, root)[0])
+    return ingest.ingest_stats(ingest.ingest(_raw(spark, root), _pubs(spark, root)))
 
 
 def append_publications(spark, root):
@@ -291,18 +291,18 @@ def extract_detail(spark, root):
 def crawl_coverage_by_term(spark, root):
     """Pages, in-scope pages, extracted items and stored rows per search term.
 
-    Pages are parsed once; yields, scope and items all come from that parse.
+    All pages are counted, but only those within the crawl's offsets are parsed,
+    once; a page's valid entries are its items.
     """
     terms = read_table(spark, root, "search_terms").select("term_id", "term")
-    parsed = extract.parse_pages(_listing(spark, root).select("page_id", "keyword", "offset", "html"))
-    scoped = extract.with_scope(parsed.drop("entries"))
-    yields = scoped.groupBy("keyword").agg(
-        F.count(F.lit(1)).alias("pages"), F.count_if("in_scope").alias("in_scope_pages"))
-    in_scope = parsed.join(scoped.filter("in_scope").select("page_id"), "page_id", "left_semi")
-    items = extract.valid_items(in_scope).groupBy("keyword").agg(F.count(F.lit(1)).alias("items"))
+    listing = _listing(spark, root).select("page_id", "keyword", "offset", "html")
+    pages = listing.groupBy("keyword").agg(F.count(F.lit(1)).alias("pages"))
+    parsed = extract.parse_pages(listing, extract.MAX_OFFSET).drop("entries")
+    yields = extract.with_scope(parsed).filter("in_scope").groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("in_scope_pages"), F.sum("valid").alias("items"))
     stored = _pubs(spark, root).groupBy("keyword").agg(F.count(F.lit(1)).alias("stored"))
     out = terms
-    for t in (yields, items, stored):
+    for t in (pages, yields, stored):
         out = out.join(t, out["term"] == t["keyword"], "left").drop("keyword")
     return out.select("term_id", "term", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                            for c in ("pages", "in_scope_pages", "items", "stored")])
@@ -384,6 +384,19 @@ def load_warehouse_v1(spark, root):
     return jobs.load_warehouse(_pubs(spark, root), scratch_dir(spark, "warehouse"), with_quality=False)
 
 
+def extend_warehouse(spark, root):
+    """Publications that a batch adds to an existing warehouse, whose keys all stay."""
+    store, target = scratch_dir(spark, "store"), scratch_dir(spark, "warehouse")
+    io.seed_store(_pubs(spark, root), store)
+    jobs.load_store_warehouse(spark, store, target)
+    return jobs.ingest_to_warehouse(_raw(spark, root), store, target, batch_id=1)
+
+
+def top_coauthors(spark, root):
+    """The pairs of authors who published together most often."""
+    return coauthors.top_coauthors(coauthors.publication_authors(_base(spark, root)))
+
+
 def pages_to_warehouse(spark, root):
     """End to end: pages to items, ingest with locations, reports, then the warehouse."""
     store = scratch_dir(spark, "store")

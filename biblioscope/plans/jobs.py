@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from biblioscope import schema
 from biblioscope.operators import enrich, extract, ingest, reports, warehouse
 from biblioscope.sources import io
-from biblioscope.sources.commits import content_digest, find_commit
-from biblioscope.sources.tables import hadoop_fs, materialize, write_marker
+from biblioscope.sources.commits import Commit, attempt_path, commits, content_digest, find_commit, publish
+from biblioscope.sources.tables import hadoop_fs, materialize, path_exists, write_marker
 
 
 # ---------------------------------------------------------------- reports
@@ -143,10 +143,16 @@ def _refuse_broken(checks: DataFrame) -> None:
         raise ValueError("warehouse not published: " + ", ".join(f"{r.table} {r.rule} {r.violations}" for r in broken))
 
 
-def load_warehouse(store: DataFrame, target: str, with_quality: bool = True,
-                   jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
+TABLES = ["d_temps", "d_geographie", "d_sujet", "d_source", "d_auteurs", "f_publications", "f_publications_auteurs"]
+
+
+def load_warehouse(store: DataFrame, target: str, with_quality: bool = True, jdbc_url: str | None = None,
+                   jdbc_properties: dict | None = None, last_commit: int | None = None) -> DataFrame:
     """Full refresh of the star schema; returns table, rows, violations.
 
+    ``last_commit`` is the number of the last store commit in ``store``; with it,
+    ``extend_warehouse`` can add later commits to a file target.
+
     Tables are written dimensions first, then ``check_star`` runs on what
     was written, and only then is the load published.  For files, every run
     writes a new version folder under ``target`` and publishes it by writing
@@ -158,28 +164,28 @@ def load_warehouse(store: DataFrame, target: str, with_quality: bool = True,
     """
     spark = store.sparkSession
     tables = warehouse.build_star(store, with_quality=with_quality, write_facts=bool(jdbc_url))
-    order = ["d_temps", "d_geographie", "d_sujet", "d_source", "d_auteurs",
-             "f_publications", "f_publications_auteurs"]
     version = new_version(target)
     written = {}
     if jdbc_url:
         checks = materialize(warehouse.check_star(tables), "warehouse-checks")
         _refuse_broken(checks)
-        for name in order:
+        for name in TABLES:
             if name in tables:
                 tables[name].write.mode("overwrite").jdbc(jdbc_url, name, properties=jdbc_properties or {})
                 written[name] = spark.read.jdbc(jdbc_url, name, properties=jdbc_properties or {})
     else:
-        for name in order:
+        for name in TABLES:
             if name in tables:
                 tables[name].write.parquet(f"{version}/{name}")
                 written[name] = spark.read.parquet(f"{version}/{name}")
+        if warehouse.COUNTERS in tables and last_commit is not None:
+            tables[warehouse.COUNTERS].withColumn("last_commit", F.lit(last_commit).cast("bigint")).write.parquet(f"{version}/{warehouse.COUNTERS}")
         checks = materialize(warehouse.check_star(written), "warehouse-checks")
         _refuse_broken(checks)
         write_marker(spark, f"{version}/{io.COMMITTED}")
     totals = checks.groupBy("table").agg(F.sum("violations").cast("bigint").alias("violations"))
     parts = []
-    for name in order:
+    for name in TABLES:
         if name in written:
             parts.append(written[name].agg(F.count(F.lit(1)).alias("rows"))
                          .select(F.lit(name).alias("table"), "rows"))
@@ -191,9 +197,11 @@ def load_warehouse(store: DataFrame, target: str, with_quality: bool = True,
 
 
 def latest_version(spark: SparkSession, target: str) -> str | None:
-    """The newest published version folder under ``target``."""
+    """The newest published version folder under ``target``, or None."""
     fs, p = hadoop_fs(spark, target)
     best = None
+    if not fs.exists(p):
+        return None
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if name.startswith("version=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), io.COMMITTED)):
@@ -202,6 +210,75 @@ def latest_version(spark: SparkSession, target: str) -> str | None:
     return best.toString() if best is not None else None
 
 
+def read_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The seven tables of the newest full load with everything added to them since."""
+    version = latest_version(spark, target)
+    if version is None:
+        raise FileNotFoundError(f"no published warehouse in {target}")
+    folders = [version, *(attempt_path(version, commit) for commit in commits(spark, version))]
+    return {name: spark.read.schema(spark.read.parquet(f"{version}/{name}").schema).parquet(*(f"{folder}/{name}" for folder in folders))
+            for name in TABLES}
+
+
+def _add_commit(spark: SparkSession, store_dir: str, version: str, target: str, commit: Commit) -> None:
+    """Add one store commit to the warehouse, all seven tables at once."""
+    done = commits(spark, version)
+    counters = spark.read.parquet(f"{attempt_path(version, done[-1]) if done else version}/{warehouse.COUNTERS}").first()
+    additions, referred = warehouse.extend_star(
+        io.read_commits(spark, store_dir, [commit]), read_warehouse(spark, target), counters.publications, counters.mentions)
+    _refuse_broken(materialize(warehouse.check_star(referred), "warehouse-checks"))
+
+    def write(folder: str) -> None:
+        # dimensions first, then the facts and links that refer to them
+        for name in [*TABLES, warehouse.COUNTERS, "arrivals"]:
+            additions[name].write.parquet(f"{folder}/{name}")
+
+    publish(spark, version, commit.batch, commit.digest, write, number=commit.number)
+
+
+def extend_warehouse(spark: SparkSession, store_dir: str, target: str) -> list[Commit]:
+    """Add every store commit that the newest full load and its additions lack; returns those added.
+
+    Existing rows and keys stay.  Each commit is published by one marker for all
+    seven tables, so a stopped run leaves nothing half added and the next one goes
+    on where it stopped.
+    """
+    version = latest_version(spark, target)
+    if version is None:
+        raise FileNotFoundError(f"no published warehouse in {target}")
+    if not path_exists(spark, f"{version}/{warehouse.COUNTERS}"):
+        raise ValueError(f"{version} wasn't loaded from a store with authors, so it can't be extended")
+    loaded = spark.read.parquet(f"{version}/{warehouse.COUNTERS}").first().last_commit
+    done = {commit.number for commit in commits(spark, version)}
+    missing = [commit for commit in commits(spark, store_dir) if commit.number > loaded and commit.number not in done]
+    for commit in missing:
+        _add_commit(spark, store_dir, version, target, commit)
+    return missing
+
+
+def ingest_to_warehouse(raw: DataFrame, store_dir: str, target: str, batch_id: int | str, spider_name: str = "arxiv") -> DataFrame:
+    """Ingest a raw batch into the store and add what it inserted to the warehouse.
+
+    Returns the batch's facts with the ``seq`` of each.  A replayed batch adds
+    nothing and returns the same facts, or none if a later full load holds them.
+    """
+    spark = raw.sparkSession
+    ingest_batch(raw, store_dir, batch_id, spider_name)
+    extend_warehouse(spark, store_dir, target)
+    version = latest_version(spark, target)
+    own = next((attempt_path(version, commit) for commit in commits(spark, version) if commit.batch == str(batch_id)), None)
+    facts = spark.read.parquet(f"{own or version}/f_publications")
+    if own is None:
+        return facts.withColumn("seq", F.lit(None).cast("bigint")).limit(0)
+    return facts.join(spark.read.parquet(f"{own}/arrivals"), "id_pub").select("id_pub", "seq", *facts.columns[1:])
+
+
+def load_store_warehouse(spark: SparkSession, store_dir: str, target: str, **options) -> DataFrame:
+    """Full refresh from a store folder, to which ``extend_warehouse`` can add later commits."""
+    seen = commits(spark, store_dir)
+    return load_warehouse(io.read_commits(spark, store_dir, seen), target, last_commit=seen[-1].number if seen else -1, **options)
+
+
 # ---------------------------------------------------------------- command line
 
 def _session(name: str) -> SparkSession:
@@ -237,6 +314,12 @@ def main(argv: list[str] | None = None) -> None:
     w.add_argument("--jdbc-url")
     w.add_argument("--jdbc-user")
     w.add_argument("--jdbc-password-env", help="name of the environment variable holding the password")
+    e = sub.add_parser("extend-warehouse", help="ingest a raw batch and add what it inserted to the star schema")
+    e.add_argument("--batch", required=True)
+    e.add_argument("--store", required=True)
+    e.add_argument("--target", required=True)
+    e.add_argument("--batch-id", type=int, required=True)
+    e.add_argument("--spider", default="arxiv")
     a = ap.parse_args(argv)
     spark = _session(f"biblioscope-{a.job}")
     if a.job == "reports":
@@ -263,9 +346,12 @@ def main(argv: list[str] | None = None) -> None:
         if a.jdbc_url:
             import os
             props = {"user": a.jdbc_user or "", "password": os.environ.get(a.jdbc_password_env or "", "")}
-        res = load_warehouse(io.read_store(spark, a.store), a.target, with_quality=not a.v1,
-                             jdbc_url=a.jdbc_url, jdbc_properties=props)
+        res = load_store_warehouse(spark, a.store, a.target, with_quality=not a.v1, jdbc_url=a.jdbc_url, jdbc_properties=props)
         print(json.dumps([r.asDict() for r in res.collect()]))
+    elif a.job == "extend-warehouse":
+        raw = spark.read.schema(schema.RAW_ITEM).parquet(a.batch)
+        facts = ingest_to_warehouse(raw, a.store, a.target, a.batch_id, a.spider)
+        print(json.dumps({"publications": facts.count()}))
 
 
 if __name__ == "__main__":

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +58,25 @@ def find_commit(spark: SparkSession, root: str, batch: int | str, digest: str) -
 
 def write_batch(df: DataFrame, root: str, batch: int | str, digest: str = "", partition_by: str | None = None) -> bool:
     """Write and publish a batch, unless it is published already; return whether it was written."""
-    spark = df.sparkSession
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    return publish(df.sparkSession, root, batch, digest, writer.parquet)
+
+
+def publish(spark: SparkSession, root: str, batch: int | str, digest: str, write: Callable[[str], None], number: int | None = None) -> bool:
+    """Let ``write`` fill a new attempt's folder, then publish all that it holds at once.
+
+    Nothing happens if the batch is published already.  ``number`` is the commit's
+    number, by default the next one.  Returns whether the batch was written.
+    """
     if "~" in str(batch) or "/" in str(batch):
         raise ValueError(f"batch name {batch!r} holds ~ or /")
     if find_commit(spark, root, batch, digest):
         return False
-    done = commits(spark, root)
-    commit = Commit(done[-1].number + 1 if done else 0, str(batch), uuid.uuid4().hex, digest)
-    writer = df.write.partitionBy(partition_by) if partition_by else df.write
-    writer.parquet(attempt_path(root, commit))
+    if number is None:
+        done = commits(spark, root)
+        number = done[-1].number + 1 if done else 0
+    commit = Commit(number, str(batch), uuid.uuid4().hex, digest)
+    write(attempt_path(root, commit))
     write_marker(spark, f"{root.rstrip('/')}/{MARKERS}/{commit.marker}")
     return True
 

@@ -14,6 +14,9 @@ published last tells readers that the folder is complete.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +61,18 @@ def _field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
+def plain_number(text: Column) -> Column:
+    """A number's decimal text without exponent, trailing zeros or a bare point."""
+    digits = F.regexp_replace(F.regexp_extract(text, r"\A-?([0-9.]+)", 1), r"\.", "")
+    # where the point stands among the digits, counted from the first one
+    point = F.length(F.regexp_extract(text, r"\A-?([0-9]+)", 1)) + F.regexp_extract(text, r"E(-?[0-9]+)\z", 1).cast("int")
+    spelled = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+               .when(point >= F.length(digits), F.concat(digits, F.repeat(F.lit("0"), point - F.length(digits))))
+               .otherwise(F.concat(F.left(digits, point), F.lit("."), F.substr(digits, point + 1))))
+    full = F.when(text.contains("E"), F.concat(F.regexp_extract(text, r"\A-?", 0), spelled)).otherwise(text)
+    return F.regexp_replace(F.regexp_replace(full, r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")
+
+
 def _loose_text(v: Column, path: str, zero_is_null: bool = False) -> Column:
     """A string stays as written; a number becomes its shortest decimal text."""
     x = _field(v, path)
@@ -65,21 +80,52 @@ def _loose_text(v: Column, path: str, zero_is_null: bool = False) -> Column:
     s = F.try_variant_get(x, "$", "string")
     is_num = t.startswith("BIGINT") | t.startswith("DECIMAL") | t.startswith("DOUBLE") \
         | t.startswith("INT") | t.startswith("FLOAT") | t.startswith("SMALLINT") | t.startswith("TINYINT")
-    plain = F.when(s.contains("E"), F.coalesce(F.try_variant_get(x, "$", "double").try_cast("decimal(38,18)").cast("string"), s)).otherwise(s)
-    num = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")
     num_val = F.try_variant_get(x, "$", "double")
-    out = F.when(t == "STRING", s).when(is_num, num)
+    out = F.when(t == "STRING", s).when(is_num, plain_number(s))
     if zero_is_null:
         out = F.when(is_num & (num_val == 0), F.lit(None)).otherwise(out)
     return out
 
 
-def parse_export_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
-    """One row per export line: status 'ok' with loosely typed fields, or 'reject'."""
-    # within brackets, text after the first object makes the line invalid or a second element
-    whole = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
-    parsed = lines.select("file", "line_no", whole.alias("whole"), *(["line"] if keep_line else []))
-    parsed = parsed.withColumn("v", F.when(_field(F.col("whole"), "$[1]").isNull(), _field(F.col("whole"), "$[0]"))).drop("whole")
+@contextmanager
+def repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """JSON objects that name a key twice are read within this block, and the last value counts."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _parsed_lines(lines: DataFrame, keep_line: bool) -> DataFrame:
+    """The line as variant ``v``, or null unless it is one JSON value and nothing else.
+
+    The parser stops after the first value.  So the line is read as the first
+    element of an array whose second one is the line's own hash: text after the
+    value makes the array invalid or puts something else in second place.
+    """
+    check = F.xxhash64("line")
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(","), check.cast("string"), F.lit("]")))
+    parsed = lines.select("file", "line_no", whole.alias("whole"), check.alias("check"), *(["line"] if keep_line else []))
+    alone = F.try_variant_get("whole", "$[1]", "bigint") == F.col("check")
+    return parsed.withColumn("v", F.when(alone, _field(F.col("whole"), "$[0]"))).drop("whole", "check")
+
+
+TEXT_FIELDS = ("title", "doi", "source", "keyword")
+#: Exported fields that only a restored store needs.
+MORE_TEXT_FIELDS = ("url", "abstract", "affiliation", "institution", "journal", "quartile", "country", "city", "language")
+
+
+def parse_export_lines(lines: DataFrame, keep_line: bool = False, whole_record: bool = False) -> DataFrame:
+    """One row per export line: status 'ok' with loosely typed fields, or 'reject'.
+
+    With ``whole_record``, every field of the store is read, not only those that
+    loads look at.
+    """
+    with repeated_keys(lines.sparkSession):
+        parsed = _parsed_lines(lines, keep_line)
     ok = F.col("v").isNotNull() & _vtype(F.col("v")).startswith("OBJECT")
     vv = F.col("v")
     authors_v = _field(vv, "$.authors")
@@ -90,10 +136,7 @@ def parse_export_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
                .otherwise(F.timestamp_millis(F.try_variant_get(date_v, "$", "bigint"))))
     fields = {
         "oid": F.try_variant_get(vv, "$._id['$oid']", "string"),
-        "title": F.try_variant_get(vv, "$.title", "string"),
-        "doi": F.try_variant_get(vv, "$.doi", "string"),
-        "source": F.try_variant_get(vv, "$.source", "string"),
-        "keyword": F.try_variant_get(vv, "$.keyword", "string"),
+        **{name: F.try_variant_get(vv, f"$.{name}", "string") for name in TEXT_FIELDS},
         "authors": authors,
         "year": _loose_text(vv, "$.year", zero_is_null=True),
         "citations": _loose_text(vv, "$.citations"),
@@ -101,6 +144,9 @@ def parse_export_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
         "longitude": _loose_text(vv, "$.longitude"),
         "scraped_at": scraped,
     }
+    if whole_record:
+        fields |= {name: F.try_variant_get(vv, f"$.{name}", "string") for name in MORE_TEXT_FIELDS}
+        fields["impact_factor"] = F.try_variant_get(vv, "$.impact_factor", "double")
     return parsed.select(
         "file", "line_no",
         F.when(ok, F.lit("ok")).otherwise(F.lit("reject")).alias("status"),
@@ -156,7 +202,12 @@ def read_store(spark: SparkSession, store: str, before: Commit | None = None) ->
     ``before`` limits the read to batches committed earlier, which lets a
     replayed batch compare with the history that it met the first time.
     """
-    seen = [attempt_path(store, c) for c in commits(spark, store) if before is None or c.number < before.number]
+    return read_commits(spark, store, [c for c in commits(spark, store) if before is None or c.number < before.number])
+
+
+def read_commits(spark: SparkSession, store: str, chosen: list[Commit]) -> DataFrame:
+    """The rows that these commits added to a store folder."""
+    seen = [attempt_path(store, c) for c in chosen]
     if not seen:
         return spark.createDataFrame([], schema.STORE)
     return conform(spark.read.schema(schema.STORE).option("basePath", store).parquet(*seen), schema.STORE)

@@ -36,12 +36,18 @@ from biblioscope import schema
 from biblioscope.operators import extract, reports
 from biblioscope.plans import jobs
 from biblioscope.sources.commits import attempt_path, commits, write_batch
+from biblioscope.sources.tables import materialize
 
 
 def _committed_batches(spark: SparkSession, root: str) -> list[str]:
     return [attempt_path(root, commit) for commit in commits(spark, root)]
 
 
+def _stream_name(checkpoint: str) -> str:
+    """A stream's name within its outputs, so another checkpoint never meets its batch numbers."""
+    return f"stream-{zlib.crc32(checkpoint.encode()):08x}"
+
+
 def _run(stream_writer, checkpoint: str, once: bool = True):
     w = stream_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="30 seconds")
@@ -63,10 +69,8 @@ def ingest_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
     raw = (spark.readStream.schema(schema.RAW_ITEM)
            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
-    name = f"stream-{zlib.crc32(checkpoint.encode()):08x}"
-
     def each(batch: DataFrame, epoch_id: int) -> None:
-        bid = f"{name}-{epoch_id}"
+        bid = f"{_stream_name(checkpoint)}-{epoch_id}"
         out = jobs.ingest_batch(batch, store, bid, spider_name)
         write_batch(out, outcomes, bid)
 
@@ -94,8 +98,9 @@ def stream_extract_listings(spark: SparkSession, source: str, checkpoint: str, o
         parsed = extract.parse_pages(batch, extract.MAX_OFFSET)
         yields = parsed.select("page_id", "keyword", "offset", "valid")
         items = extract.stamp_listing_source(extract.valid_items(parsed)).select(*extract.ITEM_COLUMNS, "offset")
-        write_batch(yields, f"{out}/pages", epoch_id)
-        write_batch(items, f"{out}/entries", epoch_id)
+        bid = f"{_stream_name(checkpoint)}-{epoch_id}"
+        write_batch(yields, f"{out}/pages", bid)
+        write_batch(items, f"{out}/entries", bid)
 
     return _run(pages.writeStream.foreachBatch(each), checkpoint, once)
 
@@ -126,7 +131,8 @@ def stream_publications_by_year(spark: SparkSession, source: str, checkpoint: st
                    F.count("citations").alias("citation_n")))
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        write_batch(batch, out, epoch_id)
+        # A replayed batch has to run even if it is published: only then does Spark commit its totals.
+        write_batch(materialize(batch, "year-totals"), out, f"{_stream_name(checkpoint)}-{epoch_id}")
 
     return _run(totals.writeStream.outputMode("complete").foreachBatch(each), checkpoint, once)
 

@@ -4,13 +4,13 @@ import os
 
 import pytest
 
-from biblioscope.operators import enrich, ingest, quality, reports, warehouse
+from biblioscope.operators import coauthors, enrich, ingest, quality, reports, warehouse
 from biblioscope.plans import catalog
 from compare import assert_same, duck
 
 ORDERED = {"publications_by_year", "publications_by_country", "publications_by_keyword",
            "publications_by_city", "top_keywords", "country_keyword_matrix", "temporal_evolution",
-           "quartiles_distribution", "top_authors", "top_laboratories", "star_summary", "rejects_by_reason"}
+           "quartiles_distribution", "top_authors", "top_laboratories", "star_summary", "top_coauthors", "rejects_by_reason"}
 
 CASES = {
     "analysis_base": reports.ANALYSIS_BASE_SQL,
@@ -51,6 +51,7 @@ CASES = {
     "fact_publications_quality": warehouse.FACT_PUBLICATIONS_QUALITY_SQL,
     "bridge_publication_author": warehouse.BRIDGE_PUBLICATION_AUTHOR_SQL,
     "star_summary": warehouse.STAR_SUMMARY_SQL,
+    "top_coauthors": coauthors.TOP_COAUTHORS_SQL,
     "rejects_by_reason": quality.REJECTS_BY_REASON_SQL,
 }
 
