@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biblioscope.llm.language import held_out
 from biblioscope.llm.words import NOT_IN_TERMS, WordBatch, text_batches
+from biblioscope.sources.tables import materialize
 
 #: Hash buckets for words, and as many again for each length of beginning.
 BUCKETS = 1 << 19
@@ -91,18 +92,20 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return totals[bounds[1:]] - totals[bounds[:-1]]
 
 
-def fit(terms: list[np.ndarray], labels: np.ndarray, positive_share: float, counts: np.ndarray | None = None, sizes: np.ndarray | None = None) -> FactorizationMachine:
+def fit(terms: list[np.ndarray], labels: np.ndarray, positive_share: float, counts: np.ndarray | None = None,
+        sizes: np.ndarray | None = None, paired: np.ndarray | None = None) -> FactorizationMachine:
     """Fit to texts given by their distinct terms; `positive_share` is the label's share among all texts.
 
     `counts` has the number of texts with each term, by class, among all labelled
     texts, and `sizes` the classes' texts; without them, the given texts are all.
+    `paired` are the words from `paired_words`, which are looked for if not given.
     """
     if counts is None:
         counts = np.stack([_count([terms[i] for i in np.flatnonzero(labels == y)]) for y in (0, 1)])
         sizes = np.array([(labels == y).sum() for y in (0, 1)])
     sizes = np.maximum(sizes, 1)
     chosen = _contrasts(*counts, *sizes) >= LEAST_CONTRAST
-    chosen[paired_words(terms, labels)] = True
+    chosen[paired_words(terms, labels) if paired is None else paired] = True
     kept = np.flatnonzero(chosen)
     places = np.zeros(TERMS, np.int32)
     places[kept] = np.arange(1, len(kept) + 1)
@@ -198,14 +201,21 @@ def paired_words(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) -> FactorizationMachine:
     """Fit to `labelled` (doc_id, text, toxic).
 
-    Terms are counted in all documents.  For the fit, each class gives about
-    `fitted_documents` of them, chosen by a hash of doc_id; that bounds what is
-    gathered.  Without labels every score is 0.5.
+    Terms are counted in all documents, and Spark picks those that differ between
+    the classes; only these are gathered.  For the fit, each class gives about
+    `fitted_documents` texts, chosen by a hash of doc_id, with their picked terms
+    and their words.  A text that is labelled several times counts once for each
+    label.  Without labels every score is 0.5.
     """
     known = labelled.filter(F.col("toxic").isin(0, 1))
     sizes = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
-    rate = F.when(F.col("toxic") == 1, fitted_documents / sizes.get(1, 1)).otherwise(fitted_documents / sizes.get(0, 1))
-    sample = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < rate * (1 << 30))
+    if not sizes:
+        return FactorizationMachine(np.zeros(TERMS, np.int32), 0.0, np.zeros(1), np.zeros((1, FACTORS)))
+    by_class = np.array([sizes.get(0, 0), sizes.get(1, 0)])
+    rates = fitted_documents / np.maximum(by_class, 1)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    # The first condition holds whatever the label, so other texts are left out before they meet their labels.
+    sample = known.filter(draw < float(rates.max())).filter(draw < F.when(F.col("toxic") == 1, float(rates[1])).otherwise(float(rates[0])))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, TERMS), np.int64)
@@ -220,19 +230,32 @@ def train(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) -> Fact
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches):
             terms, bounds = terms_of(texts)
-            parts = [x.astype(np.int32).tobytes() for x in np.split(terms, bounds[1:-1])]
+            parts = [x[(x < BUCKETS) | picked[x]].astype(np.int32).tobytes() for x in np.split(terms, bounds[1:-1])]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "toxic": batch.column("toxic"), "terms": pa.array(parts, pa.binary())})
 
-    rows = sample.select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("int")).mapInArrow(extract, "doc_id long, toxic int, terms binary").toPandas()
-    rows = rows.sort_values(["doc_id", "toxic"])
-    if not sizes:
-        return FactorizationMachine(np.zeros(TERMS, np.int32), 0.0, np.zeros(1), np.zeros((1, FACTORS)))
     counted = known.select("text", F.col("toxic").cast("int")).mapInArrow(count, "term long, plain long, positive long")
-    totals = counted.groupBy("term").agg(F.sum("plain").alias("plain"), F.sum("positive").alias("positive")).toPandas()
+    totals = materialize(counted.groupBy("term").agg(F.sum("plain").alias("plain"), F.sum("positive").alias("positive")), "term-counts")
     counts = np.zeros((2, TERMS), np.int64)
-    counts[:, totals["term"]] = totals[["plain", "positive"]].to_numpy().T
-    by_class = np.array([sizes.get(0, 0), sizes.get(1, 0)])
-    return fit([np.frombuffer(x, np.int32) for x in rows["terms"]], rows["toxic"].to_numpy(float), by_class[1] / by_class.sum(), counts, by_class)
+
+    def gather(wanted: DataFrame) -> None:
+        found = wanted.select("term", "plain", "positive").toPandas()
+        counts[:, found["term"]] = found[["plain", "positive"]].to_numpy().T
+
+    gather(totals.filter(_contrast(*map(int, np.maximum(by_class, 1))) >= LEAST_CONTRAST))
+    picked = counts.any(axis=0)
+    rows = sample.select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("int")).mapInArrow(extract, "doc_id long, toxic int, terms binary").toPandas()
+    rows = rows.sort_values(["doc_id", "toxic"])
+    terms, labels = [np.frombuffer(x, np.int32) for x in rows["terms"]], rows["toxic"].to_numpy(float)
+    paired = paired_words(terms, labels)
+    gather(totals.join(labelled.sparkSession.createDataFrame([(int(x),) for x in paired], "term long"), "term"))
+    return fit(terms, labels, by_class[1] / by_class.sum(), counts, by_class, paired)
+
+
+def _contrast(plain_size: int, positive_size: int) -> Column:
+    """`_contrasts` of the columns plain and positive."""
+    pooled = (F.col("plain") + F.col("positive")) / (plain_size + positive_size)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / plain_size + 1 / positive_size))
+    return F.abs(F.col("positive") / positive_size - F.col("plain") / plain_size) / F.greatest(error, F.lit(1e-9))
 
 
 def score_documents(docs: DataFrame, machine: FactorizationMachine, text: str = "text", score: str = "score") -> DataFrame:

@@ -64,3 +64,27 @@ def test_odd_rows_and_missing_labels(spark):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in got)
     assert toxicity.predict_toxicity(docs.limit(0), labels).count() == 0
     assert {r.score for r in toxicity.predict_toxicity(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_scores_equal_a_sum_over_all_pairs(spark):
+    rng = random.Random(3)
+    rows = [(i, *example(rng)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.train(table)
+    assert len(machine.weights) > 1
+    scored = {r.doc_id: r.score for r in toxicity.score_documents(table, machine).collect()}
+    for doc_id, text, _ in rows:
+        places = [int(p) for p in machine.places[toxicity.terms_of([text.encode()])[0]] if p]
+        odds = machine.bias + sum(machine.weights[p] for p in places)
+        odds += sum(machine.vectors[p] @ machine.vectors[q] for i, p in enumerate(places) for q in places[:i])
+        assert abs(scored[doc_id] - 1 / (1 + np.exp(-np.clip(odds, -30, 30)))) < 1e-9
+
+
+def test_training_gathers_what_a_count_in_one_place_would(spark):
+    rng = random.Random(8)
+    rows = [(i, *example(rng)) for i in range(600)]
+    machine = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    terms, bounds = toxicity.terms_of([text.encode() for _, text, _ in rows])
+    labels = np.array([y for *_, y in rows], float)
+    whole = toxicity.fit(np.split(terms, bounds[1:-1]), labels, labels.mean())
+    assert np.array_equal(machine.places, whole.places) and np.allclose(machine.weights, whole.weights)
