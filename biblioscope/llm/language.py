@@ -204,7 +204,8 @@ def train(labelled: DataFrame, fitted_chars: int = FITTED_CHARS, calibration_cha
     sizes = known.groupBy("lang").agg(F.sum(F.length("text")).alias("chars"))
     wanted = fitted_chars + calibration_chars
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30) * F.greatest(F.col("chars") / wanted, F.lit(1.0))
-    sampled = known.join(sizes, "lang").withColumn("draw", draw).filter(F.col("draw") < 1)
+    # one row for each language, as in the models themselves, so no text is moved
+    sampled = known.join(F.broadcast(sizes), "lang").withColumn("draw", draw).filter(F.col("draw") < 1)
     sample = materialize(sampled.select("lang", "text", (F.col("draw") >= fitted_chars / wanted).alias("held")), "language-sample")
     letters = letter_table()
 

@@ -91,7 +91,7 @@ def taken_pieces(placed: DataFrame, slots: DataFrame, block_words: int = BLOCK_W
 
 
 def mixed_sizes(docs: DataFrame, shards: int) -> DataFrame:
-    """Per document: doc_id, size, source_no, source_size, target, taken and pieces.
+    """Per document: doc_id, size, source_size, target, taken, source_no and pieces.
 
     `taken` is the number of words that the mix takes, repeats counted.  `pieces`
     says where they go: the pieces with one shard, source_no, pass and slot, in the
@@ -104,13 +104,13 @@ def mixed_sizes(docs: DataFrame, shards: int) -> DataFrame:
     found = placed.filter("size > 0").join(given, ["row_key", "start"], "left").unionByName(placed.filter("size = 0"), allowMissingColumns=True)
     pieces = F.coalesce("pieces", F.array().cast(given.schema["pieces"].dataType))
     taken = F.aggregate(pieces, F.lit(0).cast("long"), lambda total, piece: total + piece.n_words)
-    return found.select("doc_id", "size", "source_no", "source_size", "target", taken.alias("taken"), pieces.alias("pieces"))
+    return found.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source_no", pieces.alias("pieces"))
 
 
 def mix_documents(docs: DataFrame, shards: int) -> DataFrame:
     """The mix as documents with the columns of `docs`: one row per document and pass, with the words taken in it.
 
-    A document's pieces are joined again, whatever their shards.
+    A document's pieces are joined again, whatever their shards.  Other columns are kept, whatever their names.
     `n_chars`, where there is one, is set to the new text's length.
     """
     placed, targets = lay_out(docs)
@@ -119,11 +119,13 @@ def mix_documents(docs: DataFrame, shards: int) -> DataFrame:
     # Rows that are alike in all have one key; the nth of them takes the nth place.
     alike = Window.partitionBy("row_key")
     pieces = pieces.withColumn("copy", F.dense_rank().over(alike.orderBy("start")))
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).withColumn("_copy", F.row_number().over(alike.orderBy("row_key")))
-    words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    keyed = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"), F.xxhash64("doc_id", "text").alias("row_key"))
+    keyed = keyed.withColumn("_copy", F.row_number().over(alike.orderBy("row_key")))
+    words = F.regexp_extract_all("doc.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     joined = keyed.join(pieces.select(F.col("row_key").alias("_key"), "copy", "pieces"), (F.col("row_key") == F.col("_key")) & (F.col("copy") - F.col("_copy") == 0))
     text = F.array_join(F.flatten(F.transform("pieces", lambda p: F.slice("_words", (p.from_word + 1).cast("int"), p.n_words.cast("int")))), "")
-    mixed = joined.withColumn("_words", words).withColumn("text", text)
+    mixed = joined.withColumn("_words", words).select("doc", text.alias("mixed_text"))
+    new = {"text": F.col("mixed_text")}
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(docs.columns)
+        new["n_chars"] = F.length("mixed_text").cast(docs.schema["n_chars"].dataType)
+    return mixed.select(*(new.get(name, F.col(f"doc.`{name}`")).alias(name) for name in docs.columns))

@@ -292,8 +292,13 @@ def join_similar(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """`docs` without near copies: of linked documents, the one with the smallest doc_id stays.
 
-    Rows without doc_id stay.
+    Rows without doc_id stay.  So do different texts under one doc_id, because
+    their links can't be told apart; of rows alike in both, one stays.
     """
-    kept = join_similar(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.unionByName(docs.filter("doc_id is null")).select(docs.columns)
+    texts = docs.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("_least"), F.max(F.xxhash64("text")).alias("_most"))
+    shared = materialize(texts.filter("doc_id is not null and _least <> _most").select("doc_id"), "shared-ids")
+    alone = docs.join(shared, "doc_id", "left_anti").filter("doc_id is not null")
+    kept = join_similar(alone).filter("doc_id = component_id").select("doc_id").distinct()
+    chosen = alone.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    several = docs.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return chosen.unionByName(several).unionByName(docs.filter("doc_id is null")).select(docs.columns)

@@ -70,6 +70,12 @@ def test_odd_rows(spark):
     assert similar.join_similar(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_stay(spark):
+    rows = [(1, "a b c d e f"), (1, "g h i j k l"), (1, "a b c d e f"), (1, None), (2, "a b c d e f"), (3, "a b c d e f")]
+    kept = similar.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, ""), (1, "a b c d e f"), (1, "g h i j k l"), (2, "a b c d e f")]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 60)] + [(59, 300), (400, 400)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
