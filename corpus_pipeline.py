@@ -16,10 +16,12 @@ from biblioscope.sources.tables import materialize
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in one of the labelled languages."""
+    """Documents in one of the labelled languages; null texts and texts without a letter go."""
     models = language.train(docs.select("doc_id", "text", "lang"))
-    marked = language.identify(docs, models)
-    return marked.filter(~F.col("rejected")).select(docs.columns)
+    # The model's columns mustn't replace any that the documents have.
+    aside = {name: f"_{name}_of_document" for name in ("lang_pred", "score", "rejected") if name in docs.columns}
+    marked = language.identify(docs.withColumnsRenamed(aside), models).filter(~F.col("rejected")).drop("lang_pred", "score", "rejected")
+    return marked.withColumnsRenamed({held: name for name, held in aside.items()}).select(docs.columns)
 
 
 def without_copied_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -34,7 +36,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Words of each source in the proportions of the mix."""
+    """Words of each source in the proportions of the mix; texts without words go."""
     return mixing.mix_documents(docs, queries.SHARDS)
 
 
