@@ -198,8 +198,8 @@ def paired_words(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return tried[found]
 
 
-def train(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) -> FactorizationMachine:
-    """Fit to `labelled` (doc_id, text, toxic).
+def train(docs: DataFrame, labels: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) -> FactorizationMachine:
+    """Fit to the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic) marks with 0 or 1.
 
     Terms are counted in all documents, and Spark picks those that differ between
     the classes; only these are gathered.  For the fit, each class gives about
@@ -207,15 +207,18 @@ def train(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) -> Fact
     and their words.  A text that is labelled several times counts once for each
     label.  Without labels every score is 0.5.
     """
-    known = labelled.filter(F.col("toxic").isin(0, 1))
+    texts = docs.select("doc_id", "text")
+    marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(F.col("toxic").isin(0, 1))
+    known = texts.select("doc_id").join(marked, "doc_id")
     sizes = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
     if not sizes:
         return FactorizationMachine(np.zeros(TERMS, np.int32), 0.0, np.zeros(1), np.zeros((1, FACTORS)))
     by_class = np.array([sizes.get(0, 0), sizes.get(1, 0)])
     rates = fitted_documents / np.maximum(by_class, 1)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    # The first condition holds whatever the label, so other texts are left out before they meet their labels.
-    sample = known.filter(draw < float(rates.max())).filter(draw < F.when(F.col("toxic") == 1, float(rates[1])).otherwise(float(rates[0])))
+    # About twice `fitted_documents` rows, whatever the table's size, so they go to the texts.
+    chosen = known.distinct().filter(draw < F.when(F.col("toxic") == 1, float(rates[1])).otherwise(float(rates[0])))
+    sample = texts.join(F.broadcast(chosen), "doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, TERMS), np.int64)
@@ -233,7 +236,8 @@ def train(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) -> Fact
             parts = [x[(x < BUCKETS) | picked[x]].astype(np.int32).tobytes() for x in np.split(terms, bounds[1:-1])]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "toxic": batch.column("toxic"), "terms": pa.array(parts, pa.binary())})
 
-    counted = known.select("text", F.col("toxic").cast("int")).mapInArrow(count, "term long, plain long, positive long")
+    # The labels grow with the table, so texts and labels are dealt out by doc_id at every size.
+    counted = texts.join(marked.hint("merge"), "doc_id").select("text", "toxic").mapInArrow(count, "term long, plain long, positive long")
     totals = materialize(counted.groupBy("term").agg(F.sum("plain").alias("plain"), F.sum("positive").alias("positive")), "term-counts")
     counts = np.zeros((2, TERMS), np.int64)
 
@@ -243,11 +247,11 @@ def train(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) -> Fact
 
     gather(totals.filter(_contrast(*map(int, np.maximum(by_class, 1))) >= LEAST_CONTRAST))
     picked = counts.any(axis=0)
-    rows = sample.select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("int")).mapInArrow(extract, "doc_id long, toxic int, terms binary").toPandas()
+    rows = sample.select(F.col("doc_id").cast("long"), "text", "toxic").mapInArrow(extract, "doc_id long, toxic int, terms binary").toPandas()
     rows = rows.sort_values(["doc_id", "toxic"])
     terms, labels = [np.frombuffer(x, np.int32) for x in rows["terms"]], rows["toxic"].to_numpy(float)
     paired = paired_words(terms, labels)
-    gather(totals.join(labelled.sparkSession.createDataFrame([(int(x),) for x in paired], "term long"), "term"))
+    gather(totals.join(docs.sparkSession.createDataFrame([(int(x),) for x in paired], "term long"), "term"))
     return fit(terms, labels, by_class[1] / by_class.sum(), counts, by_class, paired)
 
 
@@ -276,5 +280,4 @@ def score_documents(docs: DataFrame, machine: FactorizationMachine, text: str =
 def predict_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score of every document, learnt from the labelled ones that aren't held out."""
     rows = docs.select("doc_id", "text").withColumn("held_out", held_out())
-    labelled = rows.filter(~F.col("held_out")).join(labels.select("doc_id", "toxic"), "doc_id")
-    return score_documents(rows, train(labelled)).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return score_documents(rows, train(rows.filter(~F.col("held_out")), labels)).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -49,7 +49,8 @@ def test_pairs_of_terms_that_do_not_differ_alone():
 def test_terms_count_in_all_labelled_texts(spark):
     # Invented texts: too few are fitted to tell the insult from chance.
     rows = [(i, f"word{i % 50} other{i % 7}" + " grubling" * (i % 2), i % 2) for i in range(400)]
-    machine = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), fitted_documents=10)
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.train(table, table, fitted_documents=10)
     scores = machine.score(*toxicity.terms_of([b"word1 grubling", b"word1"]))
     assert scores[0] > 0.5 > scores[1]
 
@@ -70,7 +71,7 @@ def test_scores_equal_a_sum_over_all_pairs(spark):
     rng = random.Random(3)
     rows = [(i, *example(rng)) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    machine = toxicity.train(table)
+    machine = toxicity.train(table, table)
     assert len(machine.weights) > 1
     scored = {r.doc_id: r.score for r in toxicity.score_documents(table, machine).collect()}
     for doc_id, text, _ in rows:
@@ -83,7 +84,8 @@ def test_scores_equal_a_sum_over_all_pairs(spark):
 def test_training_gathers_what_a_count_in_one_place_would(spark):
     rng = random.Random(8)
     rows = [(i, *example(rng)) for i in range(600)]
-    machine = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.train(table, table)
     terms, bounds = toxicity.terms_of([text.encode() for _, text, _ in rows])
     labels = np.array([y for *_, y in rows], float)
     whole = toxicity.fit(np.split(terms, bounds[1:-1]), labels, labels.mean())
