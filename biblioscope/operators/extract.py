@@ -203,24 +203,48 @@ def extract_listings(pages: DataFrame, max_offset: int = MAX_OFFSET, text: str =
     return stamp_listing_source(items).select(*ITEM_COLUMNS, *extra)
 
 
-def discover_links(pages: DataFrame, contains: str = "document") -> DataFrame:
-    """page_id, links: hrefs under h2, else every href containing ``contains``."""
-    d = pages.select("page_id", _detail_fields("html").alias("d"))
+def discover_links(pages: DataFrame, contains: str = "document", keep: tuple[str, ...] = ()) -> DataFrame:
+    """page_id, links: hrefs under h2, else every href containing ``contains``; and the page's columns ``keep``."""
+    d = pages.select("page_id", *keep, _detail_fields("html").alias("d"))
     fallback = F.filter(F.col("d.all_links"), lambda h: h.contains(contains))
     links = F.when(F.size("d.h2_links") > 0, F.col("d.h2_links")).otherwise(F.coalesce(fallback, F.array().cast("array<string>")))
-    return d.select("page_id", links.alias("links"))
+    return d.select("page_id", links.alias("links"), *keep)
 
 
 def first_link(links: DataFrame, n: int = 1, base: str = "https://ieeexplore.ieee.org") -> DataFrame:
     """page_id, rank, link: the first n links, host-prefixed unless they start with 'http'."""
     kept = links.select("page_id", F.posexplode(F.slice("links", 1, n)).alias("pos", "href"))
-    link = F.when(F.col("href").startswith("http"), F.col("href")).otherwise(F.concat(F.lit(base), F.col("href")))
-    return kept.select("page_id", (F.col("pos") + 1).cast("int").alias("rank"), link.alias("link"))
+    return kept.select("page_id", (F.col("pos") + 1).cast("int").alias("rank"), absolute(F.col("href"), base).alias("link"))
 
 
-def extract_detail(pages: DataFrame) -> DataFrame:
-    """Title of each detail page (h1 text, else .document-title span), tagged IEEE."""
-    d = pages.select("page_id", "keyword", _detail_fields("html").alias("d"))
+def absolute(href: Column, base: str) -> Column:
+    return F.when(href.startswith("http"), href).otherwise(F.concat(F.lit(base), href))
+
+
+def links_to_fetch(pages: DataFrame, base: str = "https://ieeexplore.ieee.org") -> DataFrame:
+    """link, keyword, pages, first_seen: article links on stored pages that are no stored page's url.
+
+    ``pages`` counts those that list the link, and ``keyword`` is that of the
+    earliest one.  Links are counted before they meet the stored urls, so a link
+    that every page carries is one row by then.
+    """
+    found = extract_links(pages, base)
+    earliest = F.struct("fetched_at", "page_id")
+    listed = found.groupBy("link").agg(
+        F.min_by("keyword", earliest).alias("keyword"), F.count(F.lit(1)).alias("pages"), F.min("fetched_at").alias("first_seen"))
+    return listed.join(pages.select(F.col("url").alias("link")), "link", "left_anti").select("link", "keyword", "pages", "first_seen")
+
+
+def extract_links(pages: DataFrame, base: str) -> DataFrame:
+    """One row for each page and distinct absolute link on it."""
+    links = discover_links(pages, keep=("keyword", "fetched_at"))
+    whole = F.array_distinct(F.transform("links", lambda href: absolute(href, base)))
+    return links.select("page_id", "keyword", "fetched_at", F.explode(whole).alias("link"))
+
+
+def extract_detail(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Title of each detail page (h1 text, else .document-title span), tagged IEEE; and the page's columns ``keep``."""
+    d = pages.select("page_id", "keyword", *keep, _detail_fields("html").alias("d"))
     return d.select(
         "page_id",
         F.coalesce(F.col("d.h1_text"), F.col("d.doc_title_text")).alias("title"),
@@ -228,4 +252,5 @@ def extract_detail(pages: DataFrame) -> DataFrame:
         F.lit("IEEE").alias("source"),
         F.lit(None).cast("array<string>").alias("authors"),
         F.lit(None).cast("int").alias("year"),
+        *keep,
     )

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from biblioscope.functions import sqltext as S
 from biblioscope.functions.joins import anti_join, left_lookup
 from biblioscope.operators import quality as Q
+from biblioscope.schema import STORE_COLUMNS
 from biblioscope.sources.tables import checkpoint_root, materialize
 
 
@@ -250,9 +251,12 @@ def ingest(raw: DataFrame, store: DataFrame) -> DataFrame:
 def inserted_records(labelled: DataFrame, spider_name: str = "arxiv",
                      at: _dt.datetime | None = None) -> DataFrame:
     """The accepted items as store records, stamped with run time and spider."""
-    from biblioscope.schema import STORE_COLUMNS
+    return accepted_records(Q.stamp_provenance(labelled, spider_name, at))
+
+
+def accepted_records(labelled: DataFrame) -> DataFrame:
+    """The accepted items as store records, with the provenance that they have."""
     ins = labelled.filter(F.col("outcome") == "inserted")
-    ins = Q.stamp_provenance(ins, spider_name, at)
     return ins.select(*[F.col(c) if c in ins.columns else F.lit(None).alias(c) for c in STORE_COLUMNS])
 
 

@@ -288,6 +288,21 @@ def extract_detail(spark, root):
     return extract.extract_detail(_detail(spark, root))
 
 
+LIBRARY_HOST = "https://library.example.org"
+
+
+def links_to_fetch(spark, root, base: str = LIBRARY_HOST):
+    """Article links found on stored pages but not fetched yet."""
+    return extract.links_to_fetch(_detail(spark, root), base)
+
+
+def detail_to_store(spark, root):
+    """Titles of stored article pages, ingested into the store of publications."""
+    store = scratch_dir(spark, "store")
+    io.seed_store(_pubs(spark, root), store)
+    return jobs.detail_to_store(_detail(spark, root), store, batch_id=1)
+
+
 def crawl_coverage_by_term(spark, root):
     """Pages, in-scope pages, extracted items and stored rows per search term.
 
@@ -413,6 +428,16 @@ def read_item_exports(spark, root):
     return jobs.read_exports(read_table(spark, root, "item_exports"), f"{out}/items", f"{out}/rejects")
 
 
+def read_item_exports_to_store(spark, root):
+    """A new store restored from export lines; one row per exported document."""
+    return jobs.restore_store(read_table(spark, root, "item_exports"), scratch_dir(spark, "store"), scratch_dir(spark, "rejects"))
+
+
+def load_warehouse_from_exports(spark, root):
+    """Facts of a warehouse loaded straight from export lines."""
+    return jobs.load_exported_warehouse(read_table(spark, root, "item_exports"), scratch_dir(spark, "warehouse"), scratch_dir(spark, "rejects"))
+
+
 # ---------------------------------------------------------------- approximate
 
 def approx_top_authors(spark, root):

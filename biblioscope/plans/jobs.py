@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblioscope import schema
-from biblioscope.operators import enrich, extract, ingest, reports, warehouse
+from biblioscope.functions.text import parse_double, strip
+from biblioscope.operators import enrich, extract, ingest, quality, reports, warehouse
+from biblioscope.operators.numbering import number_rows
 from biblioscope.sources import io
 from biblioscope.sources.commits import Commit, attempt_path, commits, content_digest, find_commit, publish
 from biblioscope.sources.tables import hadoop_fs, materialize, path_exists, write_marker
@@ -100,7 +102,6 @@ def crawl_to_store(pages: DataFrame, store_dir: str, institutions: DataFrame, ba
     digest = content_digest(pages)
     store = io.read_store(spark, store_dir, before=find_commit(spark, store_dir, batch_id, digest))
     items = extract.extract_listings(pages)
-    from biblioscope.operators.numbering import number_rows
     numbered = number_rows(items, ["fetched_at", "page_id", "position"], "_n")
     last = store.select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
     items = numbered.withColumn("seq", F.col("_n") + last).drop("_n")
@@ -120,8 +121,71 @@ def crawl_to_store(pages: DataFrame, store_dir: str, institutions: DataFrame, ba
     return result
 
 
+def _label_items(items: DataFrame, order: tuple[str, ...], store: DataFrame) -> DataFrame:
+    """Number items after the store's last seq, in ``order``, and label them; the columns ``order`` stay."""
+    last = store.select(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+    numbered = number_rows(items, list(order), "seq").withColumn("seq", F.col("seq") + last)
+    return materialize(ingest.label_batch(ingest.prepare_batch(io.conform(numbered, schema.RAW_ITEM, order)), store), "item-labels")
+
+
+def detail_to_store(pages: DataFrame, store_dir: str, batch_id: int | str, spider_name: str = "iee") -> DataFrame:
+    """Ingest the titles of stored article pages, in the order in which they were fetched.
+
+    Article pages are those whose url contains ``document``.  Returns page_id,
+    outcome, reason, title, doi and the page's keyword.  A replayed batch
+    reaches the same outcomes and appends nothing.
+    """
+    spark = pages.sparkSession
+    articles = pages.filter(F.col("url").contains("document"))
+    digest = content_digest(articles)
+    store = io.read_store(spark, store_dir, before=find_commit(spark, store_dir, batch_id, digest))
+    labelled = _label_items(extract.extract_detail(articles, keep=("fetched_at",)), ("fetched_at", "page_id"), store)
+    io.append_publications(ingest.inserted_records(labelled, spider_name), store_dir, batch_id, digest)
+    return labelled.select("page_id", "outcome", "reason", "title", "doi", "keyword")
+
+
 # ---------------------------------------------------------------- exports
 
+def restore_store(lines: DataFrame, store_dir: str, rejects_out: str, batch_id: int | str = "restore") -> DataFrame:
+    """Ingest the documents of export lines into a store, in the order of file and line.
+
+    Every exported field is stored, with the time and spider that the export
+    names.  Lines that aren't one JSON object go to ``rejects_out``.  Returns one
+    row per document; the fields after doi are null unless it was inserted.
+    """
+    spark = lines.sparkSession
+    digest = content_digest(lines)
+    store = io.read_store(spark, store_dir, before=find_commit(spark, store_dir, batch_id, digest))
+    parsed = materialize(io.parse_export_lines(lines, keep_line=True, whole_record=True), "export-lines")
+    parsed.filter("status = 'reject'").select("file", "line_no", "line").write.parquet(rejects_out)
+    labelled = _label_items(parsed.filter("status = 'ok'"), ("file", "line_no"), store)
+    io.append_publications(ingest.accepted_records(labelled), store_dir, batch_id, digest)
+    stored = F.col("outcome") == "inserted"
+    return labelled.select("file", "line_no", "outcome", "reason", "title", "doi",
+                           *[F.when(stored, F.col(c)).alias(c) for c in ("keyword", "authors", "year", "citations", "country", "city")])
+
+
+def load_exported_warehouse(lines: DataFrame, target: str, rejects_out: str) -> DataFrame:
+    """Full refresh of the star schema from export lines, without a store in between.
+
+    Lines loaded twice count once.  Lines without a document, a year or a country
+    go to ``rejects_out``.  Returns the new facts with the file and line of each.
+    """
+    spark = lines.sparkSession
+    parsed = io.parse_export_lines(lines.dropDuplicates(["file", "line_no"]), keep_line=True, whole_record=True)
+    whole = F.regexp_replace(strip(F.col("year")), r"\.[0-9]+\z", "")
+    parsed = materialize(parsed.withColumn("year", F.when(whole.rlike(r"\A[+-]?[0-9]+\z"), whole.try_cast("int"))), "export-lines")
+    usable = F.col("year").isNotNull() & F.col("country").isNotNull()
+    parsed.filter(~usable).select("file", "line_no", "line").write.parquet(rejects_out)
+    records = parsed.filter(usable).withColumns({
+        "citations": quality.clean_citations(F.col("citations")), "latitude": parse_double(F.col("latitude")), "longitude": parse_double(F.col("longitude"))})
+    numbered = number_rows(records, ["file", "line_no"], "seq")
+    load_warehouse(io.conform(numbered, schema.STORE), target)
+    # all of these rows are loaded, so a publication's number is its seq
+    facts = read_warehouse(spark, target)["f_publications"].join(numbered.select(F.col("seq").alias("id_pub"), "file", "line_no"), "id_pub")
+    return facts.select("id_pub", "file", "line_no", "titre", "id_temps", "id_geo", "id_sujet", "id_source", "nb_publications", "nb_citations")
+
+
 def read_exports(lines: DataFrame, items_out: str, rejects_out: str) -> DataFrame:
     """Parse export lines; write parsed items and, apart, the rejected lines.
 
@@ -307,6 +371,18 @@ def main(argv: list[str] | None = None) -> None:
     x.add_argument("--lines", required=True, help="JSON-lines export files")
     x.add_argument("--items", required=True)
     x.add_argument("--rejects", required=True)
+    d = sub.add_parser("details", help="ingest the titles of stored article pages")
+    d.add_argument("--pages", required=True)
+    d.add_argument("--store", required=True)
+    d.add_argument("--batch-id", type=int, required=True)
+    b = sub.add_parser("restore", help="restore a store from its JSON-lines export")
+    b.add_argument("--lines", required=True, help="JSON-lines export files")
+    b.add_argument("--store", required=True)
+    b.add_argument("--rejects", required=True)
+    l = sub.add_parser("warehouse-from-exports", help="full refresh of the star schema from JSON-lines export files")
+    l.add_argument("--lines", required=True)
+    l.add_argument("--target", required=True)
+    l.add_argument("--rejects", required=True)
     w = sub.add_parser("warehouse", help="full refresh of the star schema")
     w.add_argument("--store", required=True)
     w.add_argument("--target", required=True)
@@ -341,6 +417,13 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "exports":
         out = read_exports(io.export_lines(spark, a.lines), a.items, a.rejects)
         print(json.dumps({r.status: r["count"] for r in out.groupBy("status").count().collect()}))
+    elif a.job == "details":
+        pages = spark.read.schema(schema.DETAIL_PAGE).parquet(a.pages)
+        print(json.dumps(ingest.ingest_stats(detail_to_store(pages, a.store, a.batch_id)).first().asDict()))
+    elif a.job == "restore":
+        print(json.dumps(ingest.ingest_stats(restore_store(io.export_lines(spark, a.lines), a.store, a.rejects)).first().asDict()))
+    elif a.job == "warehouse-from-exports":
+        print(json.dumps({"publications": load_exported_warehouse(io.export_lines(spark, a.lines), a.target, a.rejects).count()}))
     elif a.job == "warehouse":
         props = None
         if a.jdbc_url:

@@ -27,15 +27,15 @@ from biblioscope.sources.tables import hadoop_fs, path_exists
 COMMITTED = "_SUCCESS"
 
 
-def conform(df: DataFrame, target=schema.RECORD) -> DataFrame:
-    """Project onto a declared schema; missing fields become typed nulls."""
+def conform(df: DataFrame, target=schema.RECORD, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project onto a declared schema, and the columns ``keep``; missing fields become typed nulls."""
     cols = []
     for f in target.fields:
         if f.name in df.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def read_publications(spark: SparkSession, path: str, format: str = "parquet",
@@ -115,7 +115,7 @@ def _parsed_lines(lines: DataFrame, keep_line: bool) -> DataFrame:
 
 TEXT_FIELDS = ("title", "doi", "source", "keyword")
 #: Exported fields that only a restored store needs.
-MORE_TEXT_FIELDS = ("url", "abstract", "affiliation", "institution", "journal", "quartile", "country", "city", "language")
+MORE_TEXT_FIELDS = ("url", "abstract", "affiliation", "institution", "journal", "quartile", "country", "city", "spider_name", "language")
 
 
 def parse_export_lines(lines: DataFrame, keep_line: bool = False, whole_record: bool = False) -> DataFrame:
