@@ -26,7 +26,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import itertools
+import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -189,28 +192,81 @@ def drop_known_title(batch: DataFrame, store: DataFrame) -> DataFrame:
 def flag_title_prefix_matches(items: DataFrame, n: int = 30) -> DataFrame:
     """seq, flagged: an earlier item's title starts with this title's prefix.
 
-    Titles are compared lower-cased.  For a title of n or more characters the
-    prefix has exactly n characters, so the test is an equi-join on n-prefixes
-    against the smallest ``seq`` per prefix.  Shorter titles use their whole
-    text: the other side is expanded only over the short lengths that occur
-    (at most n - 1), never into pairs of items.
+    Titles are compared lower-cased.  A prefix has n characters, or is the whole
+    title if that is shorter.  Each distinct prefix is kept once with its smallest
+    ``seq``; ``earliest_titles`` then finds the smallest one of all titles that
+    begin with it.  Its result is stored, so a prefix that many items share can be
+    split in the last join.
     """
-    t = items.select("seq", F.lower(F.col("title")).alias("lt"))
-    t = t.withColumn("ln", F.length("lt"))
-    plen = F.least(F.col("ln"), F.lit(n))
-    probe = (t.filter(F.col("ln") > 0)
-             .select("seq", plen.alias("plen"), F.substring("lt", 1, n).alias("prefix")))
-    # at most n distinct prefix lengths: a broadcast of proven size
-    used_lengths = probe.select("plen").distinct()
-    side = (t.filter(F.col("ln") > 0)
-            .select("seq", "lt", F.explode(F.sequence(F.lit(1), plen)).alias("plen"))
-            .join(F.broadcast(used_lengths), "plen", "left_semi")
-            .select(F.col("plen"), F.expr("substring(lt, 1, plen)").alias("prefix"), "seq"))
-    first = side.groupBy("plen", "prefix").agg(F.min("seq").alias("first_seq"))
-    hit = (probe.join(first, ["plen", "prefix"], "left")
-           .select("seq", F.coalesce(F.col("first_seq") < F.col("seq"), F.lit(False)).alias("flagged")))
-    return (items.select("seq").join(hit, "seq", "left")
-            .select("seq", F.coalesce("flagged", F.lit(False)).alias("flagged")))
+    titles = items.select("seq", F.substring(F.lower("title"), 1, n).alias("prefix"))
+    first = titles.filter(F.col("prefix") != "").groupBy("prefix").agg(F.min("seq").alias("seq"))
+    first = earliest_titles(materialize(first, "title-prefixes"), n)
+    return left_lookup(titles, first.withColumnRenamed("prefix", "_prefix"), "prefix", "_prefix").select(
+        "seq", F.coalesce(F.col("first_seq") < F.col("seq"), F.lit(False)).alias("flagged"))
+
+
+def earliest_titles(prefixes: DataFrame, n: int) -> DataFrame:
+    """prefix, first_seq: the smallest ``seq`` of all rows whose prefix begins with this one.
+
+    ``prefixes`` has (prefix, seq) without repeated or empty prefixes.  In sorted
+    order the rows that begin with a prefix follow it directly, so each task reads
+    its range once and keeps only the prefixes that the current row begins with.
+    Some are still open at the end of a range; the next ranges report how they
+    begin, which is at most n rows for each range.
+    """
+    parts = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = prefixes.repartitionByRange(parts, "prefix").sortWithinPartitions("prefix").withColumn("part", F.spark_partition_id())
+    found = materialize(ordered.mapInArrow(lambda batches: _scan_prefixes(batches, n), "prefix string, seq long, part int, state string"), "title-ranges")
+    opened = found.filter("state = 'open'").select("prefix", "part")
+    begun = found.filter("state = 'begin'").select("prefix", F.col("part").alias("later"), "seq")
+    continued = opened.join(begun, "prefix").filter("later > part").select("prefix", "seq")
+    own = found.filter("state <> 'begin'").select("prefix", "seq")
+    return own.unionByName(continued).groupBy("prefix").agg(F.min("seq").alias("first_seq"))
+
+
+def _scan_prefixes(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Smallest seq below each prefix of one sorted range: 'closed' or 'open', and 'begin' for the first row's own beginnings."""
+    above: list[list] = []  # prefixes that the current row begins with, and the smallest seq below each
+    start, common, least, part = None, 0, [], 0
+
+    def close(keep: int) -> None:
+        while len(above) > keep:
+            prefix, seq = above.pop()
+            rows.append((prefix, seq, part, "closed"))
+            if above:
+                above[-1][1] = min(above[-1][1], seq)
+
+    for batch in batches:
+        rows: list[tuple] = []
+        part = batch.column("part")[0].as_py() if batch.num_rows else part
+        for prefix, seq in zip(batch.column("prefix").to_pylist(), batch.column("seq").to_pylist()):
+            if start is None:
+                start, common = prefix, len(prefix)
+                least = [seq] * (common + 1)
+            elif common:
+                common = len(os.path.commonprefix([start[:common], prefix]))
+                least[common] = min(least[common], seq)
+            while above and not prefix.startswith(above[-1][0]):
+                close(len(above) - 1)
+            if len(prefix) < n:
+                above.append([prefix, seq])
+            else:
+                rows.append((prefix, seq, part, "closed"))
+                if above:
+                    above[-1][1] = min(above[-1][1], seq)
+        yield _prefix_rows(rows)
+    rows = []
+    close(0)
+    rows = [(prefix, seq, part, "open") for prefix, seq, part, _ in rows]
+    for size in range(len(least) - 1, 0, -1):
+        least[size - 1] = min(least[size - 1], least[size])
+        rows.append((start[:size], least[size], part, "begin"))
+    yield _prefix_rows(rows)
+
+
+def _prefix_rows(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"prefix": pa.string(), "seq": pa.int64(), "part": pa.int32(), "state": pa.string()}
+    return pa.record_batch({name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
 
 
 def prepare_batch(raw: DataFrame) -> DataFrame:
