@@ -112,5 +112,10 @@ def unit_draw(seed: int, column: str, key: Column) -> Column:
     The first 8 hex digits of the digest, read as an unsigned integer and
     divided by 2^32.  It depends only on the key, never on partitioning.
     """
+    return whole_draw(seed, column, key) / F.lit(4294967296.0)
+
+
+def whole_draw(seed: int, column: str, key: Column) -> Column:
+    """The same draw as a whole number below 2^32."""
     text = F.concat(F.lit(f"{seed}:{column}:"), F.coalesce(key, F.lit("")))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")

@@ -10,12 +10,13 @@ row order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biblioscope.functions.joins import left_lookup
-from biblioscope.functions.text import unit_draw
+from biblioscope.functions.text import unit_draw, whole_draw
 from biblioscope.operators.numbering import number_rows
+from biblioscope.sources.tables import materialize
 
 LOCATION_COLUMNS = ["institution", "country", "city", "latitude", "longitude"]
 
@@ -113,8 +114,7 @@ def assign_location(df: DataFrame, locations: DataFrame, key: str = "doi", seed:
     numbered = number_rows(locations, [order], "_idx")
     # the lookup size as a scalar subquery: evaluated once by Spark, no driver round trip
     n = locations.select(F.count(F.lit(1))).scalar()
-    text = F.concat(F.lit(f"{seed}:{column}:"), F.coalesce(F.col(key), F.lit("")))
-    k = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    k = whole_draw(seed, column, F.col(key))
     drawn = df.withColumn("_idx", F.floor(k * n / F.lit(4294967296)) + 1)
     cols = [c for c in locations.columns]
     look = numbered.select("_idx", *[F.col(c).alias(f"_loc_{c}") for c in cols])
@@ -124,6 +124,60 @@ def assign_location(df: DataFrame, locations: DataFrame, key: str = "doi", seed:
     return out
 
 
+PLACE_COLUMNS = ["country", "city", "latitude", "longitude"]
+
+
+def affiliation_weights(df: DataFrame, locations: DataFrame) -> DataFrame:
+    """``locations`` with ``weight``, the number of rows with a country that name the affiliation."""
+    named = df.filter("country is not null and affiliation is not null").groupBy("affiliation").agg(F.count(F.lit(1)).alias("weight"))
+    return locations.join(named, "affiliation", "left").withColumn("weight", F.coalesce("weight", F.lit(0)))
+
+
+def cumulative_ranges(weighted: DataFrame, order: str) -> tuple[DataFrame, int, int]:
+    """``weighted`` with its part of the line from 0 to the total weight: low, high and the cells it touches.
+
+    Rows follow ``order``.  Cells are as long as the mean weight, so all rows
+    together touch at most twice as many cells as there are rows.  Also returns
+    the total weight and a cell's length.
+    """
+    rows = materialize(number_rows(weighted.filter("weight > 0"), [order], "_no"), "weighted-rows")
+    count, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("weight"), F.lit(0))).first()
+    length = max(1, -(-total // max(1, count)))
+    # sums of blocks first, so no task adds up the whole table
+    block = F.floor(F.col("_no") / 10_000)
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_block").orderBy("_no")
+    blocks = rows.groupBy(block.alias("_block")).agg(F.sum("weight").alias("_sum")).select("_block", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    placed = rows.withColumn("_block", block).join(blocks, "_block").withColumn("high", F.col("_start") + F.sum("weight").over(within))
+    low = F.col("high") - F.col("weight")
+    cells = F.expr(f"sequence((high - weight) div {length}, (high - 1) div {length})")
+    return placed.withColumn("low", low).withColumn("cell", F.explode(cells)).drop("_no", "_block", "_start"), total, length
+
+
+def assign_weighted_location(df: DataFrame, weighted: DataFrame, key: str = "doi", seed: int = 42, column: str = "location") -> DataFrame:
+    """Give rows without any location one whole row of ``weighted``, drawn by its weight; flag them as ``imputed``.
+
+    The draw depends on ``key`` alone.  It points at a place on the line of all
+    weights, and rows meet the ranges in the cell of that place, so a table of any
+    size is searched by an equi-join.  With no weight at all nothing is drawn.
+    """
+    ranges, total, length = cumulative_ranges(weighted, "affiliation")
+    missing = F.lit(True)
+    for c in PLACE_COLUMNS:
+        missing = missing & F.col(c).isNull()
+    if not total:
+        return df.withColumn("imputed", F.lit(False))
+    exact = whole_draw(seed, column, F.col(key)).cast("decimal(38,0)") * F.lit(total).cast("decimal(19,0)")
+    point = F.when(missing, F.floor(exact / F.lit(2**32).cast("decimal(10,0)")).cast("bigint"))
+    drawn = df.withColumn("_point", point).withColumn("_cell", F.expr(f"_point div {length}"))
+    rows = ranges.select("cell", "low", "high", *[F.col(c).alias(f"_{c}") for c in PLACE_COLUMNS])
+    # rows that draw nothing skip the join
+    hit = (drawn.filter("_point is not null").join(rows, (F.col("_cell") == F.col("cell")) & (F.col("_point") >= F.col("low")) & (F.col("_point") < F.col("high")))
+           .withColumns({c: F.col(f"_{c}") for c in PLACE_COLUMNS}))
+    kept = drawn.filter("_point is null")
+    return (hit.select(*df.columns, F.lit(True).alias("imputed")).unionByName(kept.select(*df.columns, F.lit(False).alias("imputed"))))
+
+
 # Reference SQL (DuckDB) for the lookups and draws.
 ENRICH_LOCATION_SQL = """SELECT p.seq, p.affiliation,
  coalesce(p.institution, i.institution) AS institution, coalesce(p.country, i.country) AS country,

@@ -128,12 +128,14 @@ def top_laboratories(base: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def counts() -> list[Column]:
+    """Rows loaded from the store and rows left for analysis, as aggregates."""
+    return [F.count(F.lit(1)).alias("loaded"), F.count_if(F.col("year").isNotNull() & F.col("country").isNotNull()).alias("analysed")]
+
+
 def row_counts(store: DataFrame) -> DataFrame:
     """Rows loaded from the store and rows left for analysis, in one pass."""
-    return store.agg(
-        F.count(F.lit(1)).alias("loaded"),
-        F.count_if(F.col("year").isNotNull() & F.col("country").isNotNull()).alias("analysed"),
-    )
+    return store.agg(*counts())
 
 
 def global_export(base: DataFrame) -> DataFrame:

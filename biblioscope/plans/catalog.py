@@ -219,6 +219,14 @@ def assign_weighted_quartile(spark, root):
     return enrich.assign_weighted(_pubs(spark, root)).select("seq", "quartile", "imputed")
 
 
+def assign_weighted_location(spark, root):
+    """Publications whose missing locations are drawn from the institutions, by how often each is named."""
+    pubs, institutions = _pubs(spark, root), read_table(spark, root, "institutions")
+    filled = enrich.enrich_location(pubs, institutions).drop("filled")
+    out = enrich.assign_weighted_location(filled, enrich.affiliation_weights(pubs, institutions))
+    return out.select("seq", "country", "city", "latitude", "longitude", "imputed")
+
+
 def impute_by_tier(spark, root):
     return enrich.impute_by_tier(_pubs(spark, root)).select("seq", "quartile", "citations", "impact_factor", "imputed")
 

@@ -14,7 +14,7 @@ import json
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from biblioscope import schema
@@ -38,7 +38,9 @@ def run_reports(store: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, D
     """Compute every dashboard report from one run over the store and write them.
 
     Each run writes a new version folder under ``out_dir`` (see ``latest_version``).
-    The columns of the reports are persisted once, and every report reads them.  Bounded
+    The columns of the reports are persisted once, and every report reads them; rows
+    are counted on the way.  Only the full export scans the store again, because its
+    long texts would fill the executors' memory.  Bounded
     reports are written as one JSON array file each; the full export
     (``global_data.json``) is unbounded, so it is a folder of JSON-lines parts
     written in parallel.  A ``_SUCCESS`` marker in the version folder is written last.
@@ -47,18 +49,19 @@ def run_reports(store: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, D
     spark = store.sparkSession
     version = new_version(out_dir)
     exported = sorted(set(reports.ANALYSIS_COLUMNS) | {"abstract", "doi", "url"})
-    base = reports.analysis_base(store, sorted(reports.ANALYSIS_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    seen = Observation()
+    counted = store.observe(seen, *reports.counts())
+    base = reports.analysis_base(counted, sorted(reports.ANALYSIS_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary_rows = []
         for name, fn in reports.WRITTEN_REPORTS.items():
             n = io.write_json_array(fn(base), f"{version}/{name}.json")
             summary_rows.append((name, n))
         io.export_json_lines(reports.global_export(reports.analysis_base(store, exported)), f"{version}/global_data.json")
-        analysed = base.count()
+        loaded, analysed = seen.get["loaded"], seen.get["analysed"]
         summary_rows.append(("global_data", analysed))
         # one-row results are taken before the cache is released
         stats_row = reports.global_stats(base).first()
-        loaded = store.count()
     finally:
         base.unpersist()
     write_marker(spark, f"{version}/{io.COMMITTED}")
