@@ -11,7 +11,7 @@ publication with thousands of authors are made by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biblioscope.operators.warehouse import named
@@ -77,6 +77,26 @@ def top_coauthors(links: DataFrame, k: int = 20, busiest: int = BUSIEST) -> Data
     return result.orderBy(F.desc("publications"), "author_a", "author_b")
 
 
+def author_profiles(base: DataFrame) -> DataFrame:
+    """One row per author: publications, citations, h-index, first and last year, and number of coauthors.
+
+    Publications are counted per author and citation count first, so an author
+    of very many publications is no large group: the h-index follows from how many
+    publications have at least c citations, for each c that occurs.  Unknown
+    citations count as 0.
+    """
+    links = base.select("seq", "year", F.coalesce("citations", F.lit(0)).cast("long").alias("c"), F.explode(F.array_distinct("authors")).alias("author"))
+    links = materialize(links.filter(named("author")), "author-links")
+    counts = links.groupBy("author", "c").agg(F.count(F.lit(1)).alias("n"), F.min("year").alias("first"), F.max("year").alias("last"))
+    at_least = F.sum("n").over(Window.partitionBy("author").orderBy(F.desc("c")))
+    profiles = counts.withColumn("h", F.greatest(F.least("c", at_least), F.lit(0))).groupBy("author").agg(
+        F.sum("n").alias("publications"), F.sum(F.col("n") * F.col("c")).alias("citations"), F.max("h").cast("int").alias("h_index"),
+        F.min("first").alias("first_year"), F.max("last").alias("last_year"))
+    pairs = count_pairs(links.select(F.col("seq").alias("publication"), "author"))
+    others = pairs.select(F.explode(F.array("author_a", "author_b")).alias("author")).groupBy("author").agg(F.count(F.lit(1)).alias("coauthors"))
+    return profiles.join(others, "author", "left").withColumn("coauthors", F.coalesce("coauthors", F.lit(0)))
+
+
 # Reference SQL (DuckDB); its text order is that of code points.
 TOP_COAUTHORS_SQL = """WITH l AS (SELECT DISTINCT seq, author FROM (
   SELECT seq, unnest(authors) AS author FROM publications WHERE year IS NOT NULL AND country IS NOT NULL) m
@@ -84,3 +104,11 @@ TOP_COAUTHORS_SQL = """WITH l AS (SELECT DISTINCT seq, author FROM (
 SELECT a.author AS author_a, b.author AS author_b, count(*) AS publications
 FROM l a JOIN l b ON a.seq = b.seq AND a.author < b.author
 GROUP BY ALL ORDER BY publications DESC, author_a, author_b LIMIT 20"""
+AUTHOR_PROFILES_SQL = """WITH l AS (SELECT seq, year, coalesce(citations, 0) AS c, author FROM (
+  SELECT seq, year, citations, unnest(list_distinct(authors)) AS author FROM publications WHERE year IS NOT NULL AND country IS NOT NULL) m
+  WHERE author NOT IN ('', 'Unknown')),
+r AS (SELECT *, row_number() OVER (PARTITION BY author ORDER BY c DESC) AS place FROM l),
+o AS (SELECT a.author, count(DISTINCT b.author) AS coauthors FROM l a JOIN l b ON a.seq = b.seq AND a.author <> b.author GROUP BY a.author)
+SELECT author, count(*) AS publications, sum(c)::BIGINT AS citations, count(*) FILTER (WHERE c >= place)::INT AS h_index,
+min(year) AS first_year, max(year) AS last_year, coalesce(any_value(coauthors), 0) AS coauthors
+FROM r LEFT JOIN o USING (author) GROUP BY author"""

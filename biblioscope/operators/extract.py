@@ -167,6 +167,22 @@ def with_scope(per_page: DataFrame, max_offset: int = MAX_OFFSET) -> DataFrame:
     return scoped.select(*per_page.columns, in_scope.alias("in_scope"))
 
 
+def resume_search_crawl(terms: DataFrame, pages: DataFrame, step: int = 50, max_offset: int = MAX_OFFSET) -> DataFrame:
+    """Where each active term's crawl stands: 'fetch' with the next page, 'dry' or 'complete'.
+
+    A crawl stands at the first offset of its plan whose page was never fetched
+    or has no valid entry in one of its copies.  Only planned pages are parsed.
+    """
+    plan = build_search_plan(terms, step, max_offset)
+    planned = pages.select("page_id", "keyword", "offset", "html").join(plan, ["keyword", "offset"], "left_semi")
+    fetched = parse_pages(planned).groupBy("keyword", "offset").agg(F.min(F.coalesce("valid", F.lit(0))).alias("valid"))
+    stands = F.coalesce(F.col("valid") == 0, F.lit(True))
+    stop = F.min(F.when(stands, F.struct("offset", "valid", "url"))).alias("stop")
+    return plan.join(fetched, ["keyword", "offset"], "left").groupBy("term_id", "keyword").agg(stop).select(
+        "term_id", "keyword", F.when(F.col("stop").isNull(), "complete").when(F.col("stop.valid") == 0, "dry").otherwise("fetch").alias("state"),
+        *[F.when(F.col("stop.valid").isNull(), F.col(f"stop.{name}")).alias(out) for name, out in (("offset", "next_offset"), ("url", "url"))])
+
+
 ITEM_COLUMNS = ["page_id", "position", "keyword", "title", "year", "authors", "abstract",
                 "doi", "url", "source", "journal", "quartile", "citations"]
 

@@ -280,16 +280,24 @@ def prepare_batch(raw: DataFrame) -> DataFrame:
     return cleaned.withColumns({"title": title, "doi": doi})
 
 
+def _shared(keys: DataFrame, batch: DataFrame, col: str) -> DataFrame:
+    """The store's ``keys`` that the batch has too."""
+    return keys.join(batch.filter(F.col(col).isNotNull()).select(col).distinct(), col, "left_semi")
+
+
 def label_batch(prepared: DataFrame, store: DataFrame) -> DataFrame:
     """Outcome per prepared item: 'invalid', 'duplicate' or 'inserted'.
 
     Store lookups are two equi anti joins (never one OR-join, which would
-    plan as a nested loop) against only the store's key columns.
+    plan as a nested loop) against only those store keys that the batch has too.
+    The batch's keys are written first, so Spark knows their size: those of a
+    small batch are sent to the store's rows, which then don't move.
     """
     valid = prepared.filter(F.col("reason").isNull())
     keyed = valid.select("seq", real_doi_key(F.col("doi")).alias("dkey"), F.col("title").alias("tkey"))
+    keyed = materialize(keyed, "batch-keys")
     dois, titles = store_keys(store)
-    fresh = anti_join(anti_join(keyed, dois, "dkey"), titles, "tkey")
+    fresh = anti_join(anti_join(keyed, _shared(dois, keyed, "dkey"), "dkey"), _shared(titles, keyed, "tkey"), "tkey")
     chosen = first_wins(fresh)
     outcome = (F.when(F.col("reason").isNotNull(), F.lit("invalid"))
                .when(F.col("kept"), F.lit("inserted"))

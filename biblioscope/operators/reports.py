@@ -9,7 +9,7 @@ Ties are always broken by the group keys, so every report has one answer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biblioscope.functions.sqltext import BASE as _B
@@ -82,6 +82,27 @@ def top_keywords(base: DataFrame, k: int = 50) -> DataFrame:
             .orderBy(F.desc("count"), _asc("word")).limit(k))
 
 
+def trending_title_words(base: DataFrame, k: int = 10) -> DataFrame:
+    """For each year, the k title words whose share of publications rose most against the year before.
+
+    Words are those of ``top_keywords``, once per publication.  Years without a
+    predecessor are left out.  Within a year all rises have the same denominator,
+    so they are ordered by their exact numerators.
+    """
+    words = F.array_distinct(F.filter(F.split(F.lower("title"), " ", -1), lambda word: word.rlike(r"\A[a-z]{4,}\z")))
+    counts = base.select("year", F.explode(words).alias("word")).groupBy("year", "word").agg(F.count(F.lit(1)).alias("n"))
+    sizes = base.groupBy("year").agg(F.count(F.lit(1)).alias("size"))
+    sizes = sizes.join(sizes.select((F.col("year") + 1).alias("year"), F.col("size").alias("size_before")), "year")
+    earlier = Window.partitionBy("word").orderBy("year").rangeBetween(-1, -1)
+    n_before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    numerator = F.col("n").cast("decimal(19,0)") * F.col("size_before") - F.col("n_before").cast("decimal(19,0)") * F.col("size")
+    risen = counts.withColumn("n_before", n_before).join(sizes, "year").withColumn("numerator", numerator).filter("numerator > 0")
+    place = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("numerator"), "word"))
+    share = F.col("n") / F.col("size")
+    return risen.withColumn("rank", place).filter(F.col("rank") <= k).select(
+        "year", "rank", "word", F.col("n").alias("publications"), share.alias("share"), (share - F.col("n_before") / F.col("size_before")).alias("rise"))
+
+
 def country_keyword_matrix(base: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent (country, keyword) pairs, in long form."""
     return (base.groupBy("country", "keyword").agg(F.count(F.lit(1)).alias("count"))
@@ -196,6 +217,16 @@ ORDER BY count DESC, city NULLS LAST, country LIMIT 10"""
 TOP_KEYWORDS_SQL = f"""SELECT word, count(*) AS count
 FROM (SELECT unnest(string_split(lower(title), ' ')) AS word FROM {_B} b) w
 WHERE regexp_full_match(word, '[a-z]{{4,}}') GROUP BY word ORDER BY count DESC, word LIMIT 50"""
+TRENDING_TITLE_WORDS_SQL = f"""WITH w AS (SELECT year, word, count(*) AS n FROM (
+  SELECT year, unnest(list_distinct(string_split(lower(title), ' '))) AS word FROM {_B} b) t
+  WHERE regexp_full_match(word, '[a-z]{{4,}}') GROUP BY ALL),
+s AS (SELECT year, count(*) AS size FROM {_B} b GROUP BY year),
+r AS (SELECT w.year, w.word, w.n, w.n / s.size AS share, w.n / s.size - coalesce(v.n, 0) / p.size AS rise,
+  w.n::HUGEINT * p.size - coalesce(v.n, 0)::HUGEINT * s.size AS numerator
+  FROM w JOIN s ON s.year = w.year JOIN s p ON p.year = w.year - 1
+  LEFT JOIN w v ON v.year = w.year - 1 AND v.word = w.word)
+SELECT year, row_number() OVER (PARTITION BY year ORDER BY numerator DESC, word) AS rank, word, n AS publications, share, rise
+FROM r WHERE numerator > 0 QUALIFY rank <= 10"""
 COUNTRY_KEYWORD_MATRIX_SQL = f"""SELECT country, keyword, count(*) AS count FROM {_B} b
 GROUP BY country, keyword ORDER BY count DESC, country, keyword NULLS LAST LIMIT 20"""
 TEMPORAL_EVOLUTION_SQL = f"""SELECT year, keyword, count(*) AS count FROM {_B} b GROUP BY year, keyword

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblioscope.operators import enrich, extract, ingest, quality, reports, warehouse
-from biblioscope.operators import approx, coauthors
-from biblioscope.plans import jobs
+from biblioscope.operators import approx, coauthors, papers
+from biblioscope.plans import jobs, summaries
 from biblioscope.sources import io
 from biblioscope.sources.tables import read_table, scratch_dir
 
@@ -62,6 +62,10 @@ def top_keywords(spark, root):
     return reports.top_keywords(_base(spark, root))
 
 
+def trending_title_words(spark, root):
+    return reports.trending_title_words(_base(spark, root))
+
+
 def country_keyword_matrix(spark, root):
     return reports.country_keyword_matrix(_base(spark, root))
 
@@ -204,8 +208,18 @@ def append_publications(spark, root):
 
 
 def reports_after_ingest(spark, root):
-    out, store = _ingested(spark, root)
-    return reports.publications_by_year(reports.analysis_base(io.read_store(spark, store)))
+    """The year report before and after a batch ingest; the second run reads only what the batch added."""
+    store, summary = scratch_dir(spark, "store"), scratch_dir(spark, "summary")
+    io.seed_store(_pubs(spark, root), store)
+    summaries.refresh_summary(spark, store, summary)
+    jobs.ingest_batch(_raw(spark, root), store, batch_id=1)
+    summaries.refresh_summary(spark, store, summary)
+    return summaries.publications_by_year(summaries.read_summary(spark, summary, "totals"))
+
+
+def merge_paper_versions(spark, root):
+    """All crawled versions of a paper as one record with every search term that found it."""
+    return papers.merge_paper_versions(_raw(spark, root))
 
 
 # ---------------------------------------------------------------- enrichment
@@ -245,6 +259,11 @@ def build_search_plan(spark, root):
     return extract.build_search_plan(read_table(spark, root, "search_terms"))
 
 
+def resume_search_crawl(spark, root):
+    """Where each active search term's crawl stands, and which page to fetch next."""
+    return extract.resume_search_crawl(read_table(spark, root, "search_terms"), _listing(spark, root))
+
+
 def split_listing(spark, root):
     e = extract.split_listing(_listing(spark, root).select("page_id", "keyword", "offset", "html"))
     return e.select("page_id", "position", "keyword", "offset", F.col("e.href").alias("href"),
@@ -415,6 +434,11 @@ def extend_warehouse(spark, root):
     return jobs.ingest_to_warehouse(_raw(spark, root), store, target, batch_id=1)
 
 
+def author_profiles(spark, root):
+    """Publications, citations, h-index, active years and number of coauthors of every author."""
+    return coauthors.author_profiles(_base(spark, root))
+
+
 def top_coauthors(spark, root):
     """The pairs of authors who published together most often."""
     return coauthors.top_coauthors(coauthors.publication_authors(_base(spark, root)))

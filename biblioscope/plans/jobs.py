@@ -91,6 +91,19 @@ def ingest_batch(raw: DataFrame, store_dir: str, batch_id: int | str, spider_nam
     return labelled.select("seq", "outcome", "reason", "title", "doi")
 
 
+def compact_store(spark: SparkSession, store_dir: str, target_mb: int = 128) -> DataFrame:
+    """Merge the small files that frequent appends leave; readers see the same rows.
+
+    Returns, for each year, its publications, their first and last seq, and the
+    number of data files that readers read before and after.
+    """
+    before = materialize(io.store_layout(spark, store_dir).select("year", F.col("files").alias("files_before")), "layout")
+    io.merge_commits(spark, store_dir, target_mb)
+    after = io.store_layout(spark, store_dir).withColumnRenamed("files", "files_after").alias("a")
+    return after.join(before.alias("b"), F.col("a.year").eqNullSafe(F.col("b.year")), "left").select(
+        "a.year", "publications", "first_seq", "last_seq", F.coalesce("files_before", F.lit(0)).alias("files_before"), "files_after")
+
+
 # ---------------------------------------------------------------- crawl
 
 def crawl_to_store(pages: DataFrame, store_dir: str, institutions: DataFrame, batch_id: int,
@@ -399,6 +412,9 @@ def main(argv: list[str] | None = None) -> None:
     e.add_argument("--target", required=True)
     e.add_argument("--batch-id", type=int, required=True)
     e.add_argument("--spider", default="arxiv")
+    m = sub.add_parser("compact", help="merge the small files that frequent appends leave in the store")
+    m.add_argument("--store", required=True)
+    m.add_argument("--target-mb", type=int, default=128)
     a = ap.parse_args(argv)
     spark = _session(f"biblioscope-{a.job}")
     if a.job == "reports":
@@ -417,6 +433,9 @@ def main(argv: list[str] | None = None) -> None:
         out = crawl_to_store(pages, a.store, inst, a.batch_id)
         out.write.parquet(f"{a.outcomes}/batch_id={a.batch_id}")
         print(json.dumps(ingest.ingest_stats(out).first().asDict()))
+    elif a.job == "compact":
+        files = compact_store(spark, a.store, a.target_mb).agg(F.sum("files_before").alias("before"), F.sum("files_after").alias("after"))
+        print(json.dumps(files.first().asDict()))
     elif a.job == "exports":
         out = read_exports(io.export_lines(spark, a.lines), a.items, a.rejects)
         print(json.dumps({r.status: r["count"] for r in out.groupBy("status").count().collect()}))

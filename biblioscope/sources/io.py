@@ -14,15 +14,12 @@ published last tells readers that the folder is complete.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblioscope import schema
-from biblioscope.sources.commits import Commit, attempt_path, commits, content_digest, write_batch
-from biblioscope.sources.tables import hadoop_fs, path_exists
+from biblioscope.sources.commits import Commit, Merge, attempt_path, content_digest, pieces, publish_merge, write_batch
+from biblioscope.sources.tables import folder_bytes, hadoop_fs, path_exists, session_setting
 
 COMMITTED = "_SUCCESS"
 
@@ -87,18 +84,6 @@ def _loose_text(v: Column, path: str, zero_is_null: bool = False) -> Column:
     return out
 
 
-@contextmanager
-def repeated_keys(spark: SparkSession) -> Iterator[None]:
-    """JSON objects that name a key twice are read within this block, and the last value counts."""
-    name = "spark.sql.variant.allowDuplicateKeys"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _parsed_lines(lines: DataFrame, keep_line: bool) -> DataFrame:
     """The line as variant ``v``, or null unless it is one JSON value and nothing else.
 
@@ -124,7 +109,8 @@ def parse_export_lines(lines: DataFrame, keep_line: bool = False, whole_record:
     With ``whole_record``, every field of the store is read, not only those that
     loads look at.
     """
-    with repeated_keys(lines.sparkSession):
+    # of a key that an object names twice, the last value counts
+    with session_setting(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
         parsed = _parsed_lines(lines, keep_line)
     ok = F.col("v").isNotNull() & _vtype(F.col("v")).startswith("OBJECT")
     vv = F.col("v")
@@ -182,6 +168,10 @@ def read_item_exports(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- store writes
 
+def _laid_out(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "year").sortWithinPartitions("year", "keyword")
+
+
 def append_publications(records: DataFrame, store: str, batch_id: int | str, digest: str | None = None) -> bool:
     """Append one batch of records to the store; a replayed batch id adds nothing.
 
@@ -192,8 +182,7 @@ def append_publications(records: DataFrame, store: str, batch_id: int | str, dig
     is that of the records.  Returns whether the batch was written now.
     """
     rows = conform(records, schema.STORE)
-    laid_out = rows.hint("rebalance", "year").sortWithinPartitions("year", "keyword")
-    return write_batch(laid_out, store, batch_id, content_digest(rows) if digest is None else digest, "year")
+    return write_batch(_laid_out(rows), store, batch_id, content_digest(rows) if digest is None else digest, "year")
 
 
 def read_store(spark: SparkSession, store: str, before: Commit | None = None) -> DataFrame:
@@ -202,10 +191,10 @@ def read_store(spark: SparkSession, store: str, before: Commit | None = None) ->
     ``before`` limits the read to batches committed earlier, which lets a
     replayed batch compare with the history that it met the first time.
     """
-    return read_commits(spark, store, [c for c in commits(spark, store) if before is None or c.number < before.number])
+    return read_commits(spark, store, pieces(spark, store, before))
 
 
-def read_commits(spark: SparkSession, store: str, chosen: list[Commit]) -> DataFrame:
+def read_commits(spark: SparkSession, store: str, chosen: list[Commit | Merge]) -> DataFrame:
     """The rows that these commits added to a store folder."""
     seen = [attempt_path(store, c) for c in chosen]
     if not seen:
@@ -213,6 +202,40 @@ def read_commits(spark: SparkSession, store: str, chosen: list[Commit]) -> DataF
     return conform(spark.read.schema(schema.STORE).option("basePath", store).parquet(*seen), schema.STORE)
 
 
+def merge_commits(spark: SparkSession, store: str, target_mb: int = 128, growth: float | None = None) -> int:
+    """Merge the files of earlier appends, year by year, up to about ``target_mb`` each; return how many folders readers read now.
+
+    Readers see the old files or the merged ones, never both, whenever the run
+    stops, and appends that end meanwhile are kept beside the merge.  Old files
+    stay until their owner removes them.
+
+    The whole store is merged by default.  With ``growth``, only its newest
+    folders are: an older one joins them while it is at most ``growth`` times as
+    large as all newer ones together.  So a store that is merged after every few
+    appends rewrites each row a number of times that grows with the logarithm of
+    its size, and the number of folders grows no faster.
+    """
+    found = pieces(spark, store)
+    start = 0
+    if growth is not None and found:
+        start, newer = len(found) - 1, folder_bytes(spark, attempt_path(store, found[-1]))
+        while start and (size := folder_bytes(spark, attempt_path(store, found[start - 1]))) <= growth * newer:
+            start, newer = start - 1, newer + size
+    chosen = found[start:]
+    if len(chosen) < 2:
+        return len(found)
+    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", f"{target_mb}m"):
+        publish_merge(spark, store, chosen, _laid_out(read_commits(spark, store, chosen)).write.partitionBy("year").parquet)
+    return start + 1
+
+
+def store_layout(spark: SparkSession, store: str) -> DataFrame:
+    """year, publications, first_seq, last_seq and the number of data files that readers read, for each year."""
+    rows = read_store(spark, store).select("year", "seq", F.input_file_name().alias("file"))
+    return rows.groupBy("year").agg(F.count(F.lit(1)).alias("publications"), F.min("seq").alias("first_seq"),
+                                    F.max("seq").alias("last_seq"), F.count_distinct("file").alias("files"))
+
+
 def seed_store(publications: DataFrame, store: str) -> None:
     """Start a store folder from an existing publications table."""
     append_publications(publications, store, "seed")

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,6 +77,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    fs, p = hadoop_fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A setting of the session that holds within this block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to publish a finished output)."""
     fs, p = hadoop_fs(spark, path)

@@ -35,10 +35,15 @@ from pyspark.sql import functions as F
 from biblioscope import schema
 from biblioscope.operators import extract, reports
 from biblioscope.plans import jobs
-from biblioscope.sources.commits import attempt_path, commits, write_batch
+from biblioscope.sources import io
+from biblioscope.sources.commits import attempt_path, commits, pieces, write_batch
 from biblioscope.sources.tables import materialize
 
 
+#: Folders of a store that a micro-batch reads before small ones are merged.
+MAX_FOLDERS = 20
+
+
 def _committed_batches(spark: SparkSession, root: str) -> list[str]:
     return [attempt_path(root, commit) for commit in commits(spark, root)]
 
@@ -65,6 +70,7 @@ def ingest_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
 
     A micro-batch's store id joins its number with a hash of the checkpoint
     folder, so it never meets the id of a submitted batch or another stream.
+    Small appends are merged once the store has more than ``MAX_FOLDERS`` folders.
     """
     raw = (spark.readStream.schema(schema.RAW_ITEM)
            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
@@ -73,6 +79,8 @@ def ingest_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
         bid = f"{_stream_name(checkpoint)}-{epoch_id}"
         out = jobs.ingest_batch(batch, store, bid, spider_name)
         write_batch(out, outcomes, bid)
+        if len(pieces(spark, store)) > MAX_FOLDERS:
+            io.merge_commits(spark, store, growth=2)
 
     return _run(raw.writeStream.foreachBatch(each), checkpoint, once)
 

@@ -52,6 +52,8 @@ CASES = {
     "bridge_publication_author": warehouse.BRIDGE_PUBLICATION_AUTHOR_SQL,
     "star_summary": warehouse.STAR_SUMMARY_SQL,
     "top_coauthors": coauthors.TOP_COAUTHORS_SQL,
+    "author_profiles": coauthors.AUTHOR_PROFILES_SQL,
+    "trending_title_words": reports.TRENDING_TITLE_WORDS_SQL,
     "rejects_by_reason": quality.REJECTS_BY_REASON_SQL,
 }
 
