@@ -5,7 +5,8 @@ the same length: the largest product is then the smallest distance.  Vectors are
 paged by their nearest pivot, each page with its covering radius.  A query goes
 only to pages that may beat the k-th best score that it has among the pivots.
 A page is an M-tree: nodes with covering radii and distances to their parents,
-searched best first, where the triangle inequality saves most distances.
+searched best first, where the triangle inequality saves most distances.  Its
+vectors move once, and the queries stream past the tree built from them.
 """
 
 from __future__ import annotations
@@ -13,19 +14,21 @@ from __future__ import annotations
 import dataclasses
 import heapq
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vectors that serve as pivots, on average.
 PIVOTS = 256
-#: Vectors of one tree, and queries that one search takes; larger pages and query sets are split.
-TREE_ROWS, QUERY_ROWS = 20_000, 5_000
+#: Vectors of one tree, and queries that one copy of it answers; a page with more of either is split over tasks.
+TREE_ROWS, QUERY_ROWS = 20_000, 50_000
 #: Vectors in a leaf, and children of an inner node.
 LEAF, FANOUT = 256, 16
+#: What a search has to itself: a page's tree, one of several if the page is large, and its copy, if many queries come.
+CELL = ["page", "part", "copy"]
 
 
 @dataclasses.dataclass
@@ -136,9 +139,8 @@ def quantize(table: DataFrame, vector: str, scale: int) -> DataFrame:
     return table.filter(F.col("vec_id").isNotNull() & F.col(vector).isNotNull() & (F.size(vector) > 0)).filter(finite).select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector"))
 
 
-def _matrix(column: pa.Array | pd.Series, width: int) -> np.ndarray:
-    values = column.flatten().to_numpy(zero_copy_only=False) if isinstance(column, pa.Array) else np.concatenate([*column, np.zeros(0, np.int64)])
-    return values.astype(np.int64).reshape(-1, width)
+def _matrix(column: pa.Array, width: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, width)
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -148,7 +150,6 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     rows with its own vec_id.  Ties go to the smaller vec_id.  If a query's vec_id
     is repeated, its smallest vector is asked.  All vectors must have one length.
     """
-    result = "query_id long, vec_id long, score long"
     norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     size, width, narrow, reach = vectors.agg(F.count("*"), F.max(F.size("vector")), F.min(F.size("vector")), F.max(norm)).first()
     if not size:
@@ -156,11 +157,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     if width != narrow:
         raise ValueError(f"vectors of {narrow} to {width} components")
     asked = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    asked_count = asked.count()
-    sample = vectors.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, PIVOTS / size)).toPandas()
-    if sample.empty:
-        sample = vectors.limit(1).toPandas()
-    pivot_ids, pivots = sample["vec_id"].to_numpy(), _matrix(sample["vector"], width)
+    sample = vectors.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, PIVOTS / size)).collect() or vectors.limit(1).collect()
+    pivot_ids, pivots = np.array([row.vec_id for row in sample]), np.array([row.vector for row in sample], np.int64)
     centers = lift(pivots, reach)
 
     def page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +172,6 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     covers = {row.page: row for row in paged.groupBy("page").agg(F.max("gap").alias("radius"), F.count("*").alias("rows")).collect()}
     radii = np.array([covers[i].radius if i in covers else -np.inf for i in range(len(pivots))])
     parts = np.array([-(-covers[i]["rows"] // TREE_ROWS) if i in covers else 0 for i in range(len(pivots))])
-    query_parts = max(1, -(-asked_count // QUERY_ROWS))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,21 +185,42 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
             query, target = np.nonzero(possible & (parts > 0))
             yield pa.record_batch({"vec_id": ids[query], "vector": batch.column("vector").take(pa.array(query)), "least": least[query], "page": target.astype(np.int32)})
 
-    def search(key: tuple, rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(rows) and len(asked):
-            tree = MetricTree(rows["vec_id"].to_numpy(), _matrix(rows["vector"], width), reach)
-            for query_id, query, least in zip(asked["vec_id"].tolist(), _matrix(asked["vector"], width), asked["least"].tolist()):
-                found += [(query_id, vec_id, score) for score, vec_id in tree.search(query_id, query, k, least)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64")
-
-    part_counts = F.array(*(F.lit(max(1, int(n))) for n in parts))
-    part = F.pmod(F.xxhash64("vec_id"), F.get(part_counts, F.col("page"))).cast("int")
-    query_part = F.pmod(F.xxhash64("vec_id"), F.lit(query_parts)).cast("int")
-    trees = paged.drop("gap").withColumn("part", part).withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))))
-    routed = asked.mapInArrow(route, "vec_id long, vector array<long>, least double, page int").withColumn("query_part", query_part).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.get(part_counts, F.col("page")) - 1)))
-    cell = ["page", "part", "query_part"]
-    hits = trees.groupBy(cell).cogroup(routed.groupBy(cell)).applyInPandas(search, result)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Build a tree from the vectors of each cell and ask it the queries that follow them."""
+        cell, held, tree = None, [], None
+        for batch in batches:
+            keys = np.stack([batch.column(name).to_numpy() for name in CELL], axis=1)
+            is_query = batch.column("least").is_valid().to_numpy(zero_copy_only=False)
+            ids, points, floors = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector"), width), batch.column("least").to_numpy(zero_copy_only=False)
+            changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1) | (is_query[1:] != is_query[:-1])) + 1
+            found = []
+            for low, high in pairwise([0, *changes.tolist(), batch.num_rows] if batch.num_rows else []):
+                if cell != (cell := tuple(keys[low])):
+                    held, tree = [], None
+                if not is_query[low]:
+                    held.append((ids[low:high], points[low:high]))
+                    continue
+                if held:
+                    tree, held = MetricTree(*map(np.concatenate, zip(*held)), reach), []
+                for i in range(low, high) if tree else ():
+                    found += [(ids[i], vec_id, score) for score, vec_id in tree.search(int(ids[i]), points[i], k, floors[i])]
+            columns = np.array(found, np.int64).reshape(-1, 3).T
+            yield pa.record_batch(dict(zip(["query_id", "vec_id", "score"], map(pa.array, columns))))
+
+    routed = asked.mapInArrow(route, "vec_id long, vector array<long>, least double, page int")
+    arriving = {row.page: row["count"] for row in routed.groupBy("page").count().collect()}
+    tree_count = F.get(F.array(*(F.lit(int(n)) for n in parts)), F.col("page"))
+    copy_count = F.get(F.array(*(F.lit(-(-arriving.get(i, 0) // QUERY_ROWS)) for i in range(len(pivots)))), F.col("page"))
+
+    def one_of(count: Column) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), count).cast("int")
+
+    def each_of(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    trees = paged.filter(copy_count > 0).select("vec_id", "vector", F.lit(None).cast("double").alias("least"), "page", one_of(tree_count).alias("part")).withColumn("copy", each_of(copy_count))
+    questions = routed.withColumn("part", each_of(tree_count)).withColumn("copy", one_of(copy_count))
+    cells = trees.unionByName(questions).repartition(*CELL).sortWithinPartitions(*CELL, F.col("least").isNotNull())
+    hits = cells.mapInArrow(search, "query_id long, vec_id long, score long")
     ranked = hits.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
