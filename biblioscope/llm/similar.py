@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biblioscope.operators.components import connected_components
@@ -238,13 +238,76 @@ def drop_most_others(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(bitmaps), (F.bitmap_bucket_number(place) == F.col("_page")) & is_set, "left_semi")
 
 
-def join_similar(docs: DataFrame) -> DataFrame:
+#: A document's groups, the part of each that it is in, and the cells (two parts) where it gets compared.
+MEETINGS = "array<struct<group:long,parts:int,own_part:int,cells:array<struct<part:int,other_part:int>>>>"
+
+
+def part_count(shingles: Column) -> Column:
+    """Parts for so many n-grams; a comparison holds two parts at once."""
+    return F.when(shingles <= CELL_SHINGLES, 1).otherwise(F.ceil(2 * shingles / CELL_SHINGLES)).cast("int")
+
+
+def part_of(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+
+
+def cell(part: Column, other_part: Column) -> Column:
+    return F.struct(part.alias("part"), other_part.alias("other_part"))
+
+
+def upto(parts: Column) -> Column:
+    return F.sequence(F.lit(0), parts - 1)
+
+
+def by_document(members: DataFrame) -> DataFrame:
+    """One row per document, with the groups it is in as `meetings`."""
+    return members.groupBy("doc_id", "n_shingles", "copies").agg(F.collect_list(F.struct("group", "parts", "own_part", "cells")).alias("meetings"))
+
+
+def compare_documents(known: DataFrame, meetings: DataFrame) -> DataFrame:
+    """doc_id, links and smallest, from every cell that a document of `meetings` is in."""
+    texts = drop_most_others(known, meetings).join(meetings, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "copies", "meetings")
+    cells = (texts.mapInArrow(add_sets, f"doc_id long, copies long, meetings {MEETINGS}, shingles binary")
+             .select("doc_id", "copies", "shingles", F.col("meetings.group").alias("groups"), F.explode("meetings").alias("m"))
+             .select("doc_id", "copies", "shingles", "groups", "m.group", "m.own_part", F.explode("m.cells").alias("c"))
+             .select("*", "c.part", "c.other_part").drop("c"))
+    cells = cells.repartition("group", "part", "other_part").sortWithinPartitions("group", "part", "other_part")
+    return materialize(cells.mapInArrow(compare, "doc_id long, links long, smallest long"), "links")
+
+
+def components_of(compared: DataFrame) -> DataFrame:
+    return connected_components(compared.select(F.col("doc_id").alias("a"), F.col("smallest").alias("b")))
+
+
+def meetings_of_rest(meetings: DataFrame, components: DataFrame) -> DataFrame:
+    """Meetings that complete the components of large groups whose parts have only met the first part.
+
+    `components` leaves out documents without links.  The documents of a group's
+    largest component needn't meet each other again.
+    The rest of the group meets all of it, so a group of near copies with few
+    others costs in proportion to its size.
+    """
+    members = meetings.select("doc_id", "n_shingles", "copies", F.inline("meetings")).filter("parts > 1").drop("cells")
+    members = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    largest = (members.groupBy("group", "component").agg(F.sum("n_shingles").alias("held")).groupBy("group")
+               .agg(F.max(F.struct("held", "component")).alias("most"), F.sum("held").alias("held")).filter("held > most.held")
+               .select("group", F.col("most.component").alias("largest"), part_count(F.col("held") - F.col("most.held")).alias("rest_parts")))
+    with_rest = F.transform(upto(F.col("rest_parts")), lambda rest: cell(rest, F.col("own_part")))
+    as_rest = F.transform(upto(F.col("parts")), lambda part: cell(part_of(F.col("rest_parts")), part))
+    cells = F.when(F.col("component") == F.col("largest"), with_rest).otherwise(F.array_union(with_rest, as_rest))
+    return materialize(by_document(members.join(largest, "group").withColumn("cells", cells)), "meetings")
+
+
+def join_similar(docs: DataFrame, count_links: bool = True) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id and n_links.
 
     `component_id` is the smallest doc_id that links lead to, itself included;
     `n_links` counts the documents it links with, copies included.  Documents
     without words link with nothing, and neither do rows without doc_id, whose
     component_id is null.  Rows that repeat a doc_id with the same text count as copies.
+
+    Counting links takes every pair of a group.  Without `count_links` there is no
+    n_links, and documents that are connected already aren't compared again.
     """
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = materialize(known.mapInArrow(sketch, "doc_id long, n_shingles long, set_hash long, keys array<long>"), "sketches")
@@ -253,29 +316,23 @@ def join_similar(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("keys").alias("keys")), "set-classes")
 
     # Groups of several sets; groups with the same members are compared once.
-    keyed = classes.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
+    keyed = classes.select("doc_id", "n_shingles", "copies", F.explode("keys").alias("key"))
     members = [F.count("*").alias("members"), F.bit_xor("doc_id").alias("x"), F.bit_xor(F.xxhash64("doc_id")).alias("y"), F.sum("n_shingles").alias("held")]
     groups = keyed.groupBy("key").agg(*members).filter("members > 1").groupBy("members", "x", "y").agg(F.min("key").alias("group"), F.first("held").alias("held"))
-    # Two parts are held at once.
-    parts = F.when(F.col("held") <= CELL_SHINGLES, 1).otherwise(F.ceil(2 * F.col("held") / CELL_SHINGLES)).cast("int")
-    groups = materialize(groups.select("group", parts.alias("parts")), "groups")
-    meetings = materialize(
-        keyed.join(groups, F.col("key") == F.col("group")).groupBy("doc_id").agg(F.collect_list(F.struct("group", "parts")).alias("meetings"))
-        .join(classes.select("doc_id", "n_shingles", "copies"), "doc_id"), "meetings")
-
-    # A large group's parts are compared two by two.
-    met = drop_most_others(known, meetings).join(meetings, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
-        add_sets, "doc_id long, meetings array<struct<group:long,parts:int>>, n_shingles long, copies long, shingles binary")
-    own_part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    cells = (met.select("doc_id", "copies", "shingles", F.col("meetings.group").alias("groups"), F.explode("meetings").alias("m"))
-             .select("*", "m.group", "m.parts").withColumn("own_part", own_part)
-             .withColumn("with_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .withColumn("part", F.least("own_part", "with_part")).withColumn("other_part", F.greatest("own_part", "with_part"))
-             .drop("m", "parts", "with_part"))
-    cells = cells.repartition("group", "part", "other_part").sortWithinPartitions("group", "part", "other_part")
-    compared = materialize(cells.mapInArrow(compare, "doc_id long, links long, smallest long"), "links")
+    groups = materialize(groups.select("group", part_count(F.col("held")).alias("parts")), "groups")
+
+    # A large group's parts meet two by two; for components alone, all of them meet the first part.
+    own_part = F.col("own_part")
+    partners = upto(F.col("parts")) if count_links else F.when(own_part == 0, upto(F.col("parts"))).otherwise(F.array(F.lit(0)))
+    placed = keyed.join(groups, F.col("key") == F.col("group")).withColumn("own_part", part_of(F.col("parts")))
+    cells = F.transform(partners, lambda other: cell(F.least(own_part, other), F.greatest(own_part, other)))
+    meetings = materialize(by_document(placed.withColumn("cells", cells)), "meetings")
+    compared = compare_documents(known, meetings)
+    components = components_of(compared)
+    if not count_links and not groups.filter("parts > 1").isEmpty():
+        compared = compared.unionByName(compare_documents(known, meetings_of_rest(meetings, components)))
+        components = components_of(compared)
 
-    components = connected_components(compared.select(F.col("doc_id").alias("a"), F.col("smallest").alias("b")))
     links = compared.groupBy("doc_id").agg(F.sum("links").alias("links"))
     named = materialize(
         classes.select("set_hash", "n_shingles", "doc_id", "copies").join(links, "doc_id", "left")
@@ -283,10 +340,11 @@ def join_similar(docs: DataFrame) -> DataFrame:
         .select("set_hash", "n_shingles", F.coalesce("component", "doc_id").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")),
         "named-classes")
     linked = F.col("doc_id").isNotNull()
-    return sketches.select("doc_id", "n_shingles", "set_hash").join(named, ["set_hash", "n_shingles"], "left").select(
+    joined = sketches.select("doc_id", "n_shingles", "set_hash").join(named, ["set_hash", "n_shingles"], "left").select(
         "doc_id", "n_shingles",
         F.when(linked, F.coalesce("component", "doc_id")).alias("component_id"),
         F.when(linked, F.coalesce("links", F.lit(0))).otherwise(0).alias("n_links"))
+    return joined if count_links else joined.drop("n_links")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
@@ -298,7 +356,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     texts = docs.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("_least"), F.max(F.xxhash64("text")).alias("_most"))
     shared = materialize(texts.filter("doc_id is not null and _least <> _most").select("doc_id"), "shared-ids")
     alone = docs.join(shared, "doc_id", "left_anti").filter("doc_id is not null")
-    kept = join_similar(alone).filter("doc_id = component_id").select("doc_id").distinct()
+    kept = join_similar(alone, count_links=False).filter("doc_id = component_id").select("doc_id").distinct()
     chosen = alone.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     several = docs.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return chosen.unionByName(several).unionByName(docs.filter("doc_id is null")).select(docs.columns)

@@ -56,7 +56,39 @@ def test_same_links_as_comparing_every_pair(spark, monkeypatch, cell):
     rows = copies_with_edits(cell)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar.join_similar(docs).collect()}
-    assert got == expected(rows)
+    want = expected(rows)
+    assert got == want
+    alone = {r.doc_id: r.component_id for r in similar.join_similar(docs, count_links=False).collect()}
+    assert alone == {doc_id: component for doc_id, (_, component, _) in want.items()}
+
+
+def test_parts_of_a_large_group_are_sent_in_proportion(spark, monkeypatch):
+    rng = random.Random(1)
+    base = [f"w{i}" for i in range(200)]
+    edits = [" ".join(base[:i] + ["x"] + base[i + 1 :]) for i in rng.sample(range(200), 160)]
+    monkeypatch.setattr(similar, "CELL_SHINGLES", 4000)
+    sent = []
+    compare = similar.compare_documents
+    monkeypatch.setattr(similar, "compare_documents", lambda known, meetings: sent.append(
+        meetings.selectExpr("inline(meetings)").selectExpr("max(parts)", "sum(size(cells)) / count(*)").first()) or compare(known, meetings))
+    docs = spark.createDataFrame(list(enumerate(edits)), "doc_id long, text string")
+    assert {r.component_id for r in similar.join_similar(docs, count_links=False).collect()} == {0}
+    assert sent[0][0] > 10 and sent[0][1] < 2.5
+
+
+def test_rest_of_a_large_group_meets_all_of_it(spark, monkeypatch):
+    monkeypatch.setattr(similar, "CELL_SHINGLES", 20)
+    rows = [(i, 10, 1, [(7, 4, i % 4, [])]) for i in range(12)] + [(i, 10, 1, [(8, 1, 0, [])]) for i in (20, 21)]
+    meetings = spark.createDataFrame(rows, f"doc_id long, n_shingles long, copies long, meetings {similar.MEETINGS}")
+    linked = spark.createDataFrame([(i, 0) for i in range(7)] + [(8, 7), (7, 7)], "node long, component long")
+    cells = {}
+    for row in similar.meetings_of_rest(meetings, linked).selectExpr("doc_id", "inline(meetings)").collect():
+        assert row.group == 7 and len(set(row.cells)) == len(row.cells)
+        for cell in row.cells:
+            cells.setdefault(cell, set()).add(row.doc_id)
+    for i in range(12):
+        for j in range(7, 12):
+            assert any({i, j} <= members for members in cells.values()), (i, j)
 
 
 def test_odd_rows(spark):
