@@ -15,6 +15,7 @@ A pair at the threshold misses each of the 28 groupings with probability
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,8 @@ PACKED_BYTES, READ_ROWS = 5, 200
 FILTER_BITS = 1 << 27
 #: Documents in a leaf, and nodes under an inner node.
 LEAF, FANOUT = 32, 8
-#: Bytes of each bitmap that are compared at once.
-BLOCK_BYTES = 1 << 14
+#: Bits of two leaves that are compared at once.
+BLOCK_BITS = 1 << 17
 
 _rng = np.random.Generator(np.random.PCG64(75))
 _PLACES = _rng.integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -98,33 +99,36 @@ def unpack(packed: bytes) -> np.ndarray:
 class SignatureTree:
     """Documents of one group, ordered by set size, under nodes with joint bitmaps and size ranges.
 
-    A bit stands for an n-gram that at least two of the documents have, so
-    bitmaps give overlaps exactly, and joint bitmaps give upper bounds.
+    A bit stands for an n-gram that at least two of the documents have, so bits
+    give overlaps exactly, and joint bitmaps give upper bounds.  Only nodes keep
+    bitmaps; those of single documents are laid out while two leaves are compared.
     """
 
-    def __init__(self, sets: list[np.ndarray]) -> None:
-        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    def __init__(self, shingles: np.ndarray, sizes: np.ndarray) -> None:
+        """`shingles` has the documents' n-grams end to end, `sizes` their numbers."""
         self.order = np.argsort(sizes, kind="stable")
         self.sizes = sizes[self.order]
-        tokens, which, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        column = np.cumsum(counts > 1, dtype=np.int32) - 1
-        owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
-        place = np.empty(len(sets), np.int32)
-        place[self.order] = np.arange(len(sets))
-        shared = counts[which] > 1
-        width = int((counts > 1).sum())
-        self.leaves = []
-        row, bit = place[owner[shared]], column[which[shared]]
+        place = np.empty(len(sizes), np.int32)
+        place[self.order] = np.arange(len(sizes))
+        by_value = np.argsort(shingles)
+        ranked = shingles[by_value]
+        same = ranked[1:] == ranked[:-1]
+        shared = np.append(same, False) | np.insert(same, 0, False)
+        starts = (shared & ~np.insert(same, 0, False))[shared]
+        row, bit = np.repeat(place, sizes)[by_value[shared]], np.cumsum(starts, dtype=np.int32) - 1
+        del by_value, ranked, same, shared
         by_row = np.argsort(row, kind="stable")
-        row, bit = row[by_row], bit[by_row]
-        for first in range(0, len(sets), LEAF):
-            a, b = np.searchsorted(row, [first, first + LEAF])
-            bits = np.zeros((min(LEAF, len(sets) - first), width), bool)
-            bits[row[a:b] - first, bit[a:b]] = True
-            self.leaves.append(np.packbits(bits, axis=1))
+        #: Documents and bits of all shared n-grams, by document, and where each leaf's start.
+        self.row, self.bit = row[by_row], bit[by_row]
+        firsts = np.arange(0, len(sizes), LEAF)
+        self.bounds = np.searchsorted(self.row, np.append(firsts, len(sizes)))
+        joint = np.zeros((len(firsts), -(-int(starts.sum()) // 8)), np.uint8)
+        for leaf, (low, high) in enumerate(pairwise(self.bounds)):
+            bits = np.zeros(joint.shape[1] * 8, bool)
+            bits[self.bit[low:high]] = True
+            joint[leaf] = np.packbits(bits)
         #: Levels of nodes from the leaves up: (joint bitmaps, smallest size, largest size).
-        starts = np.arange(0, len(sets), LEAF)
-        self.levels = [(np.stack([np.bitwise_or.reduce(x, axis=0) for x in self.leaves]), self.sizes[starts], self.sizes[np.minimum(starts + LEAF, len(sets)) - 1])]
+        self.levels = [(joint, self.sizes[firsts], self.sizes[np.minimum(firsts + LEAF, len(sizes)) - 1])]
         while len(self.levels[-1][0]) > 1:
             joint, low, high = self.levels[-1]
             starts = np.arange(0, len(joint), FANOUT)
@@ -151,23 +155,41 @@ class SignatureTree:
         overlap = min(int(np.bitwise_count(joint[a] & joint[b]).sum()), high[a], high[b])
         return (100 + THRESHOLD) * overlap >= THRESHOLD * (low[a] + low[b])
 
-    def _overlaps(self, a: int, b: int) -> np.ndarray:
-        """Common n-grams of each document in leaf a with each in leaf b."""
-        common = np.zeros((len(self.leaves[a]), len(self.leaves[b])), np.int64)
-        for low in range(0, self.leaves[a].shape[1], BLOCK_BYTES):
-            left, right = (np.unpackbits(self.leaves[x][:, low : low + BLOCK_BYTES], axis=1).astype(np.float32) for x in (a, b))
-            common += np.rint(left @ right.T).astype(np.int64)
+    def _overlaps(self, a: int, others: list[int]) -> list[np.ndarray]:
+        """Common n-grams of each document in leaf a with each in every other leaf."""
+        joint = self.levels[0][0]
+        bits = np.flatnonzero(np.unpackbits(joint[a]))
+        common = [np.zeros((len(self._sizes(a)), len(self._sizes(b)))) for b in others]
+        for low in range(0, len(bits), BLOCK_BITS):
+            block = bits[low : low + BLOCK_BITS]
+            column = np.full(joint.shape[1] * 8, -1, np.int32)
+            column[block] = np.arange(len(block))
+            left = self._matrix(a, column, len(block))
+            for b, counts in zip(others, common):
+                counts += left @ self._matrix(b, column, len(block)).T
         return common
 
+    def _sizes(self, leaf: int) -> np.ndarray:
+        return self.sizes[leaf * LEAF : (leaf + 1) * LEAF]
+
+    def _matrix(self, leaf: int, column: np.ndarray, width: int) -> np.ndarray:
+        """Which bits each document of a leaf has, at the columns given for them; -1 leaves a bit out."""
+        low, high = self.bounds[leaf : leaf + 2]
+        found = column[self.bit[low:high]]
+        matrix = np.zeros((len(self._sizes(leaf)), width), np.float32)
+        matrix[self.row[low:high][found >= 0] - leaf * LEAF, found[found >= 0]] = 1
+        return matrix
+
     def links(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Linked pairs, as documents x, documents y and the matrix of their links; each pair comes once."""
-        for a, b in self.leaf_pairs():
-            sizes = self.sizes[a * LEAF : (a + 1) * LEAF, None] + self.sizes[b * LEAF : (b + 1) * LEAF]
-            linked = (100 + THRESHOLD) * self._overlaps(a, b) >= THRESHOLD * sizes
-            if a == b:
-                linked = np.triu(linked, 1)
-            if linked.any():
-                yield self.order[a * LEAF : (a + 1) * LEAF], self.order[b * LEAF : (b + 1) * LEAF], linked
+        for a, pairs in groupby(sorted(self.leaf_pairs()), key=lambda pair: pair[0]):
+            others = [b for _, b in pairs]
+            for b, overlaps in zip(others, self._overlaps(a, others)):
+                linked = (100 + THRESHOLD) * overlaps >= THRESHOLD * (self._sizes(a)[:, None] + self._sizes(b))
+                if a == b:
+                    linked = np.triu(linked, 1)
+                if linked.any():
+                    yield self.order[a * LEAF : (a + 1) * LEAF], self.order[b * LEAF : (b + 1) * LEAF], linked
 
 
 def compare_cell(rows: list[dict]) -> dict[str, np.ndarray]:
@@ -181,7 +203,8 @@ def compare_cell(rows: list[dict]) -> dict[str, np.ndarray]:
     across = rows[0]["part"] != rows[0]["other_part"]
     earlier = [{g for g in row["groups"] if g < row["group"]} for row in rows]
     links, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    tree = SignatureTree([unpack(row["shingles"]) for row in rows])
+    packed = [row["shingles"] for row in rows]
+    tree = SignatureTree(unpack(b"".join(packed)), np.array([len(x) // PACKED_BYTES for x in packed]))
     columns = {g: i for i, g in enumerate(sorted(set().union(*earlier)))}
     met = np.zeros((len(rows), len(columns)), np.float32)
     for i, groups in enumerate(earlier):
