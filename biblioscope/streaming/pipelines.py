@@ -2,8 +2,11 @@
 
 All three use file sources (new Parquet files in a folder) and a checkpoint
 location supplied by the caller, and run with ``trigger(availableNow=True)``
-by default: process everything that has arrived, in micro-batches, then stop.
+by default: process everything that has arrived, then stop.
 Restarting with the same checkpoint continues where the last run stopped.
+All files that wait make one micro-batch, so the time of a run grows with their
+rows, not with the number of files.  ``max_files_per_trigger`` sets a limit;
+micro-batches then follow the files' modification times.
 
 Exactly-once output comes from the sinks, not from the stream engine alone:
 each micro-batch writes into its own ``batch_id=<n>`` folder and a committed
@@ -31,6 +34,7 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from biblioscope import schema
 from biblioscope.operators import extract, reports
@@ -53,6 +57,14 @@ def _stream_name(checkpoint: str) -> str:
     return f"stream-{zlib.crc32(checkpoint.encode()):08x}"
 
 
+def _arriving(spark: SparkSession, source: str, declared: StructType, max_files: int | None) -> DataFrame:
+    """Rows of the Parquet files that arrive under ``source``, by default all waiting files at once."""
+    reader = spark.readStream.schema(declared)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(source)
+
+
 def _run(stream_writer, checkpoint: str, once: bool = True):
     w = stream_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="30 seconds")
@@ -65,15 +77,15 @@ def _run(stream_writer, checkpoint: str, once: bool = True):
 # ---------------------------------------------------------------- ingest
 
 def ingest_stream(spark: SparkSession, source: str, store: str, checkpoint: str, outcomes: str,
-                  max_files_per_trigger: int = 1, spider_name: str = "arxiv", once: bool = True):
+                  max_files_per_trigger: int | None = None, spider_name: str = "arxiv", once: bool = True):
     """Ingest raw items arriving as Parquet files under ``source`` into ``store``.
 
     A micro-batch's store id joins its number with a hash of the checkpoint
     folder, so it never meets the id of a submitted batch or another stream.
+    Within a micro-batch items are taken by ``seq``, whichever file holds them.
     Small appends are merged once the store has more than ``MAX_FOLDERS`` folders.
     """
-    raw = (spark.readStream.schema(schema.RAW_ITEM)
-           .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+    raw = _arriving(spark, source, schema.RAW_ITEM, max_files_per_trigger)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         bid = f"{_stream_name(checkpoint)}-{epoch_id}"
@@ -97,10 +109,9 @@ def ingest_outcomes(spark: SparkSession, outcomes: str) -> DataFrame:
 # ---------------------------------------------------------------- extraction
 
 def stream_extract_listings(spark: SparkSession, source: str, checkpoint: str, out: str,
-                            max_files_per_trigger: int = 1, once: bool = True):
+                            max_files_per_trigger: int | None = None, once: bool = True):
     """Parse listing pages as they arrive; keep entries and per-page yields."""
-    pages = (spark.readStream.schema(schema.LISTING_PAGE)
-             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+    pages = _arriving(spark, source, schema.LISTING_PAGE, max_files_per_trigger)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         parsed = extract.parse_pages(batch, extract.MAX_OFFSET)
