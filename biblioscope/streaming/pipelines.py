@@ -41,9 +41,12 @@ from biblioscope.operators import extract, reports
 from biblioscope.plans import jobs
 from biblioscope.sources import io
 from biblioscope.sources.commits import attempt_path, commits, pieces, write_batch
-from biblioscope.sources.tables import materialize
+from biblioscope.sources.tables import materialize, session_setting
 
 
+#: Parts of the yearly totals' state, which has one row for each year.  A checkpoint keeps the number it began with.
+STATE_PARTS = 8
+
 #: Folders of a store that a micro-batch reads before small ones are merged.
 MAX_FOLDERS = 20
 
@@ -141,10 +144,9 @@ def listing_items(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- year report
 
 def stream_publications_by_year(spark: SparkSession, source: str, checkpoint: str, out: str,
-                                max_files_per_trigger: int = 1, once: bool = True):
+                                max_files_per_trigger: int | None = None, once: bool = True):
     """Running per-year counts and citation totals of store rows as they arrive."""
-    rows = (spark.readStream.schema(schema.STORE)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+    rows = _arriving(spark, source, schema.STORE, max_files_per_trigger)
     totals = (reports.analysis_base(rows, ["year", "citations", "country"]).groupBy("year")
               .agg(F.count(F.lit(1)).alias("count"), F.sum("citations").alias("citation_sum"),
                    F.count("citations").alias("citation_n")))
@@ -153,7 +155,8 @@ def stream_publications_by_year(spark: SparkSession, source: str, checkpoint: st
         # A replayed batch has to run even if it is published: only then does Spark commit its totals.
         write_batch(materialize(batch, "year-totals"), out, f"{_stream_name(checkpoint)}-{epoch_id}")
 
-    return _run(totals.writeStream.outputMode("complete").foreachBatch(each), checkpoint, once)
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(STATE_PARTS)):
+        return _run(totals.writeStream.outputMode("complete").foreachBatch(each), checkpoint, once)
 
 
 def publications_by_year_snapshot(spark: SparkSession, out: str) -> DataFrame:

@@ -3,8 +3,9 @@
 import os
 
 from biblioscope import schema
+from biblioscope.operators import reports
 from biblioscope.sources import io
-from biblioscope.sources.tables import scratch_dir
+from biblioscope.sources.tables import read_table, scratch_dir
 from biblioscope.streaming import pipelines
 
 
@@ -21,3 +22,13 @@ def test_items_are_taken_by_seq_whichever_file_came_first(spark):
     got = {row.seq: row.outcome for row in pipelines.ingest_outcomes(spark, f"{base}/out").collect()}
     assert got == {1: "inserted", 2: "duplicate", 3: "duplicate"}
     assert micro_batches(f"{base}/check") == 1
+
+
+def test_year_totals_of_many_files(spark, sf001):
+    base = scratch_dir(spark, "arrivals-test")
+    pubs = read_table(spark, sf001, "publications")
+    pubs.repartition(5).write.parquet(f"{base}/in")
+    pipelines.stream_publications_by_year(spark, f"{base}/in", f"{base}/check", f"{base}/out")
+    want = reports.publications_by_year(reports.analysis_base(pubs)).collect()
+    assert pipelines.publications_by_year_snapshot(spark, f"{base}/out").collect() == want
+    assert micro_batches(f"{base}/check") == 1
